@@ -84,22 +84,28 @@ def scan_event_csv(spark: SparkSession, root: str, multiline: bool = False) -> D
         .option("multiLine", "true" if multiline else "false").option("mode", "PERMISSIVE")
     )
     raw = reader.csv(root)
-    tagged = raw.select(
-        "*",
-        relative_path(spark, root).alias("csv_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    splits = tagged.groupBy("csv_file", "_block").agg(
-        F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n")
-    )
-    earlier = Window.partitionBy("csv_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return number_lines(raw.select(
+        "*", relative_path(spark, root).alias("csv_file"), F.col("_metadata.file_block_start").alias("_block"),
+    ))
+
+
+def number_lines(scanned: DataFrame, file_col: str = "csv_file", first_line: int = 2) -> DataFrame:
+    """Add ``line_no`` to rows straight from a CSV scan.
+
+    ``scanned`` must be the scan's output (no shuffle or filter in between)
+    with the file in ``file_col`` and the split start in ``_block``.  The
+    first data line of a file gets ``first_line`` (the header is line 1).
+    """
+    tagged = scanned.withColumn("_row", F.monotonically_increasing_id())
+    splits = tagged.groupBy(file_col, "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(file_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "csv_file", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+        file_col, "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = tagged.join(offsets, ["csv_file", "_block"])
-    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 2).cast("int")
-    return numbered.select("csv_file", line_no.alias("line_no"), *CSV_SCHEMA.fieldNames())
+    numbered = tagged.join(offsets, [file_col, "_block"])
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + first_line).cast("int")
+    data = [c for c in scanned.columns if c not in (file_col, "_block")]
+    return numbered.select(file_col, line_no.alias("line_no"), *data)
 
 
 def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
