@@ -22,10 +22,16 @@ _LOW_MASK = (1 << _LOW_BITS) - 1
 
 def songplay_md5(session_id, start_second) -> Column:
     """Lower-case hex MD5 of the session id's decimal text directly followed by
-    the whole-second start time as 'yyyy-MM-dd HH:mm:ss'; null if either is null."""
+    the whole-second start time as 'yyyy-MM-dd HH:mm:ss'; null if either is null.
+
+    ``start_second`` is a whole-second ``timestamp_ntz``; it is written by a
+    plain string cast, which never consults the session time zone
+    (``date_format`` would, and shifts wall-clock times that fall in a
+    daylight-saving gap).
+    """
     sid = F.col(session_id) if isinstance(session_id, str) else session_id
     t = F.col(start_second) if isinstance(start_second, str) else start_second
-    return F.md5(F.concat(sid.cast("string"), F.date_format(t, "yyyy-MM-dd HH:mm:ss")))
+    return F.md5(F.concat(sid.cast("string"), t.cast("timestamp_ntz").cast("string")))
 
 
 def dense_ids(df: DataFrame, id_col: str, order_by=None, start: int = 1,

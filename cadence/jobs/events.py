@@ -12,10 +12,11 @@ from cadence.plans.keyed import keyed_artists as build_keyed_artists
 from cadence.plans.keyed import keyed_songs as build_keyed_songs
 from cadence.tables import INPUT_TABLES, InputTables
 
-MATCH_COLUMNS = [
-    F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
-    "ts", "song_id", "artist_id",
-]
+def _match_columns():
+    return [
+        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
+        "ts", "song_id", "artist_id",
+    ]
 
 
 def filter_plays(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,17 +47,17 @@ def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
 def match_song_exact(spark: SparkSession, folder: str) -> DataFrame:
     t = InputTables(spark, folder)
     cat = matching.song_catalogue(build_keyed_songs(t.song_records), build_keyed_artists(t.song_records))
-    return matching.match_song_exact(clean.filter_plays(t.event_log), cat).select(*MATCH_COLUMNS)
+    return matching.match_song_exact(clean.filter_plays(t.event_log), cat).select(*_match_columns())
 
 
 def match_song_by_artist(spark: SparkSession, folder: str) -> DataFrame:
     t = InputTables(spark, folder)
-    return matching.match_song_by_artist(clean.filter_plays(t.event_log), t.song_records).select(*MATCH_COLUMNS)
+    return matching.match_song_by_artist(clean.filter_plays(t.event_log), t.song_records).select(*_match_columns())
 
 
 def match_song_rounded(spark: SparkSession, folder: str) -> DataFrame:
     t = InputTables(spark, folder)
-    return matching.match_song_rounded(clean.filter_plays(t.event_log), t.song_records).select(*MATCH_COLUMNS)
+    return matching.match_song_rounded(clean.filter_plays(t.event_log), t.song_records).select(*_match_columns())
 
 
 def unmatched_plays(spark: SparkSession, folder: str) -> DataFrame:

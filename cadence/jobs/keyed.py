@@ -33,33 +33,40 @@ def keyed_songplays(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The denormalised star.  The time table is the star's own, so its
+    attributes come from start_time (see ``analytics.star_join``)."""
     s = keyed_star(spark, folder)
-    return analytics.star_join(s.songplays, s.users, s.songs, s.artists, s.time)
+    return analytics.star_join(s.songplays, s.users, s.songs, s.artists)
+
+
+def _plays_joined(spark: SparkSession, folder: str) -> DataFrame:
+    s = keyed_star(spark, folder)
+    return analytics.star_join(s.facts, s.users, s.songs, s.artists)
 
 
 def songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     s = keyed_star(spark, folder)
-    return analytics.songs_per_user(s.songplays, s.users)
+    return analytics.songs_per_user(s.facts, s.users)
 
 
 def plays_by_song_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.plays_by_song_weekday(star_join(spark, folder))
+    return analytics.plays_by_song_weekday(_plays_joined(spark, folder))
 
 
 def top_song_per_artist_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    counts = analytics.plays_by_song_weekday(star_join(spark, folder))
+    counts = analytics.plays_by_song_weekday(_plays_joined(spark, folder))
     return analytics.top_song_per_artist_weekday(counts)
 
 
 def total_listening_time(spark: SparkSession, folder: str) -> DataFrame:
     s = keyed_star(spark, folder)
-    return analytics.total_listening_time(s.songplays, s.songs)
+    return analytics.total_listening_time(s.facts, s.songs)
 
 
 def listening_time_user_artist(spark: SparkSession, folder: str) -> DataFrame:
     s = keyed_star(spark, folder)
-    return analytics.listening_time_user_artist(s.songplays, s.songs)
+    return analytics.listening_time_user_artist(s.facts, s.songs)
 
 
 def favourite_artists(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.favourite_artists(keyed_star(spark, folder).songplays)
+    return analytics.favourite_artists(keyed_star(spark, folder).facts)

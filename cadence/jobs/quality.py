@@ -127,15 +127,16 @@ def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and distinct keys of every star table under each profile."""
     t = InputTables(spark, folder)
     keyed = KeyedStar(t.song_records, t.event_log)
+    keyed_tables = {**keyed.tables(), "songplays": keyed.facts}
     r_facts = profiles.refresh_songplays(t.song_records, t.event_log)
     built = {
-        "keyed": keyed.tables(),
+        "keyed": keyed_tables,
         "warehouse": {
             "songs": profiles.warehouse_songs(t.song_records),
             "artists": profiles.warehouse_artists(t.song_records, t.event_log),
             "users": profiles.warehouse_users(t.event_log),
             "time": profiles.warehouse_time(t.event_log),
-            "songplays": profiles.warehouse_songplays(t.song_records, t.event_log),
+            "songplays": profiles.warehouse_facts(t.song_records, t.event_log),
         },
         "lake": {
             "songs": profiles.lake_songs(t.song_records),

@@ -9,28 +9,42 @@ artist with a large share of the plays never gathers into one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.functions.time import weekday
+
+
+
+STAR_COLUMNS = [
+    "songplay_id", "start_time", "user_id", "level", "first_name", "last_name",
+    "title", "duration", "artist_name", "hour", "weekday",
+]
 
 
 def star_join(songplays: DataFrame, users: DataFrame, songs: DataFrame,
-              artists: DataFrame, time: DataFrame) -> DataFrame:
+              artists: DataFrame, time: DataFrame | None = None) -> DataFrame:
     """Each songplay with its user, song, artist and time attributes.
 
     ``time`` repeats instants, so it is reduced to one row per start_time
     before the join and never multiplies facts; the reduction hashes on
-    start_time, which the join then reuses.  A songplay missing from any
-    dimension is dropped.  Dimension joins are planned by measured size:
-    small dimensions are broadcast, large ones shuffle.
+    start_time, which the join then reuses.  When ``time`` is None the time
+    table is the star's own, a pure function of start_time built from the
+    same plays as the fact, and hour and weekday (Monday = 0) are computed
+    from start_time instead of shuffling the fact against it.  A songplay
+    missing from any dimension is dropped.  Dimension joins are planned by
+    measured size: small dimensions are broadcast, large ones shuffle.
+    ``songplays`` may lack ``songplay_id`` when the ids are not needed.
     """
-    t = time.select("start_time", "hour", "weekday").dropDuplicates(["start_time"])
     u = users.select("user_id", "first_name", "last_name")
     s = songs.select("song_id", "title", "duration", F.col("artist_id").alias("_song_artist"))
     a = artists.select(F.col("artist_id").alias("_song_artist"), F.col("name").alias("artist_name"))
-    facts = songplays.select("songplay_id", "start_time", "user_id", "level", "song_id")
-    joined = facts.join(u, "user_id").join(s, "song_id").join(a, "_song_artist").join(t, "start_time")
-    return joined.select(
-        "songplay_id", "start_time", "user_id", "level", "first_name", "last_name",
-        "title", "duration", "artist_name", "hour", "weekday",
-    )
+    ids = ["songplay_id"] if "songplay_id" in songplays.columns else []
+    facts = songplays.select(*ids, "start_time", "user_id", "level", "song_id")
+    joined = facts.join(u, "user_id").join(s, "song_id").join(a, "_song_artist")
+    if time is None:
+        joined = joined.select("*", F.hour("start_time").alias("hour"), weekday("start_time", "mon0").alias("weekday"))
+    else:
+        t = time.select("start_time", "hour", "weekday").dropDuplicates(["start_time"])
+        joined = joined.join(t, "start_time")
+    return joined.select(*[c for c in STAR_COLUMNS if c in ids or c != "songplay_id"])
 
 
 def songs_per_user(songplays: DataFrame, users: DataFrame) -> DataFrame:

@@ -91,10 +91,11 @@ def keyed_time(clean: DataFrame) -> DataFrame:
     return time_rows(clean, "mon0")
 
 
-def keyed_songplays(clean: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1) -> DataFrame:
-    """Clean plays resolved to exactly one song; ids ``start..`` in play order."""
+def keyed_facts(clean: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+    """Clean plays resolved to exactly one song, before ids are assigned
+    (with ``item_in_session``, which orders the ids)."""
     matched = match_song_exact(clean, song_catalogue(songs, artists))
-    facts = matched.select(
+    return matched.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         user_id_int("userId").alias("user_id"),
         "level", "song_id", "artist_id",
@@ -103,6 +104,11 @@ def keyed_songplays(clean: DataFrame, songs: DataFrame, artists: DataFrame, star
         "location",
         F.col("userAgent").alias("user_agent"),
     )
+
+
+def keyed_songplays(clean: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1) -> DataFrame:
+    """Clean plays resolved to exactly one song; ids ``start..`` in play order."""
+    facts = keyed_facts(clean, songs, artists)
     numbered = dense_ids(facts, "songplay_id", ["start_time", "session_id", "item_in_session"], start)
     return numbered.select(*SONGPLAYS_COLUMNS)
 
@@ -140,6 +146,11 @@ class KeyedStar:
     def time(self) -> DataFrame:
         return self._get("time", lambda: keyed_time(self.clean))
 
+    @property
+    def facts(self) -> DataFrame:
+        """The songplays fact without ids, for answers that do not need them."""
+        return self._get("facts", lambda: keyed_facts(self.clean, self.songs, self.artists))
+
     @property
     def songplays(self) -> DataFrame:
         return self._get("songplays", lambda: keyed_songplays(self.clean, self.songs, self.artists))

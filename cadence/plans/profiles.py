@@ -14,7 +14,7 @@ answers:
 Scale-0 decimal columns round halves away from zero.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.keys import dense_ids, songplay_md5
@@ -75,18 +75,39 @@ def warehouse_time(events: DataFrame) -> DataFrame:
     return time_rows(ts, "sun0")
 
 
-def warehouse_songplays(song_records: DataFrame, events: DataFrame) -> DataFrame:
-    """Distinct events paired with every song of the same artist name, with a
-    user id; ids 0..N-1 in no particular order."""
-    plays = events.filter(F.col("artist").isNotNull())
-    paired = match_song_by_artist(plays, song_records)
-    facts = paired.select(
+def warehouse_facts(song_records: DataFrame, events: DataFrame) -> DataFrame:
+    """Distinct (start_time, user, level, song, artist, session, location,
+    agent) rows of events paired with every song of the same artist name,
+    for events with a user id; no ids.
+
+    Both sides are made distinct before the fan-out, events on their output
+    fields plus the artist name, songs on (name, song_id, artist_id).  A
+    pair can then repeat only through a song listed under two artist names,
+    so only the pairs of such songs (a set bounded by the catalogue) go
+    through a final distinct; every other pair is already unique.
+    """
+    ev = events.filter(F.col("artist").isNotNull()).select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         user_id_int("userId").alias("user_id"),
-        "level", "song_id", "artist_id",
-        F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"),
+        "level", F.col("sessionId").alias("session_id"), "location",
+        F.col("userAgent").alias("user_agent"), "artist",
     ).filter(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()).distinct()
+    songs = song_records.filter(F.col("artist_name").isNotNull()).select(
+        F.col("artist_name").alias("artist"), "song_id", "artist_id"
+    ).distinct()
+    names = F.count(F.lit(1)).over(Window.partitionBy("song_id", "artist_id"))
+    songs = songs.withColumn("_names", names)
+    pairs = ev.join(songs, "artist").drop("artist")
+    cols = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+    single = pairs.filter(F.col("_names") == 1).select(*cols)
+    shared = pairs.filter(F.col("_names") > 1).select(*cols).distinct()
+    return single.unionByName(shared)
+
+
+def warehouse_songplays(song_records: DataFrame, events: DataFrame) -> DataFrame:
+    """Distinct events paired with every song of the same artist name, with a
+    user id; ids 0..N-1 in no particular order."""
+    facts = warehouse_facts(song_records, events)
     return dense_ids(facts, "songplay_id", start=0).select(*SONGPLAYS_COLUMNS)
 
 
