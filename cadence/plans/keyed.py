@@ -17,7 +17,7 @@ from cadence.functions.time import calendar_columns, epoch_ms_to_timestamp
 from cadence.operators.clean import clean_plays
 from cadence.operators.matching import match_song_exact, song_catalogue
 from cadence.operators.merge import first_per_key, last_per_key
-from cadence.schemas import ARTISTS_COLUMNS, DURATION, SONGPLAYS_COLUMNS, SONGS_COLUMNS, USERS_COLUMNS
+from cadence.schemas import ARTISTS_COLUMNS, DURATION, SONGPLAYS_COLUMNS, SONGS_COLUMNS
 
 PLAY_ORDER = ["ts", "sessionId", "itemInSession"]
 
@@ -75,8 +75,17 @@ def user_last_seen(clean: DataFrame, with_time: bool = False) -> DataFrame:
 
 
 def keyed_users(clean: DataFrame) -> DataFrame:
-    """One row per user in clean plays: first-seen names, last-seen level."""
-    return user_first_seen(clean).join(user_last_seen(clean), "user_id").select(*USERS_COLUMNS)
+    """One row per user in clean plays: first-seen names, last-seen level.
+
+    Both ends come from one aggregate over the plays (one scan, one shuffle).
+    """
+    rows = _user_plays(clean)
+    first = F.min(F.struct(*PLAY_ORDER, "firstName", "lastName", "gender")).alias("_first")
+    last = F.max(F.struct(*PLAY_ORDER, "level")).alias("_last")
+    return rows.groupBy("user_id").agg(first, last).select(
+        "user_id", F.col("_first.firstName").alias("first_name"), F.col("_first.lastName").alias("last_name"),
+        F.col("_first.gender").alias("gender"), F.col("_last.level").alias("level"),
+    )
 
 
 def time_rows(plays: DataFrame, convention: str) -> DataFrame:

@@ -26,11 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cadence.functions.keys import dense_ids
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp
 from cadence.operators.clean import clean_plays
-from cadence.operators.matching import match_song_exact, song_catalogue
+from cadence.operators.matching import song_catalogue
 from cadence.plans.keyed import keyed_songplays, keyed_time
 from cadence.schemas import LOG_COLUMNS, LOG_SCHEMA
 from cadence.sources.files import relative_path
