@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.time import weekday
+from cadence.operators.relational import sort_rows
 
 
 
@@ -52,7 +53,7 @@ def songs_per_user(songplays: DataFrame, users: DataFrame) -> DataFrame:
     counts = songplays.groupBy("user_id").agg(F.count("song_id").alias("count_songs"))
     names = users.select("user_id", "first_name", "last_name")
     out = counts.join(names, "user_id", "left").select("user_id", "first_name", "last_name", "count_songs")
-    return out.orderBy(F.desc("count_songs"), F.asc("user_id"))
+    return sort_rows(out, [F.desc("count_songs")], ["user_id"])
 
 
 def plays_by_song_weekday(joined: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def plays_by_song_weekday(joined: DataFrame) -> DataFrame:
     out = joined.groupBy(
         F.col("title").alias("song_title"), "artist_name", "weekday"
     ).agg(F.count(F.lit(1)).alias("count_plays"))
-    return out.orderBy(F.desc("count_plays"), "song_title", "artist_name", "weekday")
+    return sort_rows(out, [F.desc("count_plays")], ["song_title", "artist_name", "weekday"])
 
 
 def top_song_per_artist_weekday(counts: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from cadence.functions.parse import round_whole, user_id_int
 from cadence.functions.time import calendar_columns, epoch_ms_to_second, epoch_ms_to_timestamp
 from cadence.operators.clean import filter_plays
 from cadence.operators.matching import match_song_by_artist, match_song_rounded
+from cadence.operators.relational import distinct_rows, filter_required, project_rename
 from cadence.plans.keyed import time_rows
 from cadence.schemas import ARTISTS_COLUMNS, SONGPLAYS_COLUMNS, SONGS_COLUMNS, USERS_COLUMNS
 
@@ -43,10 +44,8 @@ def _user_rows(events: DataFrame) -> DataFrame:
 
 def warehouse_songs(song_records: DataFrame) -> DataFrame:
     """Distinct songs with id, title and duration set; duration rounded."""
-    rows = song_records.filter(
-        F.col("song_id").isNotNull() & F.col("title").isNotNull() & F.col("duration").isNotNull()
-    )
-    return _song_rows_whole(rows).distinct()
+    rows = filter_required(song_records, ["song_id", "title", "duration"])
+    return distinct_rows(_song_rows_whole(rows))
 
 
 def warehouse_artists(song_records: DataFrame, events: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def warehouse_artists(song_records: DataFrame, events: DataFrame) -> DataFrame:
     events to distinct (artist, location) pairs before the join, so the join
     multiplies only distinct values, never raw plays.
     """
-    artists = song_records.filter(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull()).select(
+    artists = filter_required(song_records, ["artist_id", "artist_name"]).select(
         "artist_id", F.col("artist_name").alias("name"),
         round_whole("artist_latitude").alias("latitude"), round_whole("artist_longitude").alias("longitude"),
     ).distinct()
@@ -120,10 +119,10 @@ def lake_songs(song_records: DataFrame) -> DataFrame:
 
 def lake_artists(song_records: DataFrame) -> DataFrame:
     """Artist fields of every song record."""
-    return song_records.select(
-        "artist_id", F.col("artist_name").alias("name"), F.col("artist_location").alias("location"),
-        F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
-    )
+    return project_rename(song_records, {
+        "artist_id": "artist_id", "name": "artist_name", "location": "artist_location",
+        "latitude": "artist_latitude", "longitude": "artist_longitude",
+    })
 
 
 def lake_users(events: DataFrame) -> DataFrame:

@@ -29,7 +29,6 @@ from pyspark.sql import types as T
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp
 from cadence.operators.clean import clean_plays
-from cadence.operators.matching import song_catalogue
 from cadence.plans.keyed import keyed_songplays, keyed_time
 from cadence.schemas import LOG_COLUMNS, LOG_SCHEMA
 from cadence.sources.files import relative_path
@@ -123,7 +122,6 @@ class KeyedStarStream:
         self.spark = spark
         self.tables = BatchTables(spark, f"{root}/tables")
         self.checkpoint = f"{root}/checkpoint"
-        self.catalogue = song_catalogue(songs, artists)
         self.songs = songs
         self.artists = artists
         self.stored_users = stored_users

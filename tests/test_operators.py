@@ -120,3 +120,15 @@ def test_dense_ids_without_order_are_dense_and_unique(spark):
     df = spark.range(0, 3000).repartition(9)
     ids = sorted(r.n for r in dense_ids(df, "n", start=0).collect())
     assert ids == list(range(3000))
+
+
+def test_relational_helpers(spark):
+    from cadence.operators import relational as R
+    df = spark.createDataFrame([(1, "b", None), (2, "a", "x"), (2, "a", "x"), (3, None, "y")],
+                               "n int, s string, t string")
+    assert R.filter_required(df, ["s", "t"]).count() == 2
+    assert R.project_rename(df, {"m": "n", "u": F.upper("s")}).columns == ["m", "u"]
+    assert [r.n for r in R.sort_rows(df, [F.desc("n")], ["s"]).collect()] == [3, 2, 2, 1]
+    assert [r.n for r in R.preview_rows(df, ["n", "s"], 2).collect()] == [1, 2]
+    assert R.union_batches([df, df]).count() == 8
+    assert R.distinct_rows(df).count() == 3 and R.distinct_rows(df, ["n"]).count() == 3
