@@ -14,7 +14,7 @@ data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.session import stable
+from cadence.session import stable, tasks_for
 
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -43,10 +43,9 @@ def dense_ids(df: DataFrame, id_col: str, order_by=None, start: int = 1,
     Without it the ids are dense in no particular order and no shuffle is
     needed.  ``start`` may be a Column holding the stored maximum plus one.
     """
-    spark = df.sparkSession
     if order_by:
         order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n = partitions or tasks_for(df)
         df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     tagged = stable(df.withColumn("_cadence_tag", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_cadence_tag"), _LOW_BITS)

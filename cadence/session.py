@@ -57,3 +57,25 @@ def stable(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+TARGET_TASK_BYTES = 256 * 1024 * 1024
+MAX_TASKS = 200_000
+
+
+def tasks_for(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
+    """Task count for an explicit exchange of ``df``: about ``target_bytes``
+    per task by the optimizer's size estimate, never fewer than
+    ``spark.sql.shuffle.partitions``.
+
+    The estimate is an upper bound for scans, filters and aggregates; joins
+    multiply their inputs' estimates, so an estimate beyond ``MAX_TASKS``
+    tasks is treated as unknown and the configured count is used.
+    """
+    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return base
+    wanted = -(-size // target_bytes)
+    return base if wanted > MAX_TASKS else max(base, wanted)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cadence.session import tasks_for
 from cadence.sinks.store import TableStore
 
 LOAD_MODES = ("truncate", "append")
@@ -29,7 +30,7 @@ def write_parquet(df: DataFrame, path: str) -> None:
 
 
 def _tasks(df: DataFrame, tasks: int | None) -> int:
-    return tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return tasks or tasks_for(df)
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols, order_cols=(), tasks: int | None = None) -> None:

@@ -127,27 +127,31 @@ class KeyedStarStream:
         self.stored_users = stored_users
 
     def _new_plays(self, clean: DataFrame, batch_id: int) -> DataFrame:
+        """Clean plays of the batch not folded in before.  Only the history
+        partitions of the batch's event dates are read: a repeat has the same
+        ts, hence the same date.  The dates of one batch are a short list."""
         dated = clean.withColumn("event_date", F.to_date(epoch_ms_to_timestamp("ts")))
         seen = self.tables.slices_before("plays", batch_id)
         if seen is None:
             return dated
+        dates = [r[0] for r in dated.select("event_date").distinct().collect()]
         keys = LOG_COLUMNS + ["event_date"]
-        return dated.join(seen.select(*keys), keys, "left_anti")
+        history = seen.filter(F.col("event_date").isin(dates)).select(*keys)
+        return dated.join(history, keys, "left_anti")
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw log lines into the star."""
         clean = clean_plays(batch)
         new = self._new_plays(clean, batch_id)
         self.tables.write_slice("plays", batch_id, new, ["event_date"])
-        new = self.tables.slices_before("plays", batch_id + 1).filter(F.col("batch_id") == batch_id) \
-            .select(*LOG_COLUMNS)
+        new = self.spark.read.parquet(f"{self.tables.root}/plays/batch_id={batch_id}").select(*LOG_COLUMNS)
 
         self.tables.write_slice("time", batch_id, keyed_time(new))
         progress = self.tables.snapshot_before("progress", batch_id)
         top = progress.first()["max_songplay_id"] if progress is not None else 0
         facts = keyed_songplays(new, self.songs, self.artists, (top or 0) + 1)
         self.tables.write_slice("songplays", batch_id, facts)
-        written = self.tables.slices_before("songplays", batch_id + 1).filter(F.col("batch_id") == batch_id)
+        written = self.spark.read.parquet(f"{self.tables.root}/songplays/batch_id={batch_id}")
         new_top = written.agg(F.max("songplay_id")).first()[0]
         self.tables.write_snapshot(
             "progress", batch_id,

@@ -9,6 +9,7 @@ sees its own partial output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,9 +63,12 @@ class BatchTables:
         w.parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
     def slices_before(self, name: str, batch_id: int | None = None) -> DataFrame | None:
-        ids = [i for i in self._committed(f"{self.root}/{name}", "batch_id=") if batch_id is None or i < batch_id]
-        if not ids:
+        folder = f"{self.root}/{name}"
+        if not self._committed(folder, "batch_id="):
             return None
-        df = self.spark.read.option("basePath", f"{self.root}/{name}").parquet(
-            *[f"{self.root}/{name}/batch_id={i}" for i in ids])
+        try:
+            df = self.spark.read.parquet(folder)
+        except AnalysisException:
+            return None  # every committed slice so far was empty
+
         return df.filter(F.col("batch_id") < F.lit(batch_id)) if batch_id is not None else df
