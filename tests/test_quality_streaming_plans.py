@@ -118,3 +118,17 @@ def test_filters_and_columns_reach_the_scan(spark, small):
     facts = keyed.keyed_star(spark, small).facts
     scan = [line for line in _plan(facts).splitlines() if "song_records" in line][0]
     assert "artist_location" not in scan and "num_songs" not in scan
+
+
+def test_lookup_on_clustered_table_pushes_key_filters(spark, small, scratch):
+    from cadence.plans import serving as plan
+    from cadence.sinks import writers
+    table = serving.plays_by_user_session(spark, small)
+    path = os.path.join(scratch, "plays_by_user_session")
+    writers.write_clustered(table, path, ["user_id", "session_id"], ["item_in_session"])
+    key = table.select("user_id", "session_id").first()
+    found = plan.lookup_user_session(spark.read.parquet(path), key.user_id, key.session_id)
+    plan_text = _plan(found)
+    assert "EqualTo(user_id," in plan_text and "EqualTo(session_id," in plan_text
+    items = [r.item_in_session for r in found.collect()]
+    assert items == sorted(items) and len(items) > 0
