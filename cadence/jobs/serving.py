@@ -32,17 +32,17 @@ def listeners_by_song(spark: SparkSession, folder: str) -> DataFrame:
     return serving.listeners_by_song(_extract(spark, folder))
 
 
-def _busiest(table: DataFrame, key: list, group: list):
+def _busiest(table: DataFrame, group: list):
+    """The ``group`` key with the most rows, ties to the smallest key."""
     counts = table.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    best = counts.agg(F.min(F.struct((-F.col("_n")).alias("neg"), *group)).alias("b")).first()["b"]
-    return best
+    return counts.agg(F.min(F.struct((-F.col("_n")).alias("neg"), *group)).alias("b")).first()["b"]
 
 
 def lookup_session_item(spark: SparkSession, folder: str, session_id: int | None = None,
                         item_in_session: int | None = None) -> DataFrame:
     table = plays_by_session(spark, folder)
     if session_id is None or item_in_session is None:
-        b = _busiest(table, ["session_id", "item_in_session"], ["session_id"])
+        b = _busiest(table, ["session_id"])
         session_id = b["session_id"]
         item_in_session = table.filter(F.col("session_id") == session_id).agg(F.min("item_in_session")).first()[0]
     return serving.lookup_session_item(table, session_id, item_in_session)
@@ -52,7 +52,7 @@ def lookup_user_session(spark: SparkSession, folder: str, user_id: int | None =
                         session_id: int | None = None) -> DataFrame:
     table = plays_by_user_session(spark, folder)
     if user_id is None or session_id is None:
-        b = _busiest(table, ["user_id", "session_id"], ["user_id", "session_id"])
+        b = _busiest(table, ["user_id", "session_id"])
         user_id, session_id = b["user_id"], b["session_id"]
     return serving.lookup_user_session(table, user_id, session_id)
 
