@@ -70,3 +70,14 @@ def listening_time_user_artist(spark: SparkSession, folder: str) -> DataFrame:
 
 def favourite_artists(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.favourite_artists(keyed_star(spark, folder).facts)
+
+
+def daily_listening_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, listeners and listening seconds per UTC day of the keyed star."""
+    s = keyed_star(spark, folder)
+    return analytics.daily_listening(s.facts, s.songs)
+
+
+def session_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays, distinct songs, span and seconds listened per user session."""
+    return analytics.session_summary(keyed_star(spark, folder).clean)

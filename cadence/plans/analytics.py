@@ -9,7 +9,8 @@ artist with a large share of the plays never gathers into one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.functions.time import weekday
+from cadence.functions.parse import user_id_int
+from cadence.functions.time import epoch_ms_to_timestamp, weekday
 from cadence.operators.relational import sort_rows
 
 
@@ -117,3 +118,32 @@ def approx_listeners(plays: DataFrame, lg_k: int = 14) -> DataFrame:
     sketch = F.hll_sketch_agg(F.col("userId"), lg_k)
     out = rows.groupBy("song", "artist").agg(F.hll_sketch_estimate(sketch).alias("listeners"))
     return out.select("song", "artist", F.col("listeners").cast("double").alias("listeners"))
+
+
+def daily_listening(facts: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per UTC day of the songplays: plays, distinct listeners and exact
+    listening seconds.  The distinct count is planned as an aggregate on
+    (day, user) first, so a busy day is reduced before it is counted."""
+    d = facts.select(F.to_date("start_time").alias("day"), "user_id", "song_id").join(
+        songs.select("song_id", "duration"), "song_id", "left")
+    return d.groupBy("day").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"),
+        F.sum("duration").cast("decimal(28,5)").alias("seconds"),
+    )
+
+
+def session_summary(clean: DataFrame) -> DataFrame:
+    """Per (user, session) of the clean plays: plays, distinct (song, artist)
+    pairs, first and last play time and the seconds listened (the plays'
+    lengths, exact to five decimals)."""
+    rows = clean.select(
+        user_id_int("userId").alias("user_id"), F.col("sessionId").alias("session_id"),
+        epoch_ms_to_timestamp("ts").alias("t"), "song", "artist",
+        F.col("length").try_cast("decimal(18,5)").alias("length"),
+    )
+    return rows.groupBy("user_id", "session_id").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("song", "artist").alias("distinct_songs"),
+        F.min("t").alias("first_play"), F.max("t").alias("last_play"),
+        F.sum("length").cast("decimal(28,5)").alias("listened_seconds"),
+    )

@@ -117,3 +117,17 @@ SELECT user_id, artist_id, plays FROM (
   FROM (SELECT user_id, artist_id, count(*) AS plays FROM k_songplays GROUP BY ALL)
 ) WHERE rn = 1
 """
+
+DAILY_LISTENING_SUMMARY_SQL = KEYED_TABLES + """
+SELECT CAST(f.start_time AS DATE) AS day, count(*) AS plays, count(DISTINCT f.user_id) AS listeners,
+       CAST(sum(s.duration) AS DECIMAL(28,5)) AS seconds
+FROM k_songplays f LEFT JOIN k_songs s USING (song_id)
+GROUP BY 1
+"""
+
+SESSION_SUMMARY_SQL = KEYED_TABLES + """
+SELECT user_id, sessionId AS session_id, count(*) AS plays, count(DISTINCT (song, artist)) AS distinct_songs,
+       min(start_time) AS first_play, max(start_time) AS last_play,
+       CAST(sum(CAST(length AS DECIMAL(18,5))) AS DECIMAL(28,5)) AS listened_seconds
+FROM clean_u GROUP BY user_id, sessionId
+"""
