@@ -7,13 +7,17 @@ Each micro-batch of log lines is cleaned and then:
   the anti-join reads only the dates present in the batch;
 * appended to ``time`` and ``songplays`` (ids continue after the largest id
   so far);
-* merged into the ``users`` state by event time, not arrival: per user the
+* reduced to a users slice by event time, not arrival: per user the
   first-seen names and the latest level are ``min`` / ``max`` over ordered
   structs, an associative merge, so the order in which files arrive and any
   replay leave the result unchanged.  Stored users rank first for names and,
   at an equal time, last for level (the stored level wins unless a play is
   later than ``last_seen``);
-* counted into the per-user song counts.
+* counted into a per-user song-count slice.
+
+Every output of a batch is a slice of that batch's own size; the users
+table and the song counts are merged from the slices (and the stored users)
+when read, so no batch rewrites state that grows with the user base.
 
 Outputs of batch ``n`` are written under ``n`` and overwritten on replay;
 progress lives in the stream's checkpoint, so a restart resumes after the
@@ -158,17 +162,9 @@ class KeyedStarStream:
             self.spark.createDataFrame([(batch_id, new_top if new_top is not None else top)],
                                        "batch_id long, max_songplay_id long"))
 
-        before = self.tables.snapshot_before("users", batch_id)
-        if before is None:
-            before = stored_users_state(self.stored_users) if self.stored_users is not None \
-                else self.spark.createDataFrame([], USERS_STATE)
-        self.tables.write_snapshot("users", batch_id, merge_users_state(before, plays_users_state(new)))
-
+        self.tables.write_slice("users", batch_id, merge_users_state(plays_users_state(new)))
         counts = written.groupBy("user_id").agg(F.count("song_id").alias("count_songs"))
-        prev = self.tables.snapshot_before("song_counts", batch_id)
-        if prev is not None:
-            counts = prev.unionByName(counts).groupBy("user_id").agg(F.sum("count_songs").alias("count_songs"))
-        self.tables.write_snapshot("song_counts", batch_id, counts)
+        self.tables.write_slice("song_counts", batch_id, counts)
 
     def run(self, stream: DataFrame) -> None:
         """Process everything available now, then stop (resumable)."""
@@ -179,20 +175,28 @@ class KeyedStarStream:
         )
         query.awaitTermination()
 
+    def _users_state(self) -> DataFrame:
+        parts = []
+        if self.stored_users is not None:
+            parts.append(stored_users_state(self.stored_users))
+        slices = self.tables.slices_before("users")
+        if slices is not None:
+            parts.append(slices.drop("batch_id"))
+        if not parts:
+            return self.spark.createDataFrame([], USERS_STATE)
+        return merge_users_state(*parts)
+
     def users(self) -> DataFrame:
-        state = self.tables.snapshot_before("users")
-        if state is None:
-            state = stored_users_state(self.stored_users) if self.stored_users is not None \
-                else self.spark.createDataFrame([], USERS_STATE)
-        return users_table(state)
+        """The users table: stored users merged with every batch's slice."""
+        return users_table(self._users_state())
 
     def songs_per_user(self) -> DataFrame:
-        counts = self.tables.snapshot_before("song_counts")
-        state = self.tables.snapshot_before("users")
-        names = users_table(state).select(
-            F.col("user_id").cast("int").alias("user_id"), "first_name", "last_name")
-        out = counts.select(F.col("user_id").cast("int").alias("user_id"), "count_songs").join(
-            names, "user_id", "left")
+        """Songplays per user over all batches, most active first."""
+        counts = self.tables.slices_before("song_counts")
+        counts = counts.groupBy(F.col("user_id").cast("int").alias("user_id")).agg(
+            F.sum("count_songs").alias("count_songs"))
+        names = self.users().select(F.col("user_id").cast("int").alias("user_id"), "first_name", "last_name")
+        out = counts.join(names, "user_id", "left")
         return out.select("user_id", "first_name", "last_name", "count_songs").orderBy(
             F.desc("count_songs"), "user_id")
 
