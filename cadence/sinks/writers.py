@@ -79,6 +79,7 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> N
 
     Lines are built with column expressions; only the header is prepended to
     each task's output, batch by batch, so rows stream through unchanged.
+    Each task writes one file (no record cap), so every file has its header.
     """
     header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
 
@@ -92,7 +93,7 @@ def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> N
             yield batch
 
     lines = csv_quoted_lines(df).mapInArrow(with_header, "value string")
-    lines.write.mode(mode).text(path)
+    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
 
 
 def load_fact_append(store: TableStore, table: str, df: DataFrame) -> None:

@@ -23,18 +23,23 @@ from cadence.schemas import CSV_SCHEMA, LOG_SCHEMA, SONG_SCHEMA
 
 
 def qualified(spark: SparkSession, root: str) -> str:
-    """The root as the fully qualified path Spark reports in ``_metadata``."""
+    """The root as Spark reports file paths in ``_metadata.file_path``: fully
+    qualified and URI-encoded (a space is ``%20``)."""
     jvm = spark._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(path).toString().rstrip("/") + "/"
+    plain = fs.makeQualified(path).toString()
+    return jvm.org.apache.hadoop.fs.Path(plain).toUri().toString().rstrip("/") + "/"
 
 
 def relative_path(spark: SparkSession, root: str) -> Column:
-    """Path of the row's file relative to ``root``."""
+    """Path of the row's file relative to ``root``, percent-escapes decoded
+    (a literal '+' is kept)."""
     prefix = qualified(spark, root)
     full = F.col("_metadata.file_path")
-    return F.when(full.startswith(prefix), F.expr(f"substr(_metadata.file_path, {len(prefix) + 1})")).otherwise(full)
+    rest = F.expr(f"substr(_metadata.file_path, {len(prefix) + 1})")
+    decoded = F.url_decode(F.replace(rest, F.lit("+"), F.lit("%2B")))
+    return F.when(full.startswith(prefix), decoded).otherwise(full)
 
 
 def _reader(spark: SparkSession, schema: T.StructType | None, glob: str):
@@ -64,9 +69,15 @@ def scan_log_json(spark: SparkSession, root: str, path_col: str = "log_file") ->
     return df.select(relative_path(spark, root).alias(path_col), *LOG_SCHEMA.fieldNames())
 
 
-def infer_json_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Column names and Spark types of an inferred read of JSON files."""
-    schema = _reader(spark, None, "*.json").json(root).schema
+def infer_json_schema(spark: SparkSession, root: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """Column names and Spark types of an inferred read of JSON files.
+
+    Inference reads the files once; ``sampling_ratio`` below 1 reads a
+    fraction of the lines instead, which is cheaper on large inputs but may
+    miss a type that appears only in unread lines.
+    """
+    reader = _reader(spark, None, "*.json").option("samplingRatio", str(sampling_ratio))
+    schema = reader.json(root).schema
     rows = [(f.name, f.dataType.simpleString()) for f in schema.fields]
     return spark.createDataFrame(rows, "column_name string, spark_type string")
 

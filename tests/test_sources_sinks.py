@@ -187,3 +187,12 @@ def test_store_replace_append_and_load_modes(spark, scratch):
     assert store.read("users").count() == 1
     store.replace("users", store.read("users").unionByName(store.read("users")))
     assert store.read("users").count() == 2
+
+
+def test_relative_paths_under_a_root_with_spaces(spark, scratch):
+    root = os.path.join(scratch, "Music data ", "songs")
+    names = ["song_data/A/TR9.json", "song_data/B b/TR+1 %x.json"]
+    for name in names:
+        r = song(file_path=name)
+        _write(os.path.join(root, name), json.dumps({k: v for k, v in r.items() if k != "file_path"}))
+    assert sorted(x.file_path for x in files.scan_song_json(spark, root).collect()) == sorted(names)
