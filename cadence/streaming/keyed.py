@@ -176,25 +176,41 @@ class KeyedStarStream:
         query.awaitTermination()
 
     def _users_state(self) -> DataFrame:
-        parts = []
+        parts = self.tables.merged_parts("users")
         if self.stored_users is not None:
             parts.append(stored_users_state(self.stored_users))
-        slices = self.tables.slices_before("users")
-        if slices is not None:
-            parts.append(slices.drop("batch_id"))
         if not parts:
             return self.spark.createDataFrame([], USERS_STATE)
         return merge_users_state(*parts)
 
+    def _song_counts(self, upto: int | None = None) -> DataFrame:
+        parts = self.tables.merged_parts("song_counts", upto)
+        if not parts:
+            return self.spark.createDataFrame([], "user_id long, count_songs long")
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return rows.groupBy("user_id").agg(F.sum("count_songs").alias("count_songs"))
+
+    def compact(self) -> None:
+        """Fold every committed batch's users and song-count slices into a
+        base, so reads merge the base and later slices only.  Run it between
+        stream runs."""
+        last = [self.tables.last_batch("users"), self.tables.last_batch("song_counts")]
+        if None in last:
+            return
+        upto = min(last)
+        state = merge_users_state(*self.tables.merged_parts("users", upto))
+        self.tables.write_base("users", upto, state)
+        self.tables.write_base("song_counts", upto, self._song_counts(upto))
+
     def users(self) -> DataFrame:
         """The users table: stored users merged with every batch's slice."""
         return users_table(self._users_state())
 
     def songs_per_user(self) -> DataFrame:
         """Songplays per user over all batches, most active first."""
-        counts = self.tables.slices_before("song_counts")
-        counts = counts.groupBy(F.col("user_id").cast("int").alias("user_id")).agg(
-            F.sum("count_songs").alias("count_songs"))
+        counts = self._song_counts().select(F.col("user_id").cast("int").alias("user_id"), "count_songs")
         names = self.users().select(F.col("user_id").cast("int").alias("user_id"), "first_name", "last_name")
         out = counts.join(names, "user_id", "left")
         return out.select("user_id", "first_name", "last_name", "count_songs").orderBy(

@@ -61,10 +61,25 @@ class SessionTableStream:
         )
         query.awaitTermination()
 
+    def _latest(self, upto: int | None = None) -> DataFrame | None:
+        parts = self.tables.merged_parts("plays_by_session", upto)
+        if not parts:
+            return None
+        rows = parts[0]
+        for p in parts[1:]:
+            rows = rows.unionByName(p)
+        return last_per_key(rows, KEY, serving.WRITE_ORDER, serving.WRITE_ORDER + VALUES)
+
+    def compact(self) -> None:
+        """Fold every committed batch into a base (run between stream runs)."""
+        upto = self.tables.last_batch("plays_by_session")
+        if upto is not None:
+            self.tables.write_base("plays_by_session", upto, self._latest(upto))
+
     def table(self) -> DataFrame:
         """The current table: the last write per key over every batch."""
-        slices = self.tables.slices_before("plays_by_session")
-        if slices is None:
+        latest = self._latest()
+        if latest is None:
             return self.spark.createDataFrame([], "session_id int, item_in_session int, artist string, "
                                                   "song string, length decimal(18,5)")
-        return last_per_key(slices, KEY, serving.WRITE_ORDER, VALUES).select(*KEY, *VALUES)
+        return latest.select(*KEY, *VALUES)

@@ -20,7 +20,10 @@ class BatchTables:
     * snapshot tables hold one full version per batch (``<name>/batch=<n>``);
       the state before batch ``n`` is the newest committed version below ``n``;
     * log tables hold one slice per batch (``<name>/batch_id=<n>/...``) and
-      are read as the union of slices below ``n``.
+      are read as the union of slices below ``n``;
+    * a compacted base (``<name>_base/upto=<m>``) holds the merged slices of
+      batches up to ``m``, so readers of a merged table take the newest base
+      and only the slices after it.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -72,3 +75,24 @@ class BatchTables:
             return None  # every committed slice so far was empty
 
         return df.filter(F.col("batch_id") < F.lit(batch_id)) if batch_id is not None else df
+
+    def last_batch(self, name: str) -> int | None:
+        ids = self._committed(f"{self.root}/{name}", "batch_id=")
+        return ids[-1] if ids else None
+
+    def write_base(self, name: str, upto: int, df: DataFrame) -> None:
+        df.write.mode("overwrite").parquet(f"{self.root}/{name}_base/upto={upto}")
+
+    def merged_parts(self, name: str, upto: int | None = None) -> list[DataFrame]:
+        """The newest base of ``name`` (if any) and the slices after it, up to
+        batch ``upto`` when given."""
+        parts = []
+        bases = [b for b in self._committed(f"{self.root}/{name}_base", "upto=") if upto is None or b <= upto]
+        after = -1
+        if bases:
+            after = bases[-1]
+            parts.append(self.spark.read.parquet(f"{self.root}/{name}_base/upto={after}"))
+        slices = self.slices_before(name, None if upto is None else upto + 1)
+        if slices is not None:
+            parts.append(slices.filter(F.col("batch_id") > F.lit(after)).drop("batch_id"))
+        return parts

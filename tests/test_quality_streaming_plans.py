@@ -132,3 +132,33 @@ def test_lookup_on_clustered_table_pushes_key_filters(spark, small, scratch):
     assert "EqualTo(user_id," in plan_text and "EqualTo(session_id," in plan_text
     items = [r.item_in_session for r in found.collect()]
     assert items == sorted(items) and len(items) > 0
+
+
+def test_session_stream_compaction_keeps_last_writes(spark, scratch):
+    from cadence.plans import serving as plan
+    from cadence.streaming.sessions import SessionTableStream, csv_stream
+    from cadence.schemas import CSV_COLUMNS
+    import csv as csvmod
+    arrivals = os.path.join(scratch, "csv")
+    job = SessionTableStream(spark, os.path.join(scratch, "sessions"))
+    batches = [
+        ("event_data/d1.csv", [("A", "s1", "1", "0"), ("A", "s2", "1", "1")]),
+        ("event_data/d2.csv", [("B", "s3", "1", "0")]),
+        ("event_data/d3.csv", [("C", "s4", "1", "1"), ("C", "s5", "2", "0")]),
+    ]
+    for n, (name, rows) in enumerate(batches):
+        path = os.path.join(arrivals, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            w = csvmod.writer(f, lineterminator="\r\n")
+            w.writerow(CSV_COLUMNS)
+            for artist, song_title, session, item in rows:
+                r = {c: "x" for c in CSV_COLUMNS}
+                r.update(artist=artist, song=song_title, sessionId=session, itemInSession=item, length="1.5")
+                w.writerow([r[c] for c in CSV_COLUMNS])
+        job.run(csv_stream(spark, arrivals))
+        if n == 1:
+            job.compact()
+    got = {(r.session_id, r.item_in_session): r.song for r in job.table().collect()}
+    assert got == {(1, 0): "s3", (1, 1): "s4", (2, 0): "s5"}
+    assert plan.WRITE_ORDER == ["csv_file", "line_no"]
