@@ -32,9 +32,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         folder = tempfile.mkdtemp(prefix="cadence-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", folder)
         sc.setCheckpointDir(folder)
-        current = sc.getCheckpointDir()
+        return folder
     return configured or current
 
 

@@ -19,7 +19,6 @@ def spark():
         .getOrCreate()
     )
     if session.sparkContext.getCheckpointDir() is None and not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
         session.sparkContext.setCheckpointDir(ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
