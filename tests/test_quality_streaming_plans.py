@@ -162,3 +162,12 @@ def test_session_stream_compaction_keeps_last_writes(spark, scratch):
     got = {(r.session_id, r.item_in_session): r.song for r in job.table().collect()}
     assert got == {(1, 0): "s3", (1, 1): "s4", (2, 0): "s5"}
     assert plan.WRITE_ORDER == ["csv_file", "line_no"]
+
+
+@pytest.mark.parametrize("job", [keyed.keyed_songplays, keyed.star_join, events.surrogate_key,
+                                 profiles.warehouse_songplays])
+def test_numbered_facts_use_no_window_over_fact_rows(spark, small, job):
+    windows = [line for line in _plan(job(spark, small)).splitlines() if "Window [" in line]
+    assert windows, "the offsets table is summed with a window"
+    for line in windows:
+        assert "_cadence_n" in line and "row_number" not in line
