@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the event-level jobs, over views
+"""Expected results as SQL (DuckDB dialect) for the event-level jobs, over views
 named after the input tables.  Tests compare the Spark results with these."""
 
 from cadence.plans.keyed_sql import KEYED_TABLES

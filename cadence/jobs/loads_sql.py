@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the merge, load-mode and writer jobs,
+"""Expected results as SQL (DuckDB dialect) for the merge, load-mode and writer jobs,
 over views named after the input tables."""
 
 from cadence.jobs.events_sql import EVENT_EXTRACT_SQL

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse, lake and refresh star
+"""Expected results as SQL (DuckDB dialect) for the warehouse, lake and refresh star
 variants, over views named after the input tables."""
 
 USER_ID = "CASE WHEN regexp_full_match(userId, '-?[0-9]+') THEN TRY_CAST(userId AS INTEGER) END"

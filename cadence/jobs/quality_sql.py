@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the quality jobs and the profile
+"""Expected results as SQL (DuckDB dialect) for the quality jobs and the profile
 comparison, over views named after the input tables."""
 
 from cadence.jobs import profiles_sql as P

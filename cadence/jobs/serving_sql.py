@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the query-first tables, their lookups
+"""Expected results as SQL (DuckDB dialect) for the query-first tables, their lookups
 and the last-write-wins upsert, over views named after the input tables."""
 
 INT = "CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS INTEGER) END"

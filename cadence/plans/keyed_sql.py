@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the keyed star and its
+"""Expected results as SQL (DuckDB dialect) stating what the keyed star and its
 analytics return, over views named after the input tables.  Tests compare
 the Spark results with these."""
 

@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL run by DuckDB."""
+"""Comparison of Spark results with expected-result SQL run by DuckDB."""
 
 import datetime
 import decimal
