@@ -40,8 +40,9 @@ def dense_ids(df: DataFrame, id_col: str, order_by=None, start: int = 1,
 
     With ``order_by`` (column names or Columns) the numbering follows that
     order; rows tied on every order column take their ids in any order.
-    Without it the ids are dense in no particular order and no shuffle is
-    needed.  ``start`` may be a Column holding the stored maximum plus one.
+    Without it the ids are dense in no particular order and the rows are not
+    shuffled.  To continue after stored ids, pass the stored maximum plus one
+    as ``start``.
     """
     if order_by:
         order = [F.col(c) if isinstance(c, str) else c for c in order_by]
@@ -55,10 +56,9 @@ def dense_ids(df: DataFrame, id_col: str, order_by=None, start: int = 1,
         "_cadence_part",
         F.coalesce(F.sum("_cadence_n").over(upto), F.lit(0)).alias("_cadence_offset"),
     )
-    start_col = start if isinstance(start, Column) else F.lit(start)
     out = tagged.join(F.broadcast(offsets), part == F.col("_cadence_part"))
     out = out.withColumn(
         id_col,
-        (start_col + F.col("_cadence_offset") + F.col("_cadence_tag").bitwiseAND(F.lit(_LOW_MASK))).cast("long"),
+        (F.lit(int(start)) + F.col("_cadence_offset") + F.col("_cadence_tag").bitwiseAND(F.lit(_LOW_MASK))).cast("long"),
     )
     return out.drop("_cadence_tag", "_cadence_part", "_cadence_offset")

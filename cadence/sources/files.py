@@ -106,6 +106,9 @@ def number_lines(scanned: DataFrame, file_col: str = "csv_file", first_line: int
     ``scanned`` must be the scan's output (no shuffle or filter in between)
     with the file in ``file_col`` and the split start in ``_block``.  The
     first data line of a file gets ``first_line`` (the header is line 1).
+    The scan runs twice, once to count the rows of each split and once to
+    number them; a file scan returns the same rows in the same order each
+    time, so both runs agree.
     """
     tagged = scanned.withColumn("_row", F.monotonically_increasing_id())
     splits = tagged.groupBy(file_col, "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
