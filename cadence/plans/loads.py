@@ -7,9 +7,11 @@
 * lake: five Parquet datasets, three of them partitioned;
 * refresh: reset, restage, fact append, four truncate-and-loads, quality gate.
 
-Each returns a small report DataFrame of what it wrote.  Song and log files
-are each scanned once per job and the scans are shared by every table built
-from them.
+Each returns a small report DataFrame of what it wrote.  In the keyed and
+lake loads the scanned song records and the cleaned plays are materialised
+once in the shared checkpoint folder and every table is built from them, so
+the files are parsed, and the plays deduplicated, once per job; the warehouse
+and refresh loads share their inputs through the staging tables.
 """
 
 from __future__ import annotations
@@ -21,11 +23,12 @@ from pyspark.sql import types as T
 from cadence.functions.keys import dense_ids, songplay_md5
 from cadence.functions.time import calendar_columns, epoch_ms_to_second
 from cadence.operators import merge
-from cadence.operators.clean import PLAY_PAGE, clean_plays
+from cadence.operators.clean import PLAY_PAGE, clean_plays, filter_plays
 from cadence.plans import keyed, profiles, quality, serving
 from cadence.schemas import (
     ARTISTS_COLUMNS, SONGPLAYS_COLUMNS, SONGS_COLUMNS, USERS_COLUMNS,
 )
+from cadence.session import stable
 from cadence.sinks import writers
 from cadence.sinks.store import TableStore
 from cadence.sources import files, staging
@@ -88,9 +91,8 @@ def load_keyed_star(spark: SparkSession, song_root: str, log_root: str, store: T
     against the songs and artists of the loaded files and numbered after the
     stored maximum id.
     """
-    records = files.scan_song_json(spark, song_root)
-    events = files.scan_log_json(spark, log_root)
-    clean = clean_plays(events)
+    records = stable(files.scan_song_json(spark, song_root))
+    clean = stable(clean_plays(files.scan_log_json(spark, log_root)))
 
     songs = _stored(store, "songs", KEYED_SCHEMAS["songs"])
     store.replace("songs", _conform(merge.insert_ignore(
@@ -191,8 +193,8 @@ def load_lake_star(spark: SparkSession, song_root: str, log_root: str, out_root:
     """Five Parquet datasets under ``out_root``: songs partitioned by year and
     artist, time and songplays by year and month (overwriting), artists and
     users unpartitioned (refusing an existing target).  Write errors raise."""
-    records = files.scan_song_json(spark, song_root)
-    events = files.scan_log_json(spark, log_root)
+    records = stable(files.scan_song_json(spark, song_root))
+    events = stable(filter_plays(files.scan_log_json(spark, log_root)))
     songs = files.scan_json_projected(spark, song_root, SONGS_COLUMNS)
     built = {
         "songs": songs,
