@@ -35,6 +35,7 @@ from cadence.functions.time import epoch_ms_to_timestamp
 from cadence.operators.clean import clean_plays
 from cadence.plans.keyed import keyed_songplays, keyed_time
 from cadence.schemas import LOG_COLUMNS, LOG_SCHEMA
+from cadence.session import stable
 from cadence.sources.files import relative_path
 from cadence.streaming.state import BatchTables
 
@@ -126,8 +127,10 @@ class KeyedStarStream:
         self.spark = spark
         self.tables = BatchTables(spark, f"{root}/tables")
         self.checkpoint = f"{root}/checkpoint"
-        self.songs = songs
-        self.artists = artists
+        # The catalogue is fixed for the stream: materialise it once rather
+        # than re-deriving it in every micro-batch.
+        self.songs = stable(songs)
+        self.artists = stable(artists)
         self.stored_users = stored_users
 
     def _new_plays(self, clean: DataFrame, batch_id: int) -> DataFrame:
