@@ -133,17 +133,17 @@ FROM song_records
 
 TABLE_COUNTS_SQL = """
 SELECT 'song_records' AS table_name, count(*) AS rows, CAST(NULL AS BIGINT) AS plays FROM song_records
-UNION ALL SELECT 'event_log', count(*), count_if(page = 'NextSong') FROM event_log
-UNION ALL SELECT 'event_csv', count(*), count_if(page = 'NextSong') FROM event_csv
+UNION ALL SELECT 'event_log', count(*), count(*) FILTER (WHERE page = 'NextSong') FROM event_log
+UNION ALL SELECT 'event_csv', count(*), count(*) FILTER (WHERE page = 'NextSong') FROM event_csv
 UNION ALL SELECT 'user_snapshot', count(*), NULL FROM user_snapshot
 UNION ALL SELECT 'song_snapshot', count(*), NULL FROM song_snapshot
 UNION ALL SELECT 'check_specs', count(*), NULL FROM check_specs
 """
 
 FILE_MANIFEST_SQL = """
-SELECT log_file, count(*) AS lines, count_if(page = 'NextSong') AS plays,
+SELECT log_file, count(*) AS lines, count(*) FILTER (WHERE page = 'NextSong') AS plays,
        make_timestamp(min(ts) * 1000) AS first_event, make_timestamp(max(ts) * 1000) AS last_event,
-       count_if(CAST(make_timestamp(ts * 1000) AS DATE)
+       count(*) FILTER (WHERE CAST(make_timestamp(ts * 1000) AS DATE)
                 < CAST(regexp_extract(log_file, '([0-9]{4}-[0-9]{2}-[0-9]{2})[^/]*$', 1) AS DATE)) AS late_lines
 FROM event_log GROUP BY log_file
 """

@@ -22,7 +22,7 @@ def _metrics(views: dict) -> str:
     parts = []
     for name, (view, cols) in views.items():
         parts.append(f"SELECT '{name}' AS t, NULL AS c, count(*) AS v FROM {view}")
-        parts += [f"SELECT '{name}', '{c}', count_if({c} IS NULL) FROM {view}" for c in cols]
+        parts += [f"SELECT '{name}', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {view}" for c in cols]
     return "\nUNION ALL ".join(parts)
 
 
@@ -46,10 +46,10 @@ QUALITY_GATE_SQL = KEYED_TABLES + _report(_metrics(_KEYED_VIEWS))
 def _key_row(name: str, key: str, sql: str) -> str:
     return f"""
 SELECT '{name}' AS table_name, '{key}' AS key_column, count(*) AS rows,
-       count_if({key} IS NULL) AS null_keys,
+       count(*) FILTER (WHERE {key} IS NULL) AS null_keys,
        (SELECT count(*) FROM (SELECT {key} FROM ({sql}) WHERE {key} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
          AS repeated_keys,
-       count_if({key} IS NOT NULL) - count(DISTINCT {key}) AS extra_rows
+       count(*) FILTER (WHERE {key} IS NOT NULL) - count(DISTINCT {key}) AS extra_rows
 FROM ({sql})"""
 
 
@@ -67,7 +67,7 @@ _TYPES = [
     ("registration", "bigint", "f_registration"),
 ]
 CHECK_COLUMN_TYPES_SQL = CSV_PARSED + "\nUNION ALL ".join(
-    f"SELECT '{c}' AS column_name, '{t}' AS target_type, count({c}) AS present, count_if({f}) AS unparsable FROM f"
+    f"SELECT '{c}' AS column_name, '{t}' AS target_type, count({c}) AS present, count(*) FILTER (WHERE {f}) AS unparsable FROM f"
     for c, t, f in _TYPES
 )
 
@@ -89,8 +89,8 @@ _CONSTRAINTS = [
 
 def _violation(view: str, col: str, rule: str) -> str:
     if rule == "not_null":
-        return f"count_if({col} IS NULL)"
-    return f"count_if(length({col}) > {int(rule.rsplit('_', 1)[1])})"
+        return f"count(*) FILTER (WHERE {col} IS NULL)"
+    return f"count(*) FILTER (WHERE length({col}) > {int(rule.rsplit('_', 1)[1])})"
 
 
 CHECK_CONSTRAINTS_SQL = KEYED_TABLES + "\nUNION ALL ".join(

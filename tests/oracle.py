@@ -48,13 +48,29 @@ def _key(t):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in t)
 
 
+# Spark type names and the DuckDB names of the same types.
+TYPE_NAMES = {
+    "int": "INTEGER", "bigint": "BIGINT", "string": "VARCHAR", "double": "DOUBLE",
+    "timestamp_ntz": "TIMESTAMP", "date": "DATE", "boolean": "BOOLEAN",
+}
+
+
+def _duck_type(spark_type: str) -> str:
+    return TYPE_NAMES.get(spark_type, spark_type.upper())
+
+
 def compare(df, folder: str, sql: str, ordered: bool = False, skip_columns=()):
     """Assert that a Spark DataFrame equals the SQL's result (as a multiset,
-    or as a sequence when ``ordered``).  ``skip_columns`` are left out."""
+    or as a sequence when ``ordered``) with the same column types.
+    ``skip_columns`` are left out."""
     spark_cols = df.columns
     drop = {spark_cols.index(c) for c in skip_columns}
-    got = rows(df.collect(), drop)
     con = duck(folder)
+    want_types = [str(t) for t in con.sql(sql).types]
+    got_types = [_duck_type(f.dataType.simpleString()) for f in df.schema.fields]
+    pairs = [(c, g, w) for c, g, w in zip(spark_cols, got_types, want_types) if c not in skip_columns]
+    assert all(g == w for _, g, w in pairs), [p for p in pairs if p[1] != p[2]]
+    got = rows(df.collect(), drop)
     res = con.execute(sql)
     want_cols = [d[0] for d in res.description]
     want = rows(res.fetchall(), {want_cols.index(c) for c in skip_columns if c in want_cols})
