@@ -81,3 +81,8 @@ def daily_listening_summary(spark: SparkSession, folder: str) -> DataFrame:
 def session_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Plays, distinct songs, span and seconds listened per user session."""
     return analytics.session_summary(keyed_star(spark, folder).clean)
+
+
+def level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Free/paid transitions of each user over the clean plays, in event-time order."""
+    return analytics.level_changes(keyed_star(spark, folder).clean)

@@ -6,12 +6,13 @@ an aggregate Spark computes partially before the shuffle, so a user or
 artist with a large share of the plays never gathers into one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp, weekday
 from cadence.operators.relational import sort_rows
+from cadence.session import stable, tasks_for
 
 
 
@@ -147,3 +148,43 @@ def session_summary(clean: DataFrame) -> DataFrame:
         F.min("t").alias("first_play"), F.max("t").alias("last_play"),
         F.sum("length").cast("decimal(28,5)").alias("listened_seconds"),
     )
+
+
+def level_changes(clean: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Each user's subscription level transitions in event-time order: one row
+    per clean play whose level differs from the user's previous clean play
+    (ordered by ts, session, item, then level).
+
+    A window per user would put a user holding a large share of the plays
+    into one task.  Instead the plays are range-partitioned on (user, order),
+    so a busy user spans several bounded partitions; the partition of each
+    row is fixed by a checkpoint; the previous level is taken within
+    (user, partition); and the first row of each (user, partition) takes the
+    last level of the same user's nearest earlier partition, found in a small
+    table with one row per (user, partition).
+    """
+    order = ["ts", "sessionId", "itemInSession", "level"]
+    rows = clean.select(user_id_int("userId").alias("user_id"), *order).filter(F.col("user_id").isNotNull())
+    n = partitions or tasks_for(rows)
+    ranged = rows.repartitionByRange(n, "user_id", *order)
+    tagged = stable(ranged.withColumn("_part", F.spark_partition_id()))
+
+    within = Window.partitionBy("user_id", "_part").orderBy(*order)
+    with_prev = tagged.withColumn("_prev", F.lag("level").over(within))
+
+    ends = tagged.groupBy("user_id", "_part").agg(
+        F.min(F.struct(*order)).alias("_first"), F.max(F.struct(*order)).alias("_last"))
+    earlier = Window.partitionBy("user_id").orderBy("_part")
+    carried = ends.select(
+        "user_id", "_part", F.col("_first.ts").alias("ts"), F.col("_first.sessionId").alias("sessionId"),
+        F.col("_first.itemInSession").alias("itemInSession"), F.col("_first.level").alias("level"),
+        F.lag(F.col("_last.level")).over(earlier).alias("_carried"),
+    )
+    joined = with_prev.join(carried, ["user_id", "_part", *order], "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_carried"))
+    changes = joined.filter(prev.isNotNull() & (prev != F.col("level")))
+    return changes.select(
+        "user_id", epoch_ms_to_timestamp("ts").alias("start_time"),
+        F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
+        prev.alias("from_level"), F.col("level").alias("to_level"),
+    )

@@ -131,3 +131,12 @@ SELECT user_id, sessionId AS session_id, count(*) AS plays, count(DISTINCT (song
        CAST(sum(CAST(length AS DECIMAL(18,5))) AS DECIMAL(28,5)) AS listened_seconds
 FROM clean_u GROUP BY user_id, sessionId
 """
+
+LEVEL_CHANGES_SQL = KEYED_TABLES + """
+SELECT user_id, start_time, session_id, item_in_session, from_level, to_level FROM (
+  SELECT user_id, start_time, sessionId AS session_id, itemInSession AS item_in_session,
+         lag(level) OVER (PARTITION BY user_id ORDER BY ts, sessionId, itemInSession, level) AS from_level,
+         level AS to_level
+  FROM clean_u WHERE user_id IS NOT NULL
+) WHERE from_level <> to_level
+"""

@@ -132,3 +132,22 @@ def test_relational_helpers(spark):
     assert [r.n for r in R.preview_rows(df, ["n", "s"], 2).collect()] == [1, 2]
     assert R.union_batches([df, df]).count() == 8
     assert R.distinct_rows(df).count() == 3 and R.distinct_rows(df, ["n"]).count() == 3
+
+
+def test_level_changes_split_a_hot_user_across_partitions(spark):
+    rows = []
+    for i in range(400):
+        level = "paid" if (i // 3) % 2 else "free"
+        rows.append(play(TS + i * 1000, user="7", item=i, level=level, session=1 + i // 50))
+    for i in range(30):
+        rows.append(play(TS + i * 1000, user="8", item=i, level="paid" if i >= 20 else "free"))
+    clean_ops = clean.clean_plays(events_df(spark, rows))
+    got = sorted((r.user_id, r.item_in_session, r.from_level, r.to_level)
+                 for r in analytics.level_changes(clean_ops, partitions=37).collect())
+    want = []
+    for user in ("7", "8"):
+        mine = sorted((r for r in rows if r["userId"] == user), key=lambda r: (r["ts"], r["sessionId"], r["itemInSession"]))
+        for a, b in zip(mine, mine[1:]):
+            if a["level"] != b["level"]:
+                want.append((int(user), b["itemInSession"], a["level"], b["level"]))
+    assert got == sorted(want) and len(want) > 100
