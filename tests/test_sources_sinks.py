@@ -196,3 +196,14 @@ def test_relative_paths_under_a_root_with_spaces(spark, scratch):
         r = song(file_path=name)
         _write(os.path.join(root, name), json.dumps({k: v for k, v in r.items() if k != "file_path"}))
     assert sorted(x.file_path for x in files.scan_song_json(spark, root).collect()) == sorted(names)
+
+
+def test_store_ignores_a_version_left_by_a_failed_write(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store2"))
+    store.replace("t", spark.range(3))
+    broken = os.path.join(scratch, "store2", "t", "v000002")
+    os.makedirs(broken)
+    _write(os.path.join(broken, "part-00000.parquet"), "not a finished write")
+    assert store.read("t").count() == 3
+    path = store.replace("t", spark.range(5))
+    assert path.endswith("v000003") and store.read("t").count() == 5
