@@ -1,7 +1,7 @@
 """Expected results as SQL (DuckDB dialect) for the event-level jobs, over views
 named after the input tables.  Tests compare the Spark results with these."""
 
-from cadence.plans.keyed_sql import KEYED_TABLES
+from cadence.jobs.keyed_sql import KEYED_TABLES
 
 RAW_FIELDS = (
     "artist, auth, firstName, gender, itemInSession, lastName, length, level, location, "

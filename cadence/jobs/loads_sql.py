@@ -4,7 +4,7 @@ over views named after the input tables."""
 from cadence.jobs.events_sql import EVENT_EXTRACT_SQL
 from cadence.jobs.profiles_sql import REFRESH_SONGPLAYS_SQL, REFRESH_USERS_SQL
 from cadence.jobs.serving_sql import PLAYS_BY_USER_SESSION_SQL
-from cadence.plans.keyed_sql import KEYED_TABLES
+from cadence.jobs.keyed_sql import KEYED_TABLES
 
 INSERT_IGNORE_SQL = """
 SELECT song_id, title, artist_id, year, duration FROM song_snapshot

@@ -5,7 +5,7 @@ from cadence.jobs import profiles_sql as P
 from cadence.jobs.events_sql import CSV_PARSED
 from cadence.jobs.loads_sql import INSERT_IGNORE_SQL, UPSERT_COLUMNS_SQL
 from cadence.jobs.serving_sql import PLAYS_BY_SESSION_SQL
-from cadence.plans.keyed_sql import KEYED_TABLES
+from cadence.jobs.keyed_sql import KEYED_TABLES
 from cadence.schemas import ARTISTS_COLUMNS, SONGPLAYS_COLUMNS, SONGS_COLUMNS, TIME_COLUMNS, USERS_COLUMNS
 
 _KEYED_VIEWS = {
