@@ -207,3 +207,16 @@ def test_store_ignores_a_version_left_by_a_failed_write(spark, scratch):
     assert store.read("t").count() == 3
     path = store.replace("t", spark.range(5))
     assert path.endswith("v000003") and store.read("t").count() == 5
+
+
+def test_event_csv_with_a_quoted_line_break(spark, scratch):
+    root = os.path.join(scratch, "csv_multiline")
+    path = os.path.join(root, "event_data/2018-11-03-events.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        w = csv.writer(f, lineterminator="\r\n")
+        w.writerow(CSV_COLUMNS)
+        for i, title in enumerate(["one", "two\nlines", "three"]):
+            w.writerow([title if c == "song" else f"v{i}" for c in CSV_COLUMNS])
+    got = [(r.line_no, r.song) for r in files.scan_event_csv(spark, root, multiline=True).orderBy("line_no").collect()]
+    assert got == [(2, "one"), (3, "two\nlines"), (4, "three")]
