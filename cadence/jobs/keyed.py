@@ -8,27 +8,33 @@ from cadence.tables import InputTables
 
 
 def keyed_star(spark: SparkSession, folder: str) -> KeyedStar:
+    """The keyed star over the folder's song records and event log."""
     t = InputTables(spark, folder)
     return KeyedStar(t.song_records, t.event_log)
 
 
 def keyed_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Songs dimension: one row per song id, first file wins."""
     return keyed_star(spark, folder).songs
 
 
 def keyed_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Artists dimension: one row per artist id, first file wins."""
     return keyed_star(spark, folder).artists
 
 
 def keyed_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Users dimension: first-seen names, last-seen level, from clean plays."""
     return keyed_star(spark, folder).users
 
 
 def keyed_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar parts of every clean play, Monday = 0."""
     return keyed_star(spark, folder).time
 
 
 def keyed_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean plays matched exactly to one song, numbered 1..N in play order."""
     return keyed_star(spark, folder).songplays
 
 
@@ -45,30 +51,36 @@ def _plays_joined(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """Songplays per user with names, most active listeners first."""
     s = keyed_star(spark, folder)
     return analytics.songs_per_user(s.facts, s.users)
 
 
 def plays_by_song_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays per (title, artist name, weekday), most played first."""
     return analytics.plays_by_song_weekday(_plays_joined(spark, folder))
 
 
 def top_song_per_artist_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """The most played title per (artist, weekday); ties to the smallest title."""
     counts = analytics.plays_by_song_weekday(_plays_joined(spark, folder))
     return analytics.top_song_per_artist_weekday(counts)
 
 
 def total_listening_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact listening seconds per user, plus the overall total (null user)."""
     s = keyed_star(spark, folder)
     return analytics.total_listening_time(s.facts, s.songs)
 
 
 def listening_time_user_artist(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and exact listening seconds per (user, artist)."""
     s = keyed_star(spark, folder)
     return analytics.listening_time_user_artist(s.facts, s.songs)
 
 
 def favourite_artists(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's most played artist; ties to the smallest artist id."""
     return analytics.favourite_artists(keyed_star(spark, folder).facts)
 
 

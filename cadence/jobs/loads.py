@@ -67,6 +67,7 @@ def insert_ignore(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored users merged with clean plays: names kept, level updated; written then read back."""
     t = InputTables(spark, folder)
     store = TableStore(spark, work_dir(spark, "upsert_columns"))
     store.replace("users", merge_users(t.user_snapshot, t.event_log))

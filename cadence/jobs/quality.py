@@ -49,6 +49,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Null and repeated keys of each warehouse table."""
     t = InputTables(spark, folder)
     tables = {
         "songs": profiles.warehouse_songs(t.song_records),
@@ -61,10 +62,12 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Present and unparsable values of each numeric CSV column."""
     return quality.parse_report(InputTables(spark, folder).event_csv, CSV_NUMERIC)
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """Not-null and length-limit violations of the keyed star."""
     t = InputTables(spark, folder)
     star = KeyedStar(t.song_records, t.event_log)
     return quality.constraint_report(KEYED_CONSTRAINTS, star.tables())

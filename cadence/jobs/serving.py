@@ -21,14 +21,17 @@ def _extract(spark, folder):
 
 
 def plays_by_session(spark: SparkSession, folder: str) -> DataFrame:
+    """Session lookup table: (session, item) to artist, song, length; last write wins."""
     return serving.plays_by_session(_extract(spark, folder))
 
 
 def plays_by_user_session(spark: SparkSession, folder: str) -> DataFrame:
+    """User-session playlist table, keyed by (user, session, item); last write wins."""
     return serving.plays_by_user_session(_extract(spark, folder))
 
 
 def listeners_by_song(spark: SparkSession, folder: str) -> DataFrame:
+    """Song listeners table, keyed by (title, user); last write wins."""
     return serving.listeners_by_song(_extract(spark, folder))
 
 
@@ -40,6 +43,7 @@ def _busiest(table: DataFrame, group: list):
 
 def lookup_session_item(spark: SparkSession, folder: str, session_id: int | None = None,
                         item_in_session: int | None = None) -> DataFrame:
+    """What was played at one position of one session (default: the busiest session's first item)."""
     table = plays_by_session(spark, folder)
     if session_id is None or item_in_session is None:
         b = _busiest(table, ["session_id"])
@@ -50,6 +54,7 @@ def lookup_session_item(spark: SparkSession, folder: str, session_id: int | None
 
 def lookup_user_session(spark: SparkSession, folder: str, user_id: int | None = None,
                         session_id: int | None = None) -> DataFrame:
+    """One user's playlist for one session by item (default: the busiest user session)."""
     table = plays_by_user_session(spark, folder)
     if user_id is None or session_id is None:
         b = _busiest(table, ["user_id", "session_id"])
@@ -58,6 +63,7 @@ def lookup_user_session(spark: SparkSession, folder: str, user_id: int | None =
 
 
 def lookup_song_listeners(spark: SparkSession, folder: str, title: str = DEFAULT_TITLE) -> DataFrame:
+    """Everyone who listened to one title, by user id."""
     return serving.lookup_song_listeners(listeners_by_song(spark, folder), title)
 
 
