@@ -220,3 +220,25 @@ def test_event_csv_with_a_quoted_line_break(spark, scratch):
             w.writerow([title if c == "song" else f"v{i}" for c in CSV_COLUMNS])
     got = [(r.line_no, r.song) for r in files.scan_event_csv(spark, root, multiline=True).orderBy("line_no").collect()]
     assert got == [(2, "one"), (3, "two\nlines"), (4, "three")]
+
+
+def test_event_csv_line_numbers_survive_split_files(spark, scratch):
+    root = os.path.join(scratch, "csv_split")
+    path = os.path.join(root, "event_data/2018-11-04-events.csv")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        w = csv.writer(f, lineterminator="\r\n")
+        w.writerow(CSV_COLUMNS)
+        for i in range(300):
+            w.writerow([f"row {i}" if c == "song" else f"v{i}" for c in CSV_COLUMNS])
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = files.scan_event_csv(spark, root)
+        rows = df.collect()
+        splits = spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(root) \
+            .select("_metadata.file_block_start").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert splits > 5
+    assert sorted((r.line_no, r.song) for r in rows) == [(i + 2, f"row {i}") for i in range(300)]
