@@ -98,3 +98,8 @@ def session_summary(spark: SparkSession, folder: str) -> DataFrame:
 def level_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Free/paid transitions of each user over the clean plays, in event-time order."""
     return analytics.level_changes(keyed_star(spark, folder).clean)
+
+
+def artist_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays and distinct listeners per artist and week of the keyed star."""
+    return analytics.artist_reach(keyed_star(spark, folder).facts)

@@ -140,3 +140,9 @@ SELECT user_id, start_time, session_id, item_in_session, from_level, to_level FR
   FROM clean_u WHERE user_id IS NOT NULL
 ) WHERE from_level <> to_level
 """
+
+ARTIST_REACH_SQL = KEYED_TABLES + """
+SELECT artist_id, CAST(date_trunc('week', start_time) AS DATE) AS week_start, count(*) AS plays,
+       count(DISTINCT user_id) AS listeners
+FROM k_songplays GROUP BY 1, 2
+"""

@@ -188,3 +188,13 @@ def level_changes(clean: DataFrame, partitions: int | None = None) -> DataFrame:
         F.col("sessionId").alias("session_id"), F.col("itemInSession").alias("item_in_session"),
         prev.alias("from_level"), F.col("level").alias("to_level"),
     )
+
+
+def artist_reach(facts: DataFrame) -> DataFrame:
+    """Per artist and week (weeks start on Monday): plays and distinct
+    listeners.  The distinct count is planned as an aggregate on
+    (artist, week, user) first, so a popular artist is reduced before it is
+    counted."""
+    rows = facts.select("artist_id", F.to_date(F.date_trunc("week", "start_time")).alias("week_start"), "user_id")
+    return rows.groupBy("artist_id", "week_start").agg(
+        F.count(F.lit(1)).alias("plays"), F.count_distinct("user_id").alias("listeners"))
