@@ -151,14 +151,16 @@ class KeyedStarStream:
         clean = clean_plays(batch)
         new = self._new_plays(clean, batch_id)
         self.tables.write_slice("plays", batch_id, new, ["event_date"])
-        new = self.spark.read.parquet(f"{self.tables.root}/plays/batch_id={batch_id}").select(*LOG_COLUMNS)
+        # Read slices back with the schema they were written with: a batch
+        # may have no new plays, and an empty slice has no file to infer from.
+        new = self.tables.read_slice("plays", batch_id, new.schema).select(*LOG_COLUMNS)
 
         self.tables.write_slice("time", batch_id, keyed_time(new))
         progress = self.tables.snapshot_before("progress", batch_id)
         top = progress.first()["max_songplay_id"] if progress is not None else 0
         facts = keyed_songplays(new, self.songs, self.artists, (top or 0) + 1)
         self.tables.write_slice("songplays", batch_id, facts)
-        written = self.spark.read.parquet(f"{self.tables.root}/songplays/batch_id={batch_id}")
+        written = self.tables.read_slice("songplays", batch_id, facts.schema)
         new_top = written.agg(F.max("songplay_id")).first()[0]
         self.tables.write_snapshot(
             "progress", batch_id,

@@ -65,6 +65,11 @@ class BatchTables:
             w = w.partitionBy(*partition_cols)
         w.parquet(f"{self.root}/{name}/batch_id={batch_id}")
 
+    def read_slice(self, name: str, batch_id: int, schema) -> DataFrame:
+        """One batch's slice, read with the schema it was written with (an
+        empty slice has no data file to infer a schema from)."""
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}/batch_id={batch_id}")
+
     def slices_before(self, name: str, batch_id: int | None = None) -> DataFrame | None:
         folder = f"{self.root}/{name}"
         if not self._committed(folder, "batch_id="):

@@ -171,3 +171,20 @@ def test_numbered_facts_use_no_window_over_fact_rows(spark, small, job):
     assert windows, "the offsets table is summed with a window"
     for line in windows:
         assert "_cadence_n" in line and "row_number" not in line
+
+
+def test_stream_batch_without_new_plays(spark, scratch):
+    songs = songs_df(spark, [song()])
+    arrivals = os.path.join(scratch, "arrivals_empty")
+    job = KeyedStarStream(spark, os.path.join(scratch, "out_empty"), keyed_songs(songs), keyed_artists(songs))
+    first = [play(1541106106796)]
+    only_home = [play(1541106206796, page="Home", artist=None, song=None, length=None)]
+    repeat = [play(1541106106796)]
+    for name, rows in (("a.json", first), ("b.json", only_home), ("c.json", repeat)):
+        path = os.path.join(arrivals, name)
+        os.makedirs(arrivals, exist_ok=True)
+        with open(path, "w") as f:
+            f.write("\n".join(json.dumps({c: r[c] for c in LOG_COLUMNS}) for r in rows) + "\n")
+        job.run(log_stream(spark, arrivals, files_per_batch=1))
+    assert [tuple(r) for r in job.songs_per_user().collect()] == [(1, "Ann", "Lee", 1)]
+    assert job.table("time").count() == 1
