@@ -210,7 +210,8 @@ def load_lake_star(spark: SparkSession, song_root: str, log_root: str, out_root:
             writers.write_partitioned(df, path, parts, order)
         else:
             writers.write_parquet(df, path)
-    return _counts(spark, {n: spark.read.parquet(f"{out_root}/{n}") for n in built})
+    # Read back with the built schemas: a dataset without rows has no files.
+    return _counts(spark, {n: spark.read.schema(df.schema).parquet(f"{out_root}/{n}") for n, df in built.items()})
 
 
 # refresh -------------------------------------------------------------------------

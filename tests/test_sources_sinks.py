@@ -242,3 +242,13 @@ def test_event_csv_line_numbers_survive_split_files(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert splits > 5
     assert sorted((r.line_no, r.song) for r in rows) == [(i + 2, f"row {i}") for i in range(300)]
+
+
+def test_lake_load_without_plays(spark, song_root, scratch):
+    from cadence.plans.loads import load_lake_star
+    root, _ = song_root
+    logs = os.path.join(scratch, "logs_no_plays")
+    row = play(1541106106796, page="Home", artist=None, song=None, length=None)
+    _write(os.path.join(logs, "log_data/2018/11/2018-11-05-events.json"), json.dumps({c: row[c] for c in LOG_COLUMNS}))
+    counts = {r.table_name: r.rows for r in load_lake_star(spark, root, logs, os.path.join(scratch, "lake")).collect()}
+    assert counts == {"songs": 3, "artists": 3, "users": 0, "time": 0, "songplays": 0}
