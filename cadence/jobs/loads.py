@@ -96,7 +96,7 @@ def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     path = work_dir(spark, "write_partitioned") + "/time"
     for _ in range(2):
         writers.write_partitioned(time, path, ["year", "month"], ["start_time"])
-    return spark.read.parquet(path).select(*TIME_COLUMNS)
+    return spark.read.schema(time.schema).parquet(path).select(*TIME_COLUMNS)
 
 
 def write_csv_quoted(spark: SparkSession, folder: str) -> DataFrame:
