@@ -104,7 +104,7 @@ def write_csv_quoted(spark: SparkSession, folder: str) -> DataFrame:
     extract = event_extract(InputTables(spark, folder).event_csv)
     path = work_dir(spark, "write_csv_quoted") + "/extract"
     writers.write_csv_quoted(extract, path)
-    return read_quoted_csv(spark, path).select(*EXTRACT_COLUMNS)
+    return read_quoted_csv(spark, path, EXTRACT_COLUMNS)
 
 
 def write_clustered(spark: SparkSession, folder: str) -> DataFrame:

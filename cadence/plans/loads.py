@@ -26,7 +26,7 @@ from cadence.operators import merge
 from cadence.operators.clean import PLAY_PAGE, clean_plays, filter_plays
 from cadence.plans import keyed, profiles, quality, serving
 from cadence.schemas import (
-    ARTISTS_COLUMNS, SONGPLAYS_COLUMNS, SONGS_COLUMNS, USERS_COLUMNS,
+    ARTISTS_COLUMNS, EXTRACT_COLUMNS, SONGPLAYS_COLUMNS, SONGS_COLUMNS, USERS_COLUMNS,
 )
 from cadence.session import stable
 from cadence.sinks import writers
@@ -136,7 +136,7 @@ def load_query_first(spark: SparkSession, csv_root: str, out_root: str) -> DataF
     }
     for name, (df, cluster, order) in tables.items():
         writers.write_clustered(df, f"{out_root}/{name}", cluster, order)
-    written = {"event_extract": files.read_quoted_csv(spark, f"{out_root}/event_extract")}
+    written = {"event_extract": files.read_quoted_csv(spark, f"{out_root}/event_extract", EXTRACT_COLUMNS)}
     written.update({n: spark.read.parquet(f"{out_root}/{n}") for n in tables})
     return _counts(spark, written)
 

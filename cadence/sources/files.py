@@ -122,10 +122,17 @@ def number_lines(scanned: DataFrame, file_col: str = "csv_file", first_line: int
     return numbered.select(file_col, line_no.alias("line_no"), *data)
 
 
-def read_quoted_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read back CSV written with a header and quoted fields, all as text."""
-    return (
+def read_quoted_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
+    """Read back CSV written with a header and quoted fields, all as text.
+
+    With ``columns`` the schema is declared rather than taken from the
+    header, so output without any rows (and so without a header) reads as an
+    empty table.
+    """
+    reader = (
         spark.read.option("header", "true").option("escape", '"')
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
     )
+    if columns:
+        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    return reader.csv(path)
