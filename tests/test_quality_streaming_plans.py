@@ -188,3 +188,20 @@ def test_stream_batch_without_new_plays(spark, scratch):
         job.run(log_stream(spark, arrivals, files_per_batch=1))
     assert [tuple(r) for r in job.songs_per_user().collect()] == [(1, "Ann", "Lee", 1)]
     assert job.table("time").count() == 1
+
+
+def test_session_stream_batch_without_plays(spark, scratch):
+    from cadence.streaming.sessions import SessionTableStream, csv_stream
+    from cadence.schemas import CSV_COLUMNS
+    import csv as csvmod
+    arrivals = os.path.join(scratch, "csv_no_plays")
+    job = SessionTableStream(spark, os.path.join(scratch, "sessions_no_plays"))
+    for name, artist in (("event_data/e1.csv", ""), ("event_data/e2.csv", "A")):
+        path = os.path.join(arrivals, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as f:
+            w = csvmod.writer(f, lineterminator="\r\n")
+            w.writerow(CSV_COLUMNS)
+            w.writerow([{"artist": artist, "sessionId": "1", "itemInSession": "0"}.get(c, "x") for c in CSV_COLUMNS])
+        job.run(csv_stream(spark, arrivals))
+    assert [(r.session_id, r.item_in_session, r.artist) for r in job.table().collect()] == [(1, 0, "A")]
