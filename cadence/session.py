@@ -64,17 +64,18 @@ MAX_TASKS = 200_000
 
 def tasks_for(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
     """Task count for an explicit exchange of ``df``: about ``target_bytes``
-    per task by the optimizer's size estimate, never fewer than
-    ``spark.sql.shuffle.partitions``.
+    of input per task, at least ``spark.sql.shuffle.partitions`` and at most
+    ``MAX_TASKS``.
 
-    The estimate is an upper bound for scans, filters and aggregates; joins
-    multiply their inputs' estimates, so an estimate beyond ``MAX_TASKS``
-    tasks is treated as unknown and the configured count is used.
+    The size is the optimizer's estimate of the plan's inputs (its leaf
+    relations), not of its output: output estimates multiply across joins
+    and say little about the work, while the bytes read are a sound measure
+    of it.
     """
     base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     try:
-        size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
     except Exception:
         return base
-    wanted = -(-size // target_bytes)
-    return base if wanted > MAX_TASKS else max(base, wanted)
+    return min(MAX_TASKS, max(base, -(-size // target_bytes)))

@@ -151,3 +151,14 @@ def test_level_changes_split_a_hot_user_across_partitions(spark):
             if a["level"] != b["level"]:
                 want.append((int(user), b["itemInSession"], a["level"], b["level"]))
     assert got == sorted(want) and len(want) > 100
+
+
+def test_task_count_follows_the_size_estimate(spark):
+    from cadence.session import MAX_TASKS, TARGET_TASK_BYTES, tasks_for
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks_for(spark.range(1000)) == base
+    big = spark.range(10**12)
+    assert tasks_for(big) == -(-8 * 10**12 // TARGET_TASK_BYTES) > base
+    assert tasks_for(spark.range(10**16)) == MAX_TASKS
+    joined = spark.range(1000).join(spark.range(1000).withColumnRenamed("id", "x"), F.col("id") == F.col("x"))
+    assert tasks_for(joined) == base
