@@ -32,7 +32,9 @@ from cadence.llm.overlap_trie import OverlapTrie
 from cadence.llm.storage import stored
 from cadence.llm.words import batches, grams, mixed
 
+#: Sets of a family that are joined in one task with each other, or with as many more.
 BLOCK = 400
+FILTER_BITS = 1 << 25
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -96,6 +98,7 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     links = _links(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")),
                    rows, classes, size, percent)
+    links = stored(links, "links")
     groups = components(links.select(F.col("id").alias("a"), F.col("low_id").alias("b")))
     per_set = links.groupBy("id").agg(F.sum("n_links").alias("linked"))
     classes = (classes.join(groups, classes.set_id == groups.id, "left").drop("id")
@@ -128,6 +131,16 @@ def _common(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["token", "id", "held"])
 
 
+def _id_filter(near: DataFrame) -> np.ndarray:
+    """Bits set at the hashes of the candidates' ids: of the same size for any corpus, it spares most other texts the shuffle."""
+    place = F.pmod(F.xxhash64("set_id"), F.lit(FILTER_BITS)) + 1
+    parts = near.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+    bits = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, own in parts.toLocalIterator():
+        bits[(part - 1) * len(own):part * len(own)] = np.frombuffer(own, np.uint8)
+    return bits
+
+
 def _links(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, low_id, n_links) per set and block with links: the smallest id that they lead to there, and copies linked to."""
     # A linked set may be smaller, down to the percentage, and then sends fewer spare hashes.
@@ -139,13 +152,17 @@ def _links(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, perc
     near = classes.join(met, classes.set_id == met.id).where(F.col("met") >= spare).select("set_id", "copies", "n")
     near = stored(near, "candidates")
 
+    bits = _id_filter(near)
+
     def whole(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), _lists(list(_sets(part.column(2), size)))],
-                                             ["id", "copies", "tokens"])
+            place = part.column(2).to_numpy()
+            part = part.filter(pa.array(bits[place >> 3] >> (place & 7) & 1 == 1))
+            yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(_sets(part.column(1), size)))], ["id", "tokens"])
 
-    texts = docs.join(near, docs.id == near.set_id).select("id", "copies", "text")
-    sets = stored(texts.mapInArrow(whole, "id long, copies long, tokens array<long>").dropDuplicates(["id", "tokens"]), "sets")
+    texts = docs.where("id is not null").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
+    sets = texts.mapInArrow(whole, "id long, tokens array<long>").join(near, F.col("id") == near.set_id)
+    sets = stored(sets.select("id", "copies", "tokens").dropDuplicates(["id", "tokens"]), "sets")
 
     tokens = sets.select(F.explode("tokens").alias("token"), "id")
     shared = tokens.repartition("token").mapInArrow(_common, "token long, id long, held long")
