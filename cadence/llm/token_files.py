@@ -4,10 +4,12 @@ Documents follow each other in id order, each closed by an end id, and the
 stream of ids is cut into sequences of one length.  A file is an Arrow IPC
 file whose batches hold
 
-* ``ids``: the sequence, a fixed-size list of unsigned 32-bit ids,
-* ``mask``: a fixed-size list of bytes: 1 for an id, 2 for a document's end id,
-  0 for the padding after the file's last document,
-* ``ended``: the ids of the documents that end in the sequence.
+* ``ids``: the sequence, a fixed-size list of unsigned ids, of 16 bits if the
+  tokenizer's ids fit and else of 32,
+* ``mask``: a fixed-size list of bytes with a bit for each id, lowest first,
+  unset for the padding after the file's last document,
+* ``ended`` and ``ends``: the documents that end in the sequence, and the places
+  after their end ids.
 
 A memory-mapped file gives any sequence as a numpy view, without a copy.
 """
@@ -56,6 +58,7 @@ class PieceEncoder:
         self.by_piece = self.tokenizer.normalizer is None and "ByteLevel" in repr(splitter) and (
             "use_regex=True" in repr(splitter) and "add_prefix_space=False" in repr(splitter))
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.largest = max(self.tokenizer.get_vocab().values(), default=0)
         self.known: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
@@ -78,45 +81,42 @@ def _encoder(path: str) -> PieceEncoder:
     return PieceEncoder(path)
 
 
-def _schema(length: int) -> pa.Schema:
-    return pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length), "ended": pa.list_(pa.int64())})
-
-
 class _SequenceWriter:
     """Cuts a stream of documents into sequences and writes them in batches."""
 
-    def __init__(self, sink, length: int):
-        self.length, self.schema = length, _schema(length)
-        self.writer = pa.ipc.new_file(sink, self.schema)
-        self.ids, self.mask, self.ended, self.held, self.n_tokens = [], [], [], 0, 0
+    def __init__(self, sink, length: int, kind: type):
+        self.length, self.kind = length, kind
+        self.writer = pa.ipc.new_file(sink, pa.schema({
+            "ids": pa.list_(pa.from_numpy_dtype(kind), length), "mask": pa.list_(pa.uint8(), length // 8),
+            "ended": pa.list_(pa.int64()), "ends": pa.list_(pa.int32())}))
+        self.ids, self.ended, self.held, self.n_tokens = [], [], 0, 0
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
-        mask = np.ones(len(ids), np.uint8)
-        mask[-1] = 2
-        self.ids.append(ids)
-        self.mask.append(mask)
+        self.ids.append(ids.astype(self.kind))
         self.held += len(ids)
         self.n_tokens += len(ids)
-        self.ended.append((self.held - 1, doc_id))
+        self.ended.append((self.held, doc_id))
         if self.held >= BATCH * self.length:
-            self._write(self.held // self.length)
-
-    def _write(self, rows: int) -> None:
-        ids, mask, size = np.concatenate(self.ids), np.concatenate(self.mask), rows * self.length
-        done = [(at // self.length, doc_id) for at, doc_id in self.ended if at < size]
-        bounds = np.searchsorted([row for row, _ in done], np.arange(rows + 1)).astype(np.int32)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(values[:size]), self.length) for values in (ids, mask)]
-        ended = pa.ListArray.from_arrays(pa.array(bounds), pa.array([doc_id for _, doc_id in done], pa.int64()))
-        self.writer.write_batch(pa.RecordBatch.from_arrays([*columns, ended], schema=self.schema))
-        self.ids, self.mask, self.held = [ids[size:]], [mask[size:]], len(ids) - size
-        self.ended = [(at - size, doc_id) for at, doc_id in self.ended if at >= size]
+            self._write(self.held // self.length, 0)
+
+    def _write(self, rows: int, padding: int) -> None:
+        ids, size = np.concatenate(self.ids), rows * self.length
+        mask = np.packbits(np.arange(size) < size - padding, bitorder="little")
+        done = [((end - 1) // self.length, (end - 1) % self.length + 1, doc_id) for end, doc_id in self.ended if end <= size]
+        bounds = pa.array(np.searchsorted([row for row, _, _ in done], np.arange(rows + 1)).astype(np.int32))
+        self.writer.write_batch(pa.RecordBatch.from_arrays([
+            pa.FixedSizeListArray.from_arrays(pa.array(ids[:size]), self.length),
+            pa.FixedSizeListArray.from_arrays(pa.array(mask), self.length // 8),
+            pa.ListArray.from_arrays(bounds, pa.array([doc_id for _, _, doc_id in done], pa.int64())),
+            pa.ListArray.from_arrays(bounds, pa.array([end for _, end, _ in done], pa.int32()))], ["ids", "mask", "ended", "ends"]))
+        self.ids, self.held = [ids[size:]], len(ids) - size
+        self.ended = [(end - size, doc_id) for end, doc_id in self.ended if end > size]
 
     def close(self) -> None:
         if self.held:
             padding = -self.held % self.length
-            self.ids.append(np.zeros(padding, np.uint32))
-            self.mask.append(np.zeros(padding, np.uint8))
-            self._write((self.held + padding) // self.length)
+            self.ids.append(np.zeros(padding, self.kind))
+            self._write((self.held + padding) // self.length, padding)
         self.writer.close()
 
 
@@ -128,7 +128,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     ``end_id``; null texts count as empty.  Documents without an id come
     first.  ``tokenizer`` is a tokenizers JSON file that every executor can
     open.  A task that runs again writes a file of its own, so a half-written
-    one is never listed.
+    one is never listed.  ``length`` is a multiple of 8.
     """
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next((part for part in parts if part.num_rows), None)
@@ -141,7 +141,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = _encoder(tokenizer)
         with files.open_output_stream(f"{root}/{name}") as sink:
-            out = _SequenceWriter(sink, length)
+            out = _SequenceWriter(sink, length, np.uint16 if max(end_id, encoder.largest) < 1 << 16 else np.uint32)
             for part in (part for group in ([first], parts) for part in group):
                 for at in range(0, part.num_rows, TEXTS):
                     doc_ids, texts = (column.to_pylist() for column in part.slice(at, TEXTS).columns)
@@ -163,14 +163,15 @@ def read_documents(path: str) -> Iterator[tuple[int | None, int, int, int]]:
         reader = pa.ipc.open_file(source)
         for k in range(reader.num_record_batches):
             batch = reader.get_batch(k)
-            ids, mask = (batch.column(c).flatten().to_numpy() for c in ("ids", "mask"))
-            ids, at = ids.astype("<u4", copy=False), 0
-            for stop, doc_id in zip(np.flatnonzero(mask == 2) + 1, batch.column("ended").flatten().to_pylist()):
-                held += int(stop) - at
+            ids, at = batch.column("ids").flatten().to_numpy().astype("<u4"), 0
+            length, used = len(ids) // batch.num_rows, int(np.unpackbits(batch.column("mask").flatten().to_numpy()).sum())
+            rows = np.repeat(np.arange(batch.num_rows), batch.column("ends").value_lengths().to_numpy())
+            stops = rows * length + batch.column("ends").flatten().to_numpy()
+            for stop, doc_id in zip(stops.tolist(), batch.column("ended").flatten().to_pylist()):
+                held += stop - at
                 yield doc_id, start, held, zlib.crc32(ids[at:stop], crc)
-                start, held, crc, at = start + held, 0, 0, int(stop)
-            rest = ids[at:][mask[at:] > 0]
-            held, crc = held + len(rest), zlib.crc32(rest, crc)
+                start, held, crc, at = start + held, 0, 0, stop
+            held, crc = held + used - at, zlib.crc32(ids[at:used], crc)
 
 
 def read_sequence(path: str, number: int) -> tuple[np.ndarray, np.ndarray]:
