@@ -16,6 +16,8 @@ count.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -59,44 +61,59 @@ class _Tokens:
             self.counts.append(np.bincount(inverse[trained[self.text[at]]], minlength=len(keys)))
 
 
+def _dealt(keys: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The indexes of the keys that each bucket adds up, for buckets with any."""
+    bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    return ((int(b), order[cuts[b]:cuts[b + 1]]) for b in np.flatnonzero(np.diff(cuts)))
+
+
+def _packed(counts: np.ndarray) -> dict:
+    """Counts in as few bytes as the largest needs."""
+    kind = np.min_scalar_type(int(counts.max(initial=0)))
+    return {"counts": counts.astype(kind).tobytes(), "kind": kind.str}
+
+
+def _unpacked(row: dict) -> np.ndarray:
+    return np.frombuffer(row["counts"], row["kind"]).astype(np.int64)
+
+
+_REQUEST = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "block": pa.int64(), "keys": pa.binary(),
+                      "counts": pa.binary(), "kind": pa.string()})
+_REQUEST_SQL = "bucket long, size int, block long, keys binary, counts binary, kind string"
+#: ``more`` has a bit for each key sent, set where other blocks add to its count.  The last three are set in one row
+#: per task that adds up single words, and sum to those of the corpus.
+_ANSWER = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "block": pa.int64(), "more": pa.binary(), "counts": pa.binary(),
+                     "kind": pa.string(), "n_train": pa.int64(), "n_words": pa.int64(), "n_once": pa.int64()})
+_ANSWER_SQL = ("bucket long, size int, block long, more binary, counts binary, kind string, "
+               "n_train long, n_words long, n_once long")
+
+
 def _count(order: int, buckets: int):
     def counted(key: tuple, block: pa.Table) -> pa.Table:
         tokens = _Tokens(block.column("text"), block.column("trained").to_numpy(), order)
-        rows = []
-        for size, (keys, counts) in enumerate(zip(tokens.keys, tokens.counts), 1):
-            bucket = (keys >> np.uint64(20)) % np.uint64(buckets)
-            by_bucket = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-            for b in np.flatnonzero(np.diff(cuts)):
-                own = by_bucket[cuts[b]:cuts[b + 1]]
-                rows.append({"bucket": int(b) * order + size, "size": size, "block": key[0].as_py(),
-                             "keys": keys[own].tobytes(), "counts": counts[own].astype(np.int32).tobytes()})
-        return pa.Table.from_pylist(rows, _REQUEST)
+        return pa.Table.from_pylist([
+            {"bucket": bucket, "size": size, "block": key[0].as_py(), "keys": keys[own].tobytes()} | _packed(counts[own])
+            for size, (keys, counts) in enumerate(zip(tokens.keys, tokens.counts), 1) for bucket, own in _dealt(keys, buckets)], _REQUEST)
     return counted
 
 
-_REQUEST = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
-#: The last three are set in one row per task that adds up single words, and sum to those of the corpus.
-_ANSWER = pa.schema({"size": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary(),
-                     "n_train": pa.int64(), "n_words": pa.int64(), "n_once": pa.int64()})
-_ANSWER_SQL = "size int, block long, keys binary, counts binary, n_train long, n_words long, n_once long"
-
-
 def _add_up(requests: pa.Table) -> pa.Table:
     """What other blocks add to each block's counts, and for single words the sums over them."""
-    size = requests.column("size")[0].as_py()
-    keys = [np.frombuffer(b, np.uint64) for b in requests.column("keys").to_pylist()]
-    own = np.concatenate([np.frombuffer(b, np.int32) for b in requests.column("counts").to_pylist()]).astype(np.int64)
-    distinct, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+    requests = requests.to_pylist()
+    where = {"bucket": requests[0]["bucket"], "size": requests[0]["size"]}
+    own = np.concatenate([_unpacked(row) for row in requests])
+    distinct, inverse = np.unique(np.concatenate([np.frombuffer(row["keys"], np.uint64) for row in requests]), return_inverse=True)
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, inverse, own)
     more, at, rows = totals[inverse] - own, 0, []
-    for block, sent in zip(requests.column("block").to_pylist(), keys):
-        added = more[at:at + len(sent)]
-        at += len(sent)
+    for row in requests:
+        added = more[at:at + len(row["keys"]) // 8]
+        at += len(added)
         if added.any():
-            rows.append({"size": size, "block": block, "keys": sent[added > 0].tobytes(), "counts": added[added > 0].tobytes()})
-    if size == 1:
+            rows.append(where | {"block": row["block"], "more": np.packbits(added > 0).tobytes()} | _packed(added[added > 0]))
+    if where["size"] == 1:
         totals = totals[distinct != grams(np.array([_START]), 1)[0]]
         rows.append({"n_train": int(totals.sum()), "n_words": int(np.count_nonzero(totals)),
                      "n_once": int(np.count_nonzero(totals == 1))})
@@ -156,8 +173,8 @@ def score_texts(docs: DataFrame, trained: Column, order: int = 2, weight: float
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text") + 8), F.lit(0))).first()[0]
     blocks = int(size // BLOCK_BYTES) + 1
     dealt = rows.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)))
-    requests = dealt.groupBy("block").applyInArrow(_count(order, blocks), "bucket long, size int, block long, keys binary, counts binary")
-    slices = requests.groupBy("bucket").applyInArrow(_add_up, _ANSWER_SQL)
+    requests = dealt.groupBy("block").applyInArrow(_count(order, blocks), _REQUEST_SQL)
+    slices = requests.groupBy("bucket", "size").applyInArrow(_add_up, _ANSWER_SQL)
     slices = stored(slices, "model")
     n_train, n_words, n_once = (n or 0 for n in slices.agg(F.sum("n_train"), F.sum("n_words"), F.sum("n_once")).first())
 
@@ -165,9 +182,11 @@ def score_texts(docs: DataFrame, trained: Column, order: int = 2, weight: float
         held_out = ~block.column("trained").to_numpy()
         tokens = _Tokens(block.column("text"), ~held_out, order)
         counts = [count.copy() for count in tokens.counts]
+        sent = [dict(_dealt(keys, blocks)) for keys in tokens.keys]
         for answer in answers.to_pylist():
-            at = np.searchsorted(tokens.keys[answer["size"] - 1], np.frombuffer(answer["keys"], np.uint64))
-            counts[answer["size"] - 1][at] += np.frombuffer(answer["counts"], np.int64)
+            own = sent[answer["size"] - 1][answer["bucket"]]
+            more = np.unpackbits(np.frombuffer(answer["more"], np.uint8), count=len(own)).astype(bool)
+            counts[answer["size"] - 1][own[more]] += _unpacked(answer)
         read = tokens.place > 0
         seen = counts[0][tokens.numbers[0][read]]
         base = log10((seen + smoothing) / (n_train + smoothing * (n_words + 1)))
@@ -183,6 +202,6 @@ def score_texts(docs: DataFrame, trained: Column, order: int = 2, weight: float
             "score": pa.array(scores, pa.float64())})
 
     kind = dict(docs.select(F.col(id_col).alias("id")).dtypes)["id"]
-    return dealt.groupBy("block").cogroup(slices.where("block is not null").select("size", "block", "keys", "counts").groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(slices.where("block is not null").drop("n_train", "n_words", "n_once").groupBy("block")).applyInArrow(
         scored, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
