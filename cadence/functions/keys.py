@@ -14,7 +14,7 @@ data.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.session import stable, tasks_for
+from cadence.session import by_range, stable
 
 _LOW_BITS = 33
 _LOW_MASK = (1 << _LOW_BITS) - 1
@@ -46,8 +46,7 @@ def dense_ids(df: DataFrame, id_col: str, order_by=None, start: int = 1,
     """
     if order_by:
         order = [F.col(c) if isinstance(c, str) else c for c in order_by]
-        n = partitions or tasks_for(df)
-        df = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+        df = by_range(df, order, partitions).sortWithinPartitions(*order)
     tagged = stable(df.withColumn("_cadence_tag", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_cadence_tag"), _LOW_BITS)
     counts = tagged.groupBy(part.alias("_cadence_part")).agg(F.count(F.lit(1)).alias("_cadence_n"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp, weekday
 from cadence.operators.relational import sort_rows
-from cadence.session import stable, tasks_for
+from cadence.session import by_range, stable
 
 
 
@@ -165,8 +165,7 @@ def level_changes(clean: DataFrame, partitions: int | None = None) -> DataFrame:
     """
     order = ["ts", "sessionId", "itemInSession", "level"]
     rows = clean.select(user_id_int("userId").alias("user_id"), *order).filter(F.col("user_id").isNotNull())
-    n = partitions or tasks_for(rows)
-    ranged = rows.repartitionByRange(n, "user_id", *order)
+    ranged = by_range(rows, ["user_id", *order], partitions)
     tagged = stable(ranged.withColumn("_part", F.spark_partition_id()))
 
     within = Window.partitionBy("user_id", "_part").orderBy(*order)

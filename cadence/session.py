@@ -58,24 +58,12 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-TARGET_TASK_BYTES = 256 * 1024 * 1024
-MAX_TASKS = 200_000
+def by_range(df: DataFrame, columns: list, tasks: int | None = None) -> DataFrame:
+    """``df`` dealt into ranges of ``columns``.
 
-
-def tasks_for(df: DataFrame, target_bytes: int = TARGET_TASK_BYTES) -> int:
-    """Task count for an explicit exchange of ``df``: about ``target_bytes``
-    of input per task, at least ``spark.sql.shuffle.partitions`` and at most
-    ``MAX_TASKS``.
-
-    The size is the optimizer's estimate of the plan's inputs (its leaf
-    relations), not of its output: output estimates multiply across joins
-    and say little about the work, while the bytes read are a sound measure
-    of it.
+    Without ``tasks`` the exchange starts at the session's partition count
+    (``spark.sql.adaptive.coalescePartitions.initialPartitionNum`` where set,
+    else ``spark.sql.shuffle.partitions``), and adaptive execution merges
+    small ranges by their measured size.
     """
-    base = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
-        size = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    except Exception:
-        return base
-    return min(MAX_TASKS, max(base, -(-size // target_bytes)))
+    return df.repartitionByRange(*([tasks] if tasks else []), *columns)

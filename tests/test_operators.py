@@ -153,12 +153,9 @@ def test_level_changes_split_a_hot_user_across_partitions(spark):
     assert got == sorted(want) and len(want) > 100
 
 
-def test_task_count_follows_the_size_estimate(spark):
-    from cadence.session import MAX_TASKS, TARGET_TASK_BYTES, tasks_for
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert tasks_for(spark.range(1000)) == base
-    big = spark.range(10**12)
-    assert tasks_for(big) == -(-8 * 10**12 // TARGET_TASK_BYTES) > base
-    assert tasks_for(spark.range(10**16)) == MAX_TASKS
-    joined = spark.range(1000).join(spark.range(1000).withColumnRenamed("id", "x"), F.col("id") == F.col("x"))
-    assert tasks_for(joined) == base
+def test_dense_ids_over_created_rows_stay_within_the_partition_count(spark):
+    from cadence.functions.keys import dense_ids
+    rows = spark.createDataFrame([(i * 7919 % 20_000,) for i in range(20_000)], "v int")
+    numbered = dense_ids(rows, "id", ["v"])
+    assert numbered.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert all(r.id == r.v + 1 for r in numbered.collect()) and numbered.count() == 20_000
