@@ -14,11 +14,10 @@ spread over several tasks instead of one, and each task writes few files.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadence.session import tasks_for
+from cadence.session import by_range
 from cadence.sinks.store import TableStore
 
 LOAD_MODES = ("truncate", "append")
@@ -29,10 +28,6 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def _tasks(df: DataFrame, tasks: int | None) -> int:
-    return tasks or tasks_for(df)
-
-
 def write_partitioned(df: DataFrame, path: str, partition_cols, order_cols=(), tasks: int | None = None) -> None:
     """Overwrite ``path`` with ``df`` partitioned into ``col=value`` folders.
 
@@ -42,8 +37,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, order_cols=(), t
     clustered by the order columns for min/max skipping.
     """
     keys = list(partition_cols) + list(order_cols)
-    laid = df.repartitionByRange(_tasks(df, tasks), *keys).sortWithinPartitions(*keys)
-    laid.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+    laid = by_range(df, keys, tasks).sortWithinPartitions(*keys)
+    laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, cluster_cols, sort_cols, tasks: int | None = None,
@@ -57,7 +52,7 @@ def write_clustered(df: DataFrame, path: str, cluster_cols, sort_cols, tasks: in
     """
     keys = list(cluster_cols)
     order = keys + list(sort_cols)
-    laid = df.repartitionByRange(_tasks(df, tasks), *keys).sortWithinPartitions(*order)
+    laid = by_range(df, keys, tasks).sortWithinPartitions(*order)
     laid.write.mode(mode).option("maxRecordsPerFile", 0).parquet(path)
 
 
@@ -77,22 +72,14 @@ def csv_quoted_lines(df: DataFrame) -> DataFrame:
 def write_csv_quoted(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write UTF-8 CSV files, each starting with a quoted header line.
 
-    Lines are built with column expressions; only the header is prepended to
-    each task's output, batch by batch, so rows stream through unchanged.
-    Each task writes one file (no record cap), so every file has its header.
+    Lines are built with column expressions.  The header goes before the
+    first row of each task, whose number within the task is 0.  Each task
+    writes one file (no record cap), so every file has its header.
     """
     header = ",".join('"' + c.replace('"', '""') + '"' for c in df.columns)
 
-    def with_header(batches):
-        first = True
-        for batch in batches:
-            if first:
-                field = batch.schema.field(0)
-                yield pa.RecordBatch.from_arrays([pa.array([header], type=field.type)], schema=batch.schema)
-                first = False
-            yield batch
-
-    lines = csv_quoted_lines(df).mapInArrow(with_header, "value string")
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = csv_quoted_lines(df).select(F.when(first, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value")).alias("value"))
     lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
 
 

@@ -82,12 +82,13 @@ def infer_json_schema(spark: SparkSession, root: str, sampling_ratio: float = 1.
     return spark.createDataFrame(rows, "column_name string, spark_type string")
 
 
-def scan_event_csv(spark: SparkSession, root: str, multiline: bool = False) -> DataFrame:
+def scan_event_csv(spark: SparkSession, root: str, multiline: bool = True) -> DataFrame:
     """Every ``*.csv`` file under ``root``: one row per data line with the 17
     fields as text (empty fields as null), plus ``csv_file`` and ``line_no``
     (the header is line 1).  Quotes are doubled inside quoted fields and
-    spaces are kept.  ``multiline`` allows quoted line breaks, at the cost of
-    reading each file in one task; line numbers then count records."""
+    spaces are kept.  Quoted fields may hold line breaks, so each file is read
+    in one task and line numbers count records; for large files that hold
+    none, ``multiline=False`` splits files across tasks."""
     reader = (
         _reader(spark, CSV_SCHEMA, "*.csv")
         .option("header", "true").option("escape", '"').option("encoding", "UTF-8")
@@ -116,21 +117,21 @@ def number_lines(scanned: DataFrame, file_col: str = "csv_file", first_line: int
     offsets = splits.select(
         file_col, "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
     )
-    numbered = tagged.join(offsets, [file_col, "_block"])
+    numbered = tagged.join(F.broadcast(offsets), [file_col, "_block"])
     line_no = (F.col("_before") + F.col("_row") - F.col("_first") + first_line).cast("int")
     data = [c for c in scanned.columns if c not in (file_col, "_block")]
     return numbered.select(file_col, line_no.alias("line_no"), *data)
 
 
 def read_quoted_csv(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    """Read back CSV written with a header and quoted fields, all as text.
+    """Read back CSV written with a header and quoted fields, line breaks included, all as text.
 
     With ``columns`` the schema is declared rather than taken from the
     header, so output without any rows (and so without a header) reads as an
     empty table.
     """
     reader = (
-        spark.read.option("header", "true").option("escape", '"')
+        spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )
     if columns:

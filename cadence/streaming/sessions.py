@@ -29,7 +29,7 @@ def csv_stream(spark: SparkSession, root: str, files_per_batch: int | None = 1)
     each row's file and split start (line numbers are added per batch)."""
     reader = (
         spark.readStream.schema(CSV_SCHEMA).option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.csv").option("header", "true").option("escape", '"')
+        .option("pathGlobFilter", "*.csv").option("header", "true").option("escape", '"').option("multiLine", "true")
         .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
     )
     if files_per_batch:

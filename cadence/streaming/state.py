@@ -60,7 +60,7 @@ class BatchTables:
 
     # logs
     def write_slice(self, name: str, batch_id: int, df: DataFrame, partition_cols=()) -> None:
-        w = df.write.mode("overwrite")
+        w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if partition_cols:
             w = w.partitionBy(*partition_cols)
         w.parquet(f"{self.root}/{name}/batch_id={batch_id}")
@@ -76,7 +76,9 @@ class BatchTables:
             return None
         try:
             df = self.spark.read.parquet(folder)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
             return None  # every committed slice so far was empty
 
         return df.filter(F.col("batch_id") < F.lit(batch_id)) if batch_id is not None else df

@@ -218,7 +218,7 @@ def test_event_csv_with_a_quoted_line_break(spark, scratch):
         w.writerow(CSV_COLUMNS)
         for i, title in enumerate(["one", "two\nlines", "three"]):
             w.writerow([title if c == "song" else f"v{i}" for c in CSV_COLUMNS])
-    got = [(r.line_no, r.song) for r in files.scan_event_csv(spark, root, multiline=True).orderBy("line_no").collect()]
+    got = [(r.line_no, r.song) for r in files.scan_event_csv(spark, root).orderBy("line_no").collect()]
     assert got == [(2, "one"), (3, "two\nlines"), (4, "three")]
 
 
@@ -234,7 +234,7 @@ def test_event_csv_line_numbers_survive_split_files(spark, scratch):
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        df = files.scan_event_csv(spark, root)
+        df = files.scan_event_csv(spark, root, multiline=False)
         rows = df.collect()
         splits = spark.read.option("header", "true").option("recursiveFileLookup", "true").csv(root) \
             .select("_metadata.file_block_start").distinct().count()
@@ -252,3 +252,33 @@ def test_lake_load_without_plays(spark, song_root, scratch):
     _write(os.path.join(logs, "log_data/2018/11/2018-11-05-events.json"), json.dumps({c: row[c] for c in LOG_COLUMNS}))
     counts = {r.table_name: r.rows for r in load_lake_star(spark, root, logs, os.path.join(scratch, "lake")).collect()}
     assert counts == {"songs": 3, "artists": 3, "users": 0, "time": 0, "songplays": 0}
+
+
+def test_quoted_csv_keeps_line_breaks(spark, scratch):
+    from cadence.sinks.writers import write_csv_quoted
+    rows = [("two\nlines", "a"), ("dos\r\nlines", None), ('say "hi", ok', " b ")]
+    path = os.path.join(scratch, "quoted")
+    df = spark.createDataFrame(rows, "title string, x string")
+    write_csv_quoted(df, path)
+    assert sorted(map(tuple, files.read_quoted_csv(spark, path, df.columns).collect())) == sorted(rows)
+
+
+def test_staged_lengths_are_rounded_once(spark, scratch):
+    from pyspark.sql import types as T
+
+    from cadence.sources.staging import stage_lines
+    lines = spark.createDataFrame([(f'{{"length": {x}}}',) for x in ("246.49999999999997", "246.5", "2.465E2")], "value string")
+    target = T.StructType([T.StructField("length", T.DecimalType(18, 0))])
+    assert [int(r.length) for r in stage_lines(lines, ["$.length"], target).collect()] == [246, 247, 247]
+
+
+def test_partitioned_write_replaces_old_partitions_in_dynamic_mode(spark, scratch):
+    from cadence.sinks.writers import write_partitioned
+    path = os.path.join(scratch, "parts")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        write_partitioned(spark.createDataFrame([(1, 1), (2, 2)], "y int, v int"), path, ["y"])
+        write_partitioned(spark.createDataFrame([(3, 3)], "y int, v int"), path, ["y"])
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+    assert [(r.y, r.v) for r in spark.read.parquet(path).collect()] == [(3, 3)]
