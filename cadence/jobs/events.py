@@ -10,6 +10,7 @@ from cadence.operators import aggregate, clean, matching
 from cadence.plans import analytics
 from cadence.plans.keyed import keyed_artists as build_keyed_artists
 from cadence.plans.keyed import keyed_songs as build_keyed_songs
+from cadence.session import work_dir
 from cadence.tables import INPUT_TABLES, InputTables
 
 def _match_columns():
@@ -45,9 +46,15 @@ def conform_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_events(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV rows holding a value that does not parse, with the failing fields."""
-    _, quarantine = clean.quarantine_split(InputTables(spark, folder).event_csv)
-    return quarantine
+    """CSV rows holding a value that does not parse, with the failing fields.
+
+    They are stored in a table of their own, beside the rows that load.
+    """
+    rows, quarantine = clean.quarantine_split(InputTables(spark, folder).event_csv)
+    root = work_dir(spark, "events")
+    rows.write.parquet(f"{root}/loaded")
+    quarantine.write.parquet(f"{root}/quarantine")
+    return spark.read.schema(quarantine.schema).parquet(f"{root}/quarantine")
 
 
 def match_song_exact(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
     t = InputTables(spark, folder)
     star = KeyedStar(t.song_records, t.event_log)
     specs = [r.asDict() for r in t.check_specs.collect()]
-    report = quality.run_checks(spark, star.tables(), specs)
+    report = quality.run_checks(spark, star.tables(any(s["target_column"] == "songplay_id" for s in specs)), specs)
     path = work_dir(spark, "quality_gate") + "/report"
     report.write.parquet(path)
     stored = spark.read.parquet(path)
@@ -70,7 +70,7 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """Not-null and length-limit violations of the keyed star."""
     t = InputTables(spark, folder)
     star = KeyedStar(t.song_records, t.event_log)
-    return quality.constraint_report(KEYED_CONSTRAINTS, star.tables())
+    return quality.constraint_report(KEYED_CONSTRAINTS, star.tables(any(c == "songplay_id" for _, c, _ in KEYED_CONSTRAINTS)))
 
 
 def _reload(store: TableStore, name: str, step) -> tuple:
@@ -130,10 +130,9 @@ def profile_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts and distinct keys of every star table under each profile."""
     t = InputTables(spark, folder)
     keyed = KeyedStar(t.song_records, t.event_log)
-    keyed_tables = {**keyed.tables(), "songplays": keyed.facts}
     r_facts = profiles.refresh_songplays(t.song_records, t.event_log)
     built = {
-        "keyed": keyed_tables,
+        "keyed": keyed.tables(numbered=False),
         "warehouse": {
             "songs": profiles.warehouse_songs(t.song_records),
             "artists": profiles.warehouse_artists(t.song_records, t.event_log),

@@ -164,8 +164,9 @@ class KeyedStar:
     def songplays(self) -> DataFrame:
         return self._get("songplays", lambda: keyed_songplays(self.clean, self.songs, self.artists))
 
-    def tables(self) -> dict:
+    def tables(self, numbered: bool = True) -> dict:
+        """The tables by name; numbering the fact costs a checkpoint, and without it the fact has no ids."""
         return {
             "songs": self.songs, "artists": self.artists, "users": self.users,
-            "time": self.time, "songplays": self.songplays,
+            "time": self.time, "songplays": self.songplays if numbered else self.facts,
         }

@@ -205,3 +205,28 @@ def test_session_stream_batch_without_plays(spark, scratch):
             w.writerow([{"artist": artist, "sessionId": "1", "itemInSession": "0"}.get(c, "x") for c in CSV_COLUMNS])
         job.run(csv_stream(spark, arrivals))
     assert [(r.session_id, r.item_in_session, r.artist) for r in job.table().collect()] == [(1, 0, "A")]
+
+
+def test_unknown_columns_fail_under_every_rule(spark):
+    users = spark.createDataFrame([(1,)], "user_id int")
+    specs = [{"check_id": i, "target_table": "users", "target_column": column, "rule": rule, "expected": expected}
+             for i, (column, rule, expected) in enumerate([("no_such", "row_count_greater", 0), ("rows", "null_count_equal", 1),
+                                                           ("user_id", "row_count_greater", 0)])]
+    report = quality.run_checks(spark, {"users": users}, specs).orderBy("check_id").collect()
+    assert [(r.observed, r.passed) for r in report] == [(None, False), (None, False), (1, True)]
+
+
+@pytest.mark.parametrize("job", ["profile_comparison", "check_constraints"])
+def test_reports_without_ids_number_no_fact(spark, small, job, monkeypatch):
+    from cadence.jobs import quality as quality_jobs
+
+    def refuse(df):
+        raise AssertionError("checkpointed")
+    monkeypatch.setattr("cadence.functions.keys.stable", refuse)
+    assert getattr(quality_jobs, job)(spark, small).columns
+
+
+def test_lake_datasets_are_stored_in_their_folders(spark, small):
+    files = profiles.lake_time(spark, small).inputFiles()
+    assert files and all("/year=2026/month=" in f for f in files)
+    assert all("/artist_id=" in f for f in profiles.lake_songs(spark, small).inputFiles())
