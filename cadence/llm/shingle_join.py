@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -64,6 +65,15 @@ def _spare(size):
     return size // 20 + 1
 
 
+def _meets(met, size, percent: int):
+    """Whether a set of ``size`` shares enough of its lowest hashes to be linked.
+
+    That is one more than a twentieth of its least overlap: its partner may be
+    as small as that, and then sends fewer hashes to spare.
+    """
+    return 100 * (20 * met - 1) >= size * percent
+
+
 def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5,
                    percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: id, n_shingles, component_id, n_links.
@@ -111,53 +121,54 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def _common(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of (token, id) rows dealt by token: those whose token several ids have, with their number."""
-    parts = [part for part in parts if part.num_rows]
-    if not parts:
-        return
-    tokens = np.concatenate([part.column(0).to_numpy() for part in parts])
-    ids = np.concatenate([part.column(1).to_numpy() for part in parts])
-    order = np.argsort(tokens, kind="stable")
-    tokens, ids = tokens[order], ids[order]
-    first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    held = np.diff(np.append(first, len(tokens)))
-    held = np.repeat(held, held)
-    keep = held > 1
-    tokens, ids, held = tokens[keep], ids[keep], held[keep]
-    for at in range(0, len(tokens), 100_000):
-        cut = slice(at, at + 100_000)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens[cut]), pa.array(ids[cut]), pa.array(held[cut])],
-                                         ["token", "id", "held"])
-
-
-def _id_filter(near: DataFrame) -> np.ndarray:
-    """Bits set at the hashes of the candidates' ids: of the same size for any corpus, it spares most other texts the shuffle."""
-    place = F.pmod(F.xxhash64("set_id"), F.lit(FILTER_BITS)) + 1
-    parts = near.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
+def _bits(places: DataFrame) -> np.ndarray:
+    """A bit for each of FILTER_BITS places, set at those in the only column: of the same size for any corpus."""
+    place = F.col(places.columns[0]) + 1
+    parts = places.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)))
     bits = np.zeros(FILTER_BITS // 8, np.uint8)
     for part, own in parts.toLocalIterator():
         bits[(part - 1) * len(own):part * len(own)] = np.frombuffer(own, np.uint8)
     return bits
 
 
+def _is_set(bits: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return bits[place >> 3] >> (place & 7) & 1 == 1
+
+
+def _candidates(rows: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """(set_id, copies, n) of the classes that share enough of their lowest hashes with other classes."""
+    low = rows.where("key is not null").select(F.explode("low").alias("token"), F.xxhash64("key").alias("of"))
+    # Each task combines its own rows of a token first, so a passage that many texts quote stays small here.
+    shared = low.groupBy("token").agg(F.min("of").alias("a"), F.max("of").alias("b")).where("a < b").select("token")
+    shared = stored(shared, "shared-hashes")
+    bits = _bits(shared.select(F.pmod("token", F.lit(FILTER_BITS))))
+
+    def maybe(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts:
+            lists, sizes = part.column(3), part.column(2).to_numpy()
+            tokens, of = lists.flatten().to_numpy(), pc.list_parent_indices(lists).to_numpy()
+            met = _is_set(bits, tokens & (FILTER_BITS - 1))
+            enough = _meets(np.bincount(of[met], minlength=len(sizes)), sizes, percent)
+            kept = met & enough[of]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(of[kept])), part.column(1).take(pa.array(of[kept])), pa.array(tokens[kept])],
+                ["id", "key", "token"])
+
+    tokens = rows.where("key is not null and id is not null").select("id", "key", "n", "low").mapInArrow(
+        maybe, "id long, key binary, token long")
+    met = tokens.join(shared, "token").groupBy("id", "key").agg(F.count("*").alias("met"))
+    return classes.join(met, (classes.set_id == met.id) & (classes.key == met.key)).where(
+        _meets(F.col("met"), F.col("n"), percent)).select("set_id", "copies", "n")
+
+
 def _links(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
     """(id, low_id, n_links) per set and block with links: the smallest id that they lead to there, and copies linked to."""
-    # A linked set may be smaller, down to the percentage, and then sends fewer spare hashes.
-    spare = F.floor(F.ceil(F.col("n") * percent / 100) / 20) + 1
-    one_per_class = rows.join(classes.select(F.col("set_id").alias("id"), "key"), ["id", "key"], "left_semi")
-    low = one_per_class.dropDuplicates(["id", "key"]).select(F.explode("low").alias("token"), "id")
-    met = low.repartition("token").mapInArrow(_common, "token long, id long, held long")
-    met = met.groupBy("id").agg(F.count("*").alias("met"))
-    near = classes.join(met, classes.set_id == met.id).where(F.col("met") >= spare).select("set_id", "copies", "n")
-    near = stored(near, "candidates")
-
-    bits = _id_filter(near)
+    near = stored(_candidates(rows, classes, percent), "candidates")
+    bits = _bits(near.select(F.pmod(F.xxhash64("set_id"), F.lit(FILTER_BITS))))
 
     def whole(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            place = part.column(2).to_numpy()
-            part = part.filter(pa.array(bits[place >> 3] >> (place & 7) & 1 == 1))
+            part = part.filter(pa.array(_is_set(bits, part.column(2).to_numpy())))
             yield pa.RecordBatch.from_arrays([part.column(0), _lists(list(_sets(part.column(1), size)))], ["id", "tokens"])
 
     texts = docs.where("id is not null").withColumn("place", F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)))
@@ -165,7 +176,7 @@ def _links(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, perc
     sets = stored(sets.select("id", "copies", "tokens").dropDuplicates(["id", "tokens"]), "sets")
 
     tokens = sets.select(F.explode("tokens").alias("token"), "id")
-    shared = tokens.repartition("token").mapInArrow(_common, "token long, id long, held long")
+    shared = tokens.join(tokens.groupBy("token").agg(F.count("*").alias("held")).where("held > 1"), "token")
     by_rarity = Window.partitionBy("id").orderBy("held", "token")
     counted = shared.withColumns({"rank": F.row_number().over(by_rarity),
                                   "shared": F.count("*").over(Window.partitionBy("id"))})
