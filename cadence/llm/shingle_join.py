@@ -111,24 +111,13 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
 
 
-def _common(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of (token, id) rows dealt by token: those whose token several ids have, with their number."""
-    parts = [part for part in parts if part.num_rows]
-    if not parts:
-        return
-    tokens = np.concatenate([part.column(0).to_numpy() for part in parts])
-    ids = np.concatenate([part.column(1).to_numpy() for part in parts])
-    order = np.argsort(tokens, kind="stable")
-    tokens, ids = tokens[order], ids[order]
-    first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
-    held = np.diff(np.append(first, len(tokens)))
-    held = np.repeat(held, held)
-    keep = held > 1
-    tokens, ids, held = tokens[keep], ids[keep], held[keep]
-    for at in range(0, len(tokens), 100_000):
-        cut = slice(at, at + 100_000)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens[cut]), pa.array(ids[cut]), pa.array(held[cut])],
-                                         ["token", "id", "held"])
+def _common(tokens: DataFrame) -> DataFrame:
+    """Of (token, id) rows those whose token several ids have, with their number.
+
+    Tokens travel once, and a task goes through the rows of a frequent one
+    from disk instead of holding them.
+    """
+    return tokens.withColumn("held", F.count("*").over(Window.partitionBy("token"))).where("held > 1")
 
 
 def _id_filter(near: DataFrame) -> np.ndarray:
@@ -147,8 +136,7 @@ def _links(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, perc
     spare = F.floor(F.ceil(F.col("n") * percent / 100) / 20) + 1
     one_per_class = rows.join(classes.select(F.col("set_id").alias("id"), "key"), ["id", "key"], "left_semi")
     low = one_per_class.dropDuplicates(["id", "key"]).select(F.explode("low").alias("token"), "id")
-    met = low.repartition("token").mapInArrow(_common, "token long, id long, held long")
-    met = met.groupBy("id").agg(F.count("*").alias("met"))
+    met = _common(low).groupBy("id").agg(F.count("*").alias("met"))
     near = classes.join(met, classes.set_id == met.id).where(F.col("met") >= spare).select("set_id", "copies", "n")
     near = stored(near, "candidates")
 
@@ -165,7 +153,7 @@ def _links(docs: DataFrame, rows: DataFrame, classes: DataFrame, size: int, perc
     sets = stored(sets.select("id", "copies", "tokens").dropDuplicates(["id", "tokens"]), "sets")
 
     tokens = sets.select(F.explode("tokens").alias("token"), "id")
-    shared = tokens.repartition("token").mapInArrow(_common, "token long, id long, held long")
+    shared = _common(tokens)
     by_rarity = Window.partitionBy("id").orderBy("held", "token")
     counted = shared.withColumns({"rank": F.row_number().over(by_rarity),
                                   "shared": F.count("*").over(Window.partitionBy("id"))})
