@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.plans import analytics
+from cadence.operators.matching import song_catalogue
+from cadence.plans import analytics, audience, audit, catalogue
 from cadence.plans.keyed import KeyedStar
 from cadence.tables import InputTables
 
@@ -103,3 +104,30 @@ def level_changes(spark: SparkSession, folder: str) -> DataFrame:
 def artist_reach(spark: SparkSession, folder: str) -> DataFrame:
     """Plays and distinct listeners per artist and week of the keyed star."""
     return analytics.artist_reach(keyed_star(spark, folder).facts)
+
+
+def canonical_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every song id with the one that stands for all copies of the song."""
+    s = keyed_star(spark, folder)
+    return catalogue.canonical_songs(s.songs, s.artists)
+
+
+def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Listeners who came back, by the week of their first play and weeks since."""
+    return audience.weekly_retention(keyed_star(spark, folder).clean)
+
+
+def songs_played_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For every song the ten that share most listening sessions with it."""
+    return audience.songs_played_together(keyed_star(spark, folder).facts)
+
+
+def reconcile_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Per log file, how many lines the keyed star loaded or left out, and why."""
+    s = keyed_star(spark, folder)
+    return audit.reconcile_star_load(s.events, song_catalogue(s.songs, s.artists))
+
+
+def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five rows of every table of the keyed star."""
+    return audit.preview_tables(keyed_star(spark, folder).tables(), audit.STAR_KEYS)

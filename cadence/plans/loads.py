@@ -119,11 +119,28 @@ def load_keyed_star(spark: SparkSession, song_root: str, log_root: str, store: T
 
 # query-first -------------------------------------------------------------------
 
-def load_query_first(spark: SparkSession, csv_root: str, out_root: str) -> DataFrame:
+#: The question that each lookup table is made for.
+LOOKUPS = {
+    "plays_by_session": serving.lookup_session_item,
+    "plays_by_user_session": serving.lookup_user_session,
+    "listeners_by_song": serving.lookup_song_listeners,
+}
+
+
+def answer_lookups(spark: SparkSession, out_root: str, keys: dict[str, tuple]) -> dict[str, DataFrame]:
+    """The answers of stored lookup tables, by table name, each for its key:
+    (session_id, item_in_session), (user_id, session_id) or (title,)."""
+    return {name: LOOKUPS[name](spark.read.parquet(f"{out_root}/{name}"), *key) for name, key in keys.items()}
+
+
+def load_query_first(spark: SparkSession, csv_root: str, out_root: str,
+                     lookups: dict[str, tuple] | None = None) -> DataFrame:
     """Daily event CSVs to the quoted play extract and the three lookup tables.
 
     Each table is written clustered by its partition key and sorted by its
-    clustering key, so a lookup reads one file's row groups.
+    clustering key, so a lookup reads one file's row groups.  The answers for
+    the keys in ``lookups`` (see :func:`answer_lookups`) are stored under
+    ``answers/`` beside the tables.
     """
     rows = files.scan_event_csv(spark, csv_root)
     extract = serving.extract_with_position(rows)
@@ -136,6 +153,8 @@ def load_query_first(spark: SparkSession, csv_root: str, out_root: str) -> DataF
     }
     for name, (df, cluster, order) in tables.items():
         writers.write_clustered(df, f"{out_root}/{name}", cluster, order)
+    for name, answer in answer_lookups(spark, out_root, lookups or {}).items():
+        writers.write_parquet(answer, f"{out_root}/answers/{name}")
     written = {"event_extract": files.read_quoted_csv(spark, f"{out_root}/event_extract", EXTRACT_COLUMNS)}
     written.update({n: spark.read.parquet(f"{out_root}/{n}") for n in tables})
     return _counts(spark, written)
@@ -157,13 +176,7 @@ def warehouse_from_staging(songs: DataFrame, events: DataFrame) -> dict:
     w_users = events.filter(F.col("user_id").isNotNull()).select(*USERS_COLUMNS).distinct()
     w_time = events.select(F.col("ts").alias("start_time")).filter(F.col("start_time").isNotNull()).distinct()
     w_time = w_time.select("start_time", *calendar_columns("start_time", "sun0"))
-    paired = events.filter(F.col("artist").isNotNull()).join(
-        songs.select(F.col("artist_name").alias("artist"), "song_id", "artist_id"), "artist"
-    )
-    facts = paired.select(
-        F.col("ts").alias("start_time"), "user_id", "level", "song_id", "artist_id", "session_id",
-        "location", "user_agent",
-    ).filter(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()).distinct()
+    facts = profiles.pair_by_artist(songs, events.withColumnRenamed("ts", "start_time"))
     w_facts = dense_ids(facts, "songplay_id", start=0).select(*SONGPLAYS_COLUMNS)
     return {"songs": w_songs, "artists": w_artists, "users": w_users, "time": w_time, "songplays": w_facts}
 

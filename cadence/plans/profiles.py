@@ -75,9 +75,20 @@ def warehouse_time(events: DataFrame) -> DataFrame:
 
 
 def warehouse_facts(song_records: DataFrame, events: DataFrame) -> DataFrame:
+    """Raw events paired with every song of the same artist name (see
+    :func:`pair_by_artist`); no ids."""
+    return pair_by_artist(song_records, events.select(
+        epoch_ms_to_timestamp("ts").alias("start_time"),
+        user_id_int("userId").alias("user_id"),
+        "level", F.col("sessionId").alias("session_id"), "location",
+        F.col("userAgent").alias("user_agent"), "artist",
+    ))
+
+
+def pair_by_artist(song_records: DataFrame, events: DataFrame) -> DataFrame:
     """Distinct (start_time, user, level, song, artist, session, location,
-    agent) rows of events paired with every song of the same artist name,
-    for events with a user id; no ids.
+    agent) rows of typed events paired with every song of the same artist
+    name, for events with a user id and a time.
 
     Both sides are made distinct before the fan-out, events on their output
     fields plus the artist name, songs on (name, song_id, artist_id).  A
@@ -85,12 +96,9 @@ def warehouse_facts(song_records: DataFrame, events: DataFrame) -> DataFrame:
     so only the pairs of such songs (a set bounded by the catalogue) go
     through a final distinct; every other pair is already unique.
     """
-    ev = events.filter(F.col("artist").isNotNull()).select(
-        epoch_ms_to_timestamp("ts").alias("start_time"),
-        user_id_int("userId").alias("user_id"),
-        "level", F.col("sessionId").alias("session_id"), "location",
-        F.col("userAgent").alias("user_agent"), "artist",
-    ).filter(F.col("user_id").isNotNull() & F.col("start_time").isNotNull()).distinct()
+    ev = events.select(
+        "start_time", "user_id", "level", "session_id", "location", "user_agent", "artist",
+    ).na.drop(subset=["artist", "user_id", "start_time"]).distinct()
     songs = song_records.filter(F.col("artist_name").isNotNull()).select(
         F.col("artist_name").alias("artist"), "song_id", "artist_id"
     ).distinct()

@@ -282,3 +282,25 @@ def test_partitioned_write_replaces_old_partitions_in_dynamic_mode(spark, scratc
     finally:
         spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
     assert [(r.y, r.v) for r in spark.read.parquet(path).collect()] == [(3, 3)]
+
+
+def test_query_first_load_answers_lookups(spark, scratch):
+    from cadence.plans.loads import load_query_first
+    # Invented plays: the last line writes over the first.
+    plays = [("A", "old", "5", "0"), ("B", "two", "5", "1"), ("A", "one", "5", "0")]
+    root = os.path.join(scratch, "lookup_csv")
+    os.makedirs(root)
+    lines = [",".join(CSV_COLUMNS)]
+    for artist, title, session, item in plays:
+        known = {"artist": artist, "song": title, "sessionId": session, "itemInSession": item, "userId": "7", "length": "1.5"}
+        lines.append(",".join(known.get(c, "x") for c in CSV_COLUMNS))
+    with open(os.path.join(root, "day.csv"), "w", newline="") as f:
+        f.write("\r\n".join(lines) + "\r\n")
+    out = os.path.join(scratch, "lookup_tables")
+    load_query_first(spark, root, out, {"plays_by_session": (5, 0), "plays_by_user_session": (7, 5), "listeners_by_song": ("two",)})
+
+    def answer(name, *columns):
+        return [tuple(r) for r in spark.read.parquet(f"{out}/answers/{name}").select(*columns).collect()]
+    assert answer("plays_by_session", "artist", "song") == [("A", "one")]
+    assert answer("plays_by_user_session", "item_in_session", "song") == [(0, "one"), (1, "two")]
+    assert answer("listeners_by_song", "user_id") == [(7,)]
