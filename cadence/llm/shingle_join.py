@@ -35,6 +35,8 @@ from cadence.llm.words import batches, grams, mixed
 #: Sets of a family that are joined in one task with each other, or with as many more.
 BLOCK = 400
 FILTER_BITS = 1 << 25
+#: The most frequent shingles have their rows spread over all tasks: so many at most, each seen so often in this part of the rows.
+FREQUENT, SEEN, PART = 10_000, 64, 1 / 64
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -112,12 +114,19 @@ def shingle_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 
 def _common(tokens: DataFrame) -> DataFrame:
-    """Of (token, id) rows those whose token several ids have, with their number.
+    """Of distinct (token, id) rows those whose token several ids have, with ``held``, by which tokens are ordered.
 
-    Tokens travel once, and a task goes through the rows of a frequent one
-    from disk instead of holding them.
+    ``held`` is the number of a token's ids.  The most frequent tokens are
+    known from a part of the rows to have many: ``held`` is then estimated,
+    the same for all of a token's rows, and these go to tasks by id, so that
+    no task gets all of them.  No row is left out for it.
     """
-    return tokens.withColumn("held", F.count("*").over(Window.partitionBy("token"))).where("held > 1")
+    frequent = tokens.sample(PART, seed=1).groupBy("token").agg(F.count("*").alias("seen")).where(F.col("seen") >= SEEN)
+    frequent = stored(frequent.orderBy(F.desc("seen")).limit(FREQUENT), "frequent")
+    dealt = tokens.join(F.broadcast(frequent), "token", "left")
+    counted = F.count("*").over(Window.partitionBy("token", F.when(F.col("seen").isNotNull(), F.col("id"))))
+    held = F.coalesce((F.col("seen") / PART).cast("long"), counted)
+    return dealt.withColumn("held", held).where("held > 1").select("token", "id", "held")
 
 
 def _id_filter(near: DataFrame) -> np.ndarray:

@@ -64,6 +64,15 @@ def test_family_larger_than_a_block(spark, monkeypatch):
     assert found(shingle_groups(table)) == expected_groups(docs)
 
 
+def test_frequent_shingles_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr("cadence.llm.shingle_join.PART", 1.0)
+    monkeypatch.setattr("cadence.llm.shingle_join.SEEN", 5)
+    monkeypatch.setattr("cadence.llm.shingle_join.FREQUENT", 40)
+    docs = made_up_docs(8, 50, 7)
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    assert found(shingle_groups(table)) == expected_groups(docs)
+
+
 def test_empty_table(spark):
     assert shingle_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
