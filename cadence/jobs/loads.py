@@ -8,8 +8,8 @@ from pyspark.sql import types as T
 
 from cadence.operators import merge
 from cadence.operators.clean import clean_plays, event_extract
-from cadence.plans import profiles, serving
-from cadence.plans.keyed import keyed_time, song_rows, user_first_seen, user_last_seen
+from cadence.plans import backfill, profiles, serving
+from cadence.plans.keyed import keyed_artists, keyed_songplays, keyed_time, song_rows, user_first_seen, user_last_seen
 from cadence.session import work_dir
 from cadence.sinks import writers
 from cadence.sinks.store import TableStore
@@ -139,3 +139,14 @@ def load_dimension(spark: SparkSession, folder: str, mode: str = "truncate") ->
     store.replace("users", stored)
     writers.load_dimension(store, "users", profiles.refresh_users(t.event_log), mode)
     return store.read("users")
+
+
+def backfill_songplays(spark: SparkSession, folder: str) -> DataFrame:
+    """Plays stored late: a load against the stored songs dropped them, and
+    the song records have since brought their songs."""
+    t = InputTables(spark, folder)
+    store = TableStore(spark, work_dir(spark, "backfill_songplays"))
+    clean, artists = clean_plays(t.event_log), keyed_artists(t.song_records)
+    store.replace("songplays", keyed_songplays(clean, t.song_snapshot, artists))
+    store.replace("songs", merge_songs(t.song_snapshot, t.song_records))
+    return backfill.backfill_songplays(store, clean, t.song_snapshot, store.read("songs"), artists)

@@ -70,17 +70,21 @@ def match_song_rounded(plays: DataFrame, records: DataFrame) -> DataFrame:
     return plays.join(r, cond, "inner").drop("_title", "_artist_name", "_whole")
 
 
+def unmatched_plays(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Plays without an exact match in ``catalogue``, which is from :func:`song_catalogue`."""
+    exact = catalogue.select(
+        F.col("title").alias("song"), F.col("name").alias("artist"), F.col("duration").alias("_len")
+    )
+    keyed = plays.withColumn("_len", F.col("length").try_cast(DURATION))
+    return keyed.join(exact, ["song", "artist", "_len"], "left_anti").drop("_len")
+
+
 def unmatched_reasons(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Plays without an exact match, with ``reason``: 'duration_differs' when the
     catalogue has the title and artist name at another duration, else
     'title_artist_unknown'."""
-    keyed = plays.withColumn("_len", F.col("length").try_cast(DURATION))
-    exact = catalogue.select(
-        F.col("title").alias("song"), F.col("name").alias("artist"), F.col("duration").alias("_len")
-    )
     names = catalogue.select(F.col("title").alias("song"), F.col("name").alias("artist")).distinct()
-    missed = keyed.join(exact, ["song", "artist", "_len"], "left_anti")
     known = names.withColumn("_known", F.lit(True))
-    out = missed.join(known, ["song", "artist"], "left")
+    out = unmatched_plays(plays, catalogue).join(known, ["song", "artist"], "left")
     reason = F.when(F.col("_known"), F.lit("duration_differs")).otherwise(F.lit("title_artist_unknown"))
-    return out.withColumn("reason", reason).drop("_known", "_len")
+    return out.withColumn("reason", reason).drop("_known")

@@ -88,8 +88,8 @@ def load_keyed_star(spark: SparkSession, song_root: str, log_root: str, store: T
     songs and artists: insert-or-ignore (stored rows never change, first file
     wins); users: stored names kept, level from the latest clean play; time
     and songplays: appended (a reload appends again).  Songplays are matched
-    against the songs and artists of the loaded files and numbered after the
-    stored maximum id.
+    against the merged songs and artists tables, so a stored song counts as it
+    is stored, also if no file has it, and numbered after the stored maximum id.
     """
     records = stable(files.scan_song_json(spark, song_root))
     clean = stable(clean_plays(files.scan_log_json(spark, log_root)))
@@ -112,7 +112,7 @@ def load_keyed_star(spark: SparkSession, song_root: str, log_root: str, store: T
 
     stored_facts = _stored(store, "songplays", KEYED_SCHEMAS["songplays"])
     top = stored_facts.agg(F.max("songplay_id")).first()[0] or 0
-    facts = keyed.keyed_songplays(clean, keyed.keyed_songs(records), keyed.keyed_artists(records), top + 1)
+    facts = keyed.keyed_songplays(clean, store.read("songs"), store.read("artists"), top + 1)
     store.append("songplays", _conform(facts, KEYED_SCHEMAS["songplays"]))
     return _counts(spark, {n: store.read(n) for n in KEYED_SCHEMAS})
 

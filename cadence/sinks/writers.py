@@ -28,9 +28,12 @@ def write_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_cols, order_cols=(), tasks: int | None = None) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_cols, order_cols=(), tasks: int | None = None,
+                      replace_all: bool = True) -> None:
     """Overwrite ``path`` with ``df`` partitioned into ``col=value`` folders.
 
+    With ``replace_all`` off, partitions that ``df`` has no rows for stay.
+
     Rows are range-partitioned on the partition columns plus ``order_cols``
     and sorted within tasks, so each task writes a few contiguous partition
     folders, large partition values are split over tasks, and files are
@@ -38,7 +41,8 @@ def write_partitioned(df: DataFrame, path: str, partition_cols, order_cols=(), t
     """
     keys = list(partition_cols) + list(order_cols)
     laid = by_range(df, keys, tasks).sortWithinPartitions(*keys)
-    laid.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
+    mode = "static" if replace_all else "dynamic"
+    laid.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(*partition_cols).parquet(path)
 
 
 def write_clustered(df: DataFrame, path: str, cluster_cols, sort_cols, tasks: int | None = None,
