@@ -148,7 +148,8 @@ class KeyedStarStream:
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw log lines into the star."""
-        clean = clean_plays(batch)
+        # Read twice below, for its dates and for its new plays: parse the files once.
+        clean = stable(clean_plays(batch))
         new = self._new_plays(clean, batch_id)
         self.tables.write_slice("plays", batch_id, new, ["event_date"])
         # Read slices back with the schema they were written with: a batch
