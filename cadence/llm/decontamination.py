@@ -11,10 +11,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from cadence.llm.edit_search import EditIndex
-from cadence.llm.words import TextBatch, batches
 
-#: Benchmark items that one pass over the documents looks for; more take more passes.
-ITEMS = 5000
+#: Benchmark items and their characters that one pass over the documents looks for; more take more passes.
+ITEMS, ITEM_CHARS = 5000, 2_000_000
+#: Characters searched at once, unless one text has more.
+_BATCH_CHARS = 1 << 20
+
+
+def _batches(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """The texts in order, a few at a time, with the index of each batch's first."""
+    first, held, size = 0, [], 0
+    for at, text in enumerate(texts):
+        held.append(text.as_py())
+        size += len(held[-1] or "")
+        if size >= _BATCH_CHARS:
+            yield first, held
+            first, held, size = at + 1, [], 0
+    yield first, held
 
 
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 10, id_col: str = "doc_id", text_col: str = "text",
@@ -22,7 +35,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 10, id
     """(id, item_id, edits) for every document and item that it repeats somewhere.
 
     A-Z is lower-cased and white space counts as one space.  At most
-    ``percent`` of the item's characters may be edited.  Items of fewer than
+    ``percent`` of the item's characters may be edited, and every such repeat
+    is found; ``edits`` is the least number in the document.  Items of fewer than
     four words, null texts and empty texts match nothing.  Repeated documents
     or items give repeated rows.  Ids may be null.
     """
@@ -30,16 +44,17 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 10, id
     rows = docs.select(id_col, text_col)
     items = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).where("text is not null")
     item_kind = to_arrow_type(items.schema["item"].dataType)
-    passes = items.count() // ITEMS + 1
+    count, chars = items.agg(F.count("text"), F.coalesce(F.sum(F.length("text")), F.lit(0))).first()
+    passes = max(count // ITEMS, chars // ITEM_CHARS) + 1
     spread = F.pmod(F.xxhash64("item", "text"), F.lit(passes))
 
     def leaks(number: int) -> DataFrame:
         known = [(r.item, r.text) for r in items.where(spread == number).collect()]
 
         def search(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = EditIndex(known, TextBatch(pa.array([text for _, text in known], pa.string()), fold=True), percent)
+            index = EditIndex(known, percent)
             for part in parts:
-                found = [(first + text, item, edits) for first, batch in batches(part.column(1))
+                found = [(first + text, item, edits) for first, batch in _batches(part.column(1))
                          for text, item, edits in index.search(batch)]
                 yield pa.RecordBatch.from_arrays([
                     part.column(0).take(pa.array([at for at, _, _ in found], pa.int64())),

@@ -1,41 +1,60 @@
-"""Finds where a text is repeated with few edits: word walks to find places, edit distance to confirm them.
-
-The walk embeds a sequence of words so that edit distance becomes Hamming
-distance: it writes down the current word at every step, and a random bit of
-the word decides whether it moves on.  Two walks that an inserted or deleted
-word has shifted fall into step again after a while.  A few sampled steps of
-the walk are its key; sequences within a few edits are likely to share one of
-several keys.
+"""Finds every place where a text repeats an item with few edits: shared pieces to find places, edit distance to confirm them.
+
+If an item is cut into more blocks than a quarter of its allowed edits, some
+block has at most three of them, and some half of that block at most one.  Of
+that half's three parts, two are then unchanged and at most one character off
+their distance.  Such pairs of parts are looked up at every character of the
+texts, so no repeat within the allowed edits is missed, however they are
+spread.  The blocks around shared pairs are compared for many places at once,
+and whole items only where a block agrees.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 
-from cadence.llm.words import TextBatch, mixed
+#: Edits in the least edited block, and the most characters of a block that are compared.
+BLOCK_EDITS, BLOCK_SIZE = 3, 64
+#: Characters that a window holds at most, and places looked up at once.
+_WINDOW, _PLACES = 8, 1 << 17
+_MIX = np.array([0xC2B2AE3D27D4EB4F, 0x9E3779B97F4A7C15], np.uint64)
+_ONE = np.uint64(1)
 
-#: Keys per window and steps sampled for each.
-REPEATS, SAMPLES = 4, 6
-_FILTER_BITS = 20
-_STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 
+def folded(text: str | None) -> str:
+    """The text with A-Z lower-cased and its words one space apart."""
+    return b" ".join((text or "").encode().lower().split()).decode()
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, steps: int, repeat: int) -> np.ndarray:
-    """The key of the walk from each start; it reads zeros after the last word."""
-    rng = np.random.default_rng([steps, repeat])
-    sampled = set(rng.choice(steps, min(SAMPLES, steps), replace=False).tolist())
-    turns = rng.integers(0, 1 << 63, steps).astype(np.uint64) * np.uint64(2) + np.uint64(1)
-    words = np.concatenate([words, np.zeros(steps, np.uint64)])
-    at, keys = starts.copy(), np.full(len(starts), steps * REPEATS + repeat, np.uint64)
-    for step in range(max(sampled) + 1):
-        word = words[at]
-        if step in sampled:
-            keys = (keys ^ word) * _STEP
-        at += ((word * turns[step]) >> np.uint64(63)).astype(np.int64)
-    return mixed(keys)
+
+def _symbols(text: str) -> np.ndarray:
+    """A byte for each character, followed by zeros; different bytes mean different characters."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.concatenate([(codes + (codes >> np.uint32(8)) * np.uint32(31)).astype(np.uint8), np.zeros(4 * _WINDOW, np.uint8)])
+
+
+def _windows(symbols: np.ndarray, size: int) -> np.ndarray:
+    """The ``size`` symbols from each place as one number."""
+    return np.ndarray(len(symbols) - _WINDOW + 1, "<u8", symbols, strides=(1,)) & np.uint64((1 << 8 * size) - 1)
+
+
+def _pairs(size: int, edits: int) -> Iterator[tuple[int, int, int, tuple[int, ...]]]:
+    """Pairs of windows of which one stays in ``size`` characters with 0 or 1 edits.
+
+    Each has the first window's place, the windows' size and distance, and the distances that they may have in a text.
+    """
+    if edits:
+        part = min(_WINDOW, size // 3)
+        yield 0, part, part, (part,)
+        yield part, part, part, (part,)
+        yield 0, part, 2 * part, tuple(sorted({max(0, 2 * part - 1), 2 * part, 2 * part + 1}))
+    else:
+        part = min(_WINDOW, (size + 1) // 2)
+        yield 0, part, min(part, size // 2), (min(part, size // 2),)
 
 
 def edits_within(pattern: str, text: str) -> int:
@@ -60,60 +79,94 @@ def edits_within(pattern: str, text: str) -> int:
 
 
 class EditIndex:
-    """Items to look for, with the keys of their windows.
-
-    Items of 2^n words or more, up to the next power, are found by windows of
-    2^n words; those of fewer than ``least_words`` words are never found.
-    """
-
-    def __init__(self, items: Sequence[tuple], batch: TextBatch, percent: int, least_words: int = 4):
-        """``batch`` holds the items' texts, folded; ``percent`` of an item's characters may be edited."""
-        self.items, self.percent = [item for item, _ in items], percent
-        self.texts = [" ".join(_text(batch, a, b)) for a, b in zip(batch.word_bounds[:-1], batch.word_bounds[1:])]
-        self.sizes, self.keys = batch.n_words.tolist(), {}
-        words, by_window = batch.words(), defaultdict(list)
-        for number, size in enumerate(self.sizes):
-            if size >= least_words:
-                by_window[1 << (size.bit_length() - 1)].append(number)
-        for window, numbers in by_window.items():
-            of = np.concatenate([np.full(max(1, self.sizes[n] - window // 2), n) for n in numbers])
-            offsets = np.concatenate([np.arange(max(1, self.sizes[n] - window // 2)) for n in numbers])
-            for repeat in range(REPEATS):
-                keys = walk_keys(words, batch.word_bounds[of] + offsets, window, repeat)
-                order = np.argsort(keys, kind="stable")
-                present = np.zeros(1 << _FILTER_BITS, bool)
-                present[keys >> np.uint64(64 - _FILTER_BITS)] = True
-                self.keys[window, repeat] = keys[order], of[order], offsets[order], present
-
-    def _places(self, batch: TextBatch) -> Iterator[tuple[int, int, int]]:
-        """(text, item, first word) where a window of a text shares a key with an item."""
-        words, texts = batch.words(), batch.text_of_words()
-        place = np.arange(len(words)) - batch.word_bounds[texts]
-        for (window, repeat), (keys, of, offsets, present) in self.keys.items():
-            starts = np.flatnonzero(place % (window // 4) == 0)
-            found = walk_keys(words, starts, window, repeat)
-            maybe = np.flatnonzero(present[found >> np.uint64(64 - _FILTER_BITS)])
-            first, last = (np.searchsorted(keys, found[maybe], side) for side in ("left", "right"))
-            for at, a, b in zip(starts[maybe[last > first]].tolist(), first[last > first].tolist(), last[last > first].tolist()):
-                for k in range(a, b):
-                    yield int(texts[at]), int(of[k]), at - int(offsets[k])
-
-    def search(self, batch: TextBatch) -> Iterator[tuple[int, int, int]]:
-        """(text, item number, edits) for every item that a text of the batch repeats."""
-        found, tried = {}, set()
-        for text, item, start in self._places(batch):
-            slack = max(2, self.sizes[item] * self.percent // 100)
-            spot = text, item, start // slack
-            if (text, item) in found or spot in tried:
+    """Items to look for, with the pairs of windows that lead to them."""
+
+    def __init__(self, items: Sequence[tuple], percent: int, least_words: int = 4):
+        """``percent`` of an item's characters may be edited; items of fewer than ``least_words`` words are never found."""
+        self.items, self.texts = [item for item, _ in items], [folded(text) for _, text in items]
+        self.limits = [len(text) * percent // 100 for text in self.texts]
+        blocks, same, entries = [], [], defaultdict(list)
+        for number, (text, limit) in enumerate(zip(self.texts, self.limits)):
+            if len(text.split(" ")) < least_words:
                 continue
-            tried.add(spot)
-            low, high = batch.word_bounds[text], batch.word_bounds[text + 1]
-            part = " ".join(_text(batch, max(low, start - 2 * slack), min(high, start + self.sizes[item] + 2 * slack)))
+            symbols, edits = _symbols(text), min(limit, BLOCK_EDITS)
+            count, halves = limit // (edits + 1) + 1, edits // 2 + 1
+            size = min(BLOCK_SIZE, len(text) // count)
+            for first in (len(text) * k // count for k in range(count)):
+                places = np.zeros(256, np.uint64)
+                np.bitwise_or.at(places, symbols[first:first + size], _ONE << np.arange(size, dtype=np.uint64))
+                same.append(places)
+                for half in range(halves):
+                    for at, part, distance, distances in _pairs(size // halves, min(edits, 1)):
+                        at += half * (size // halves)
+                        pair = [int.from_bytes(symbols[first + a:first + a + part].tobytes(), "little") for a in (at, at + distance)]
+                        for there in distances:
+                            entries[part, there].append((*pair, len(blocks), at))
+                blocks.append((number, first, size, edits))
+        self.blocks, self.same = np.array(blocks, np.int64).reshape(-1, 4), np.array(same, np.uint64).reshape(-1)
+        self.pairs = {}
+        for (part, distance), found in sorted(entries.items()):
+            first, second = (np.array([entry[k] for entry in found], np.uint64) for k in (0, 1))
+            keys, places = (first * _MIX[0] + second) * _MIX[1], np.array([entry[2:] for entry in found], np.int64)
+            order, shift = np.argsort(keys, kind="stable"), np.uint64(64 - min(26, len(found).bit_length() + 4))
+            present = np.zeros(1 << (64 - int(shift)), bool)
+            present[keys >> shift] = True
+            self.pairs[part, distance] = keys[order], places[order], shift, present
+
+    def _shared(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Blocks, and where they would start, for every pair of windows in the symbols that a block has."""
+        before = None
+        for (part, distance), (keys, places, shift, present) in self.pairs.items():
+            if part != before:
+                before, windows = part, _windows(symbols, part)
+                scaled = windows * _MIX[0]
+            count = len(symbols) - 4 * _WINDOW
+            found = (scaled[:count] + windows[distance:distance + count]) * _MIX[1]
+            at = np.flatnonzero(present[found >> shift])
+            first, last = (np.searchsorted(keys, found[at], side) for side in ("left", "right"))
+            counts = last - first
+            entry = np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            yield places[entry, 0], np.repeat(at, counts) - places[entry, 1]
+
+    def _agree(self, symbols: np.ndarray, blocks: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Whether each block is within its edits of the symbols about its start."""
+        size, edits = self.blocks[blocks, 2], self.blocks[blocks, 3]
+        top, row = (size - 1).astype(np.uint64), blocks * 256
+        up, down = np.full(len(blocks), ~np.uint64(0)), np.zeros(len(blocks), np.uint64)
+        distance, least = size.copy(), size.copy()
+        for step in range(-BLOCK_EDITS, int(size.max(initial=0)) + BLOCK_EDITS):
+            same = self.same[row + symbols[np.clip(starts + step, 0, len(symbols) - 1)]]
+            level = (((same & up) + up) ^ up) | same | down
+            rise, fall = down | ~(level | up), up & level
+            distance += ((rise >> top) & _ONE).astype(np.int64) - ((fall >> top) & _ONE).astype(np.int64)
+            np.minimum(least, distance, out=least)
+            rise, fall = rise << _ONE, fall << _ONE
+            up, down = fall | ~(level | rise), rise & level
+        return least <= edits
+
+    def search(self, texts: Sequence[str | None]) -> Iterator[tuple[int, int, int]]:
+        """(text, item number, least edits) for every item that a text repeats."""
+        texts = [folded(text) for text in texts]
+        bounds = list(accumulate((len(text) + 1 for text in texts), initial=0))
+        symbols, spots = _symbols("\0".join(texts)), set()
+        for low in range(0, len(symbols) - 4 * _WINDOW, _PLACES):
+            shared = list(self._shared(symbols[low:low + _PLACES + 4 * _WINDOW]))
+            if not shared:
+                break
+            blocks, starts = (np.concatenate(parts) for parts in zip(*shared))
+            places = np.unique(blocks * (len(symbols) + 2 * BLOCK_SIZE) + starts + low + BLOCK_SIZE)
+            blocks, starts = places // (len(symbols) + 2 * BLOCK_SIZE), places % (len(symbols) + 2 * BLOCK_SIZE) - BLOCK_SIZE
+            agree = self._agree(symbols, blocks, starts)
+            for (item, first, size, _), start in zip(self.blocks[blocks[agree]].tolist(), starts[agree].tolist()):
+                # A block at the edge of a text may reach into its neighbour.
+                for text in {bisect_right(bounds, at) - 1 for at in (max(0, start), start + size // 2, start + size - 1)}:
+                    if text < len(texts):
+                        spots.add((text, item, (start - first - bounds[text]) // (self.limits[item] + 1)))
+        found: dict[tuple[int, int], int] = {}
+        for text, item, spot in spots:
+            slack = self.limits[item] + 1
+            part = texts[text][max(0, (spot - 1) * slack):max(0, (spot + 2) * slack + len(self.texts[item]))]
             edits = edits_within(self.texts[item], part)
-            if 100 * edits <= self.percent * len(self.texts[item]):
+            if edits <= min(self.limits[item], found.get((text, item), edits)):
                 found[text, item] = edits
         return ((text, item, edits) for (text, item), edits in found.items())
-
-
-def _text(batch: TextBatch, first: int, last: int) -> list[str]:
-    return [batch.data[a:b].tobytes().decode() for a, b in zip(batch.starts[first:last], batch.stops[first:last])]

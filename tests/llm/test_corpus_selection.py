@@ -9,7 +9,7 @@ import pytest
 
 from cadence.llm.boosted_trees import fit
 from cadence.llm.decontamination import benchmark_leaks
-from cadence.llm.edit_search import edits_within
+from cadence.llm.edit_search import EditIndex, edits_within
 from cadence.llm.mixing import mix_sources
 from cadence.llm.quality_rules import judge_quality, learn_quality
 from cadence.llm.sharding import fill, shard_corpus, smallest_capacity
@@ -150,3 +150,21 @@ def test_edited_benchmark_items_are_found(spark):
         expected.add((10 + k, k))
     found = benchmark_leaks(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
+def test_repeats_are_found_however_their_edits_are_spread():
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(500)]
+    items = [" ".join(rng.choices(words, k=rng.choice((4, 8, 16, 32, 59)))) for _ in range(150)]
+    texts = []
+    for item in items:
+        own, limit = list(item), len(item) // 10
+        for k in range(limit):  # one edit in every tenth of the item
+            at = (2 * k + 1) * len(item) // (2 * limit)
+            own[at] = rng.choice(("", "x", own[at] + "x", "é"))
+        texts.append(" ".join(rng.choices(words, k=rng.randrange(9))) + " " + "".join(own) + " " + " ".join(rng.choices(words, k=9)))
+    found = {(text, item): n for text, item, n in EditIndex(list(enumerate(items)), 10).search(texts)}
+    # Edits may leave two spaces, which count as one.
+    least = {(k, k): edits(item, " ".join(text.split())) for k, (item, text) in enumerate(zip(items, texts))}
+    assert {pair: n for pair, n in found.items() if pair in least} == {pair: n for pair, n in least.items() if 10 * n <= len(items[pair[0]])}
+    assert len(found) >= 140
