@@ -37,8 +37,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 10, id
     A-Z is lower-cased and white space counts as one space.  At most
     ``percent`` of the item's characters may be edited, and every such repeat
     is found; ``edits`` is the least number in the document.  Items of fewer than
-    four words, null texts and empty texts match nothing.  Repeated documents
-    or items give repeated rows.  Ids may be null.
+    four words match whole words only; in scripts written without spaces every
+    character counts as a word.  Null texts and empty texts match nothing.
+    Repeated documents or items give repeated rows.  Ids may be null.
     """
     kinds = dict(docs.dtypes)[id_col], dict(benchmark.dtypes)[item_col]
     rows = docs.select(id_col, text_col)

@@ -7,11 +7,15 @@ their distance.  Such pairs of parts are looked up at every character of the
 texts, so no repeat within the allowed edits is missed, however they are
 spread.  The blocks around shared pairs are compared for many places at once,
 and whole items only where a block agrees.
+
+Items of few words must also begin and end where words of the text do, or any
+text with "category" would repeat the item "cat".
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
+import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
@@ -22,6 +26,11 @@ import numpy as np
 BLOCK_EDITS, BLOCK_SIZE = 3, 64
 #: Characters that a window holds at most, and places looked up at once.
 _WINDOW, _PLACES = 8, 1 << 17
+#: Items of fewer words match whole words only.
+_FREE_WORDS = 4
+#: Scripts written without spaces, each character of which counts as a word: Thai to Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u31f0-\u31ff\u3400-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_WORD, _INSIDE = re.compile(f"[{_UNSPACED}]|[^ {_UNSPACED}]+"), re.compile(rf"(?:(?![{_UNSPACED}])[^\W_]){{2}}")
 _MIX = np.array([0xC2B2AE3D27D4EB4F, 0x9E3779B97F4A7C15], np.uint64)
 _ONE = np.uint64(1)
 
@@ -78,16 +87,31 @@ def edits_within(pattern: str, text: str) -> int:
     return least
 
 
+def edits_within_words(pattern: str, text: str, low: int, high: int, limit: int) -> int:
+    """The least number of edits, or more than the limit, between the pattern and whole words of text[low:high]."""
+    low, high, least, guard = max(0, low), min(len(text), high), limit + 1, "\0" * (limit + 1)
+    cuts = [at for at in range(low, high + 1) if at in (0, len(text)) or not _INSIDE.match(text, at - 1)]
+    for first in cuts:
+        for last in cuts[bisect_left(cuts, first + len(pattern) - limit):bisect_right(cuts, first + len(pattern) + limit)]:
+            if text[first:last] == pattern:
+                return 0
+            if limit:
+                # The guards cost more than the limit unless all between them is compared.
+                least = min(least, edits_within(guard + pattern + guard, guard + text[first:last] + guard))
+    return least
+
+
 class EditIndex:
     """Items to look for, with the pairs of windows that lead to them."""
 
-    def __init__(self, items: Sequence[tuple], percent: int, least_words: int = 4):
-        """``percent`` of an item's characters may be edited; items of fewer than ``least_words`` words are never found."""
+    def __init__(self, items: Sequence[tuple], percent: int):
+        """``percent`` of an item's characters may be edited; empty items are never found."""
         self.items, self.texts = [item for item, _ in items], [folded(text) for _, text in items]
         self.limits = [len(text) * percent // 100 for text in self.texts]
+        self.whole = [len(_WORD.findall(text)) < _FREE_WORDS for text in self.texts]
         blocks, same, entries = [], [], defaultdict(list)
         for number, (text, limit) in enumerate(zip(self.texts, self.limits)):
-            if len(text.split(" ")) < least_words:
+            if not text:
                 continue
             symbols, edits = _symbols(text), min(limit, BLOCK_EDITS)
             count, halves = limit // (edits + 1) + 1, edits // 2 + 1
@@ -164,9 +188,12 @@ class EditIndex:
                         spots.add((text, item, (start - first - bounds[text]) // (self.limits[item] + 1)))
         found: dict[tuple[int, int], int] = {}
         for text, item, spot in spots:
-            slack = self.limits[item] + 1
-            part = texts[text][max(0, (spot - 1) * slack):max(0, (spot + 2) * slack + len(self.texts[item]))]
-            edits = edits_within(self.texts[item], part)
+            if found.get((text, item)) == 0:
+                continue
+            slack, pattern = self.limits[item] + 1, self.texts[item]
+            low, high = max(0, (spot - 1) * slack), max(0, (spot + 2) * slack + len(pattern))
+            edits = edits_within_words(pattern, texts[text], low, high, slack - 1) if self.whole[item] else edits_within(
+                pattern, texts[text][low:high])
             if edits <= min(self.limits[item], found.get((text, item), edits)):
                 found[text, item] = edits
         return ((text, item, edits) for (text, item), edits in found.items())

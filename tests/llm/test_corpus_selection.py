@@ -141,7 +141,7 @@ def test_edited_benchmark_items_are_found(spark):
     rng = random.Random(6)
     words = ["".join(rng.choices("abcdefgh", k=rng.randrange(2, 9))) for _ in range(2000)]
     items = [(k, " ".join(rng.choices(words, k=rng.randrange(8, 60)))) for k in range(60)] + [(60, None), (61, ""), (62, "two words")]
-    docs, expected = [(0, None, "en", "a"), (1, "", "en", "a"), (2, "two words", "en", "a")], set()
+    docs, expected = [(0, None, "en", "a"), (1, "", "en", "a"), (2, "two words", "en", "a")], {(2, 62)}
     for k, text in items[:60]:
         own = text.split(" ")
         own[len(own) // 2] = own[len(own) // 2].upper() + "x"
@@ -168,3 +168,11 @@ def test_repeats_are_found_however_their_edits_are_spread():
     least = {(k, k): edits(item, " ".join(text.split())) for k, (item, text) in enumerate(zip(items, texts))}
     assert {pair: n for pair, n in found.items() if pair in least} == {pair: n for pair, n in least.items() if 10 * n <= len(items[pair[0]])}
     assert len(found) >= 140
+
+
+def test_short_items_and_scripts_without_spaces():
+    items = ["cat", "Who was Ada?", "photosynthesis", "水の沸点は何度ですか", "猫", "น้ำเดือดที่อุณหภูมิเท่าไร"]
+    texts = ["A category.", "The Cat!", "(who  was\nADA?)", "on photosyntesis, briefly", "問題：水の沸点は何度でしょうか。", "問題：水の沸点は何度ですか？", "黒猫だ",
+             "ถาม น้ำเดือดที่อุณหภูมิเท่าใด", None, ""]
+    found = set(EditIndex(list(enumerate(items)), 10).search(texts))
+    assert found == {(1, 0, 0), (2, 1, 0), (3, 2, 1), (5, 3, 0), (6, 4, 0), (7, 5, 2)}
