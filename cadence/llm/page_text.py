@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg math datalist".split())
+HIDDEN = frozenset("head script style template noscript title iframe object audio video canvas svg datalist annotation annotation-xml".split())
+#: Elements that leave the head open.
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Elements on lines of their own, and those among them that a blank line sets apart.
 LINES = frozenset("address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header "
                   "hgroup html legend li main nav optgroup option search section select summary caption".split())
@@ -114,14 +116,18 @@ class PageText(HTMLParser):
         self.open = [_Element("html", {}, None)]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body":
+            self._end({"head"}, set())
         if tag in ("html", "body"):
             return
-        if tag not in HIDDEN and self.open[-1].tag == "head" and tag not in VOID:
+        if tag not in IN_HEAD and self.open[-1].tag == "head":
             self._close_to(len(self.open) - 1)
         if tag in _ENDS_PARAGRAPH:
             self._end({"p"}, CELLS | {"table", "button", "object"})
         if tag in _ENDS:
             self._end(*_ENDS[tag])
+        if tag in CELLS | ROWS | {"tr"}:
+            self._leave_wrappers()
         if tag in CELLS and self.open[-1].tag in ROWS | {"table"}:
             self.open.append(_Element("tr", {}, self.open[-1]))
         parent = self.open[-1]
@@ -144,6 +150,8 @@ class PageText(HTMLParser):
             self._end({tag}, {"table"} if tag not in ("table",) else set())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and data.strip():
+            self._close_to(len(self.open) - 1)
         if not self.open[-1].hidden:
             self.open[-1].content.append(data)
 
@@ -156,6 +164,15 @@ class PageText(HTMLParser):
                 return None
         return None
 
+    def _leave_wrappers(self) -> None:
+        """Close what stands between a table or row and its next part, such as a form around cells."""
+        for at in range(len(self.open) - 1, 0, -1):
+            if self.open[at].tag in ROWS | {"table", "tr"}:
+                return self._close_to(at + 1)
+            if self.open[at].tag in CELLS | HIDDEN | {"caption"}:
+                return None
+        return None
+
     def _close_to(self, at: int) -> None:
         while len(self.open) > at:
             self._lay_out(self.open.pop(), self.open[-1])
@@ -168,6 +185,8 @@ class PageText(HTMLParser):
             width = element.attributes.get("colspan") or "1"
             parent.content.append(_Cell(_flow(element), min(1000, int(width)) or 1 if width.isascii() and width.isdigit() else 1))
         elif tag == "tr":
+            # Like browsers, show what is in no cell before the table.
+            parent.content.extend(piece for piece in element.content if not isinstance(piece, _Cell))
             parent.content.append(_Row([piece for piece in element.content if isinstance(piece, _Cell)]))
         elif tag == "table":
             parent.content.append(_Block(_table(element), 2))
@@ -179,6 +198,8 @@ class PageText(HTMLParser):
         elif tag in SPACED or tag in LINES:
             inner = tag in LISTS and any(outer.tag in LISTS for outer in self.open)
             parent.content.append(_Block(_flow(element), 2 if tag in SPACED and not inner else 1))
+        elif tag == "mtd":
+            parent.content.extend([" ", *element.content, " "])
         else:
             parent.content.extend(element.content)
 

@@ -101,6 +101,23 @@ def test_page_layout():
     assert page_text("<div>" * 5000 + "deep") == "deep" and page_text("") == ""
 
 
+def test_misplaced_table_content_is_shown():
+    assert page_text("<table><tr><form><td>a</td><td>b</td></form></tr><tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert page_text("<table><tr>loose<td>a</td></tr><div>above</div><tr><td>b</table>") == "loose\nabove\na\nb"
+    assert page_text("<table><form><tr><td>a<tr><td>b</form></table>after") == "a\nb\n\nafter"
+    assert page_text("<table><tr><template><td>no</template><td>a</table>") == "a"
+
+
+def test_head_without_end_tag():
+    assert page_text("<html><head><title>t</title><body>Plain text<p>more") == "Plain text\n\nmore"
+    assert page_text("<head><title>t</title>\n<meta charset=x>Plain <b>text</b>") == "Plain text"
+    assert page_text("<head><title>t</title><input value=x></head>") == "x"
+
+
+def test_formulas_are_shown():
+    assert page_text("let <math><semantics><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></semantics></math> be") == "let x=1 be"
+
+
 def test_page_text_keeps_rows(spark):
     pages = spark.createDataFrame([(1, None), (1, "<p>x"), (None, "")], "page_id long, html string")
     assert sorted(map(tuple, extract_text(pages).collect()), key=str) == sorted([(1, None), (1, "x"), (None, "")], key=str)
