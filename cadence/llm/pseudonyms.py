@@ -13,6 +13,8 @@ Everything is one projection of Spark SQL functions, without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,13 @@ PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
-    "card": r"(?<![\d-])[2-6](?:[ -]?\d){12,18}(?![ -]?\d)",
     "phone": r"(?<![\d+(])(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\d)",
 }
+#: A run of digits in which cards may lie, up to the next value of another kind.
+PATTERNS["card"] = rf"(?<![\d-])\d(?:\d|[ -](?!{'|'.join(f'(?:{pattern})' for pattern in PATTERNS.values())})\d){{12,}}+"
 _ANY = "|".join(f"(?:{pattern})" for pattern in PATTERNS.values())
+#: One number, or groups as on cards; no card of several groups starts like a year.
+_GROUPED = r"^(?:\d+|(?:[3-6]|2[2-7])\d{2,}(?:[ -]\d{3,})*)[ -]?$"
 #: The label and quote before a credential's secret part.
 _LABEL = r"^(AKIA|[A-Za-z_]+\s*[=:]\s*[\"']?)"
 _FIRST_DAY, _DAYS = "1900-01-01", (270, 271)
@@ -67,6 +72,46 @@ def _valid(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _is_card(value: Column) -> Column:
+    digits = _digits(value)
+    return digits.rlike(r"^[2-6]\d{12,18}$") & _valid(digits)
+
+
+def _cards(key: str, run: Column) -> Column:
+    """Replaces every card in a run of digits; other numbers, such as expiry dates, may stand before and after each.
+
+    A run that holds no card in usual groups may be one in unusual groups.
+    """
+    def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+        """``use`` of the value, which is worked out once."""
+        return F.transform(F.array(value), use)[0]
+
+    def replaced(groups: Column) -> Column:
+        def joined(first: Column, count: Column) -> Column:
+            return F.array_join(F.slice(groups, first, count), "")
+
+        def step(state: Column, at: Column) -> Column:
+            counts = F.filter(F.sequence(F.lit(1), F.least(F.lit(6), F.size(groups) - at + 1)),
+                              lambda count: joined(at, count).rlike(_GROUPED) & _is_card(joined(at, count)))
+            return F.when(at < state["next"], state).otherwise(bound(F.get(counts, F.lit(0)), lambda count: F.when(
+                count.isNull(), state).otherwise(F.struct((at + count).alias("next"), F.array_append(state["firsts"], at).alias("firsts"),
+                                                          F.array_append(state["ends"], at + count).alias("ends")))))
+
+        def filled(cards: Column) -> Column:
+            def group(old: Column, at: Column) -> Column:
+                place = F.array_position(cards["firsts"], at + 1).cast("int")
+                inside = F.exists(F.arrays_zip(cards["firsts"], cards["ends"]), lambda card: (card["firsts"] <= at) & (at + 1 < card["ends"]))
+                return F.when(place > 0, bound(joined(at + 1, F.get(cards["ends"], place - 1) - at - 1), lambda card: _card(key, card))).when(
+                    inside, "").otherwise(old)
+            return F.when(F.size(cards["firsts"]) > 0, F.array_join(F.transform(groups, group), "")).when(_is_card(run), _card(key, run)).otherwise(run)
+
+        none = F.array().cast("array<int>")
+        start = F.struct(F.lit(1).alias("next"), none.alias("firsts"), none.alias("ends"))
+        return bound(F.aggregate(F.sequence(F.lit(1), F.size(groups)), start, step), filled)
+
+    return bound(F.regexp_extract_all(run, F.lit(r"\d+[ -]?"), F.lit(0)), replaced)
+
+
 def _card(key: str, value: Column) -> Column:
     """Keeps the first digit, which names the network, and sets the check digit anew."""
     digits = _digits(value)
@@ -76,7 +121,7 @@ def _card(key: str, value: Column) -> Column:
     pair = permuted(key, "card", F.substring(digits, F.lit(2), half), F.substring(digits, half + 2, inner - half), sizes)
     body = F.concat(F.substring(digits, 1, 1), _padded(pair["left"], half), _padded(pair["right"], inner - half))
     check = F.filter(F.array(*[F.lit(str(digit)) for digit in range(10)]), lambda digit: _valid(F.concat(body, digit)))
-    return F.when(_valid(digits), _refilled(value, F.concat(body, check[0]))).otherwise(value)
+    return _refilled(value, F.concat(body, check[0]))
 
 
 def _phone(key: str, value: Column) -> Column:
@@ -128,7 +173,7 @@ def _credential(key: str, value: Column) -> Column:
     return F.concat(label, F.when(secret.rlike("^[0-9a-f]{6,64}$"), as_hex).otherwise(_respelled(key, "credential", secret)))
 
 
-_REPLACED = {"credential": _credential, "email": _email, "date": _date, "ip": _ip, "card": _card, "phone": _phone}
+_REPLACED = {"credential": _credential, "email": _email, "date": _date, "ip": _ip, "card": _cards, "phone": _phone}
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -134,3 +134,18 @@ def test_pseudonyms_keep_format_and_links(spark):
         assert first == second != value and out[i].n_replaced == 2
     assert re.fullmatch(r"see 4\d{3} \d{4} \d{4} \d{4}, .*", out[0].text) and re.match(r"see \+1 \([2-9]\d\d\) \d{3}-\d{4},", out[1].text)
     assert [(out[i + 10].text, out[i + 10].n_replaced) for i in range(len(kept))] == [(v, 0) for v in kept]
+
+
+def test_cards_beside_other_numbers(spark):
+    # All numbers are made up.
+    card, short = "4111 1111 1111 1111", "3782 822463 10005"
+    texts = [card, f"{card} {card}", f"{card} 12/25", f"2024 {card} 123", f"{short} {short} 1234", f"{card} 2024-02-29", f"10 20 {card}-7",
+             "4111111111111111 4111111111111111", "1 2 3 " * 3000, "41 11 11 11 11 11 11 11"]
+    out = {r.doc_id: r.text for r in pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    new = out[0]
+    assert new != card and out[1] == f"{new} {new}" and out[2] == f"{new} 12/25" and out[3] == f"2024 {new} 123" and out[6] == f"10 20 {new}-7"
+    first, second = re.fullmatch(r"(3\d{3} \d{6} \d{5}) (3\d{3} \d{6} \d{5}) 1234", out[4]).groups()
+    assert first == second != short
+    assert re.fullmatch(rf"{new} \d{{4}}-\d\d-\d\d", out[5]) and out[5] != texts[5]
+    assert out[7] == " ".join([new.replace(" ", "")] * 2) and out[8] == texts[8]
+    assert out[9].replace(" ", "") == new.replace(" ", "")
