@@ -3,6 +3,7 @@
 ``run`` applies the stages in order.  Each takes the session, the documents
 that the stage before it kept, and the folder of the other tables; what it
 returns is written to the shared folder before the next stage reads it.
+Every row counts by itself: ids may be null or repeated.
 """
 
 from __future__ import annotations
@@ -20,26 +21,32 @@ from cadence.llm.storage import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
-    verdicts = judge_quality(docs, learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    trees = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return judge_quality(whole, trees, id_col="row").where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
-    first = shingle_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = shingle_groups(keyed, id_col="row").select("row", "component_id").join(keyed.select("row", "doc_id"), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first"))
+    return keyed.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat a benchmark item."""
-    leaks = benchmark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("digest", F.sha2("text", 256))
+    leaks = benchmark_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="digest")
+    return keyed.join(leaks.select("digest"), "digest", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources have their target weights."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    # Rows with equal keys are taken equally often.
+    keyed = docs.withColumn("key", F.struct("doc_id", "source", F.sha2("text", 256).alias("digest")))
+    copies = mix_sources(keyed, id_col="key").where("copies > 0").select("key", "copies").distinct()
+    repeated = keyed.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
     return repeated.select(docs.columns)
 
 

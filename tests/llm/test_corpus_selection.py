@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cadence.llm.boosted_trees import fit
 from cadence.llm.decontamination import benchmark_leaks
 from cadence.llm.edit_search import EditIndex, edits_within
@@ -176,3 +177,21 @@ def test_short_items_and_scripts_without_spaces():
              "ถาม น้ำเดือดที่อุณหภูมิเท่าใด", None, ""]
     found = set(EditIndex(list(enumerate(items)), 10).search(texts))
     assert found == {(1, 0, 0), (2, 1, 0), (3, 2, 1), (5, 3, 0), (6, 4, 0), (7, 5, 2)}
+
+
+def test_pipeline_stages_take_each_row_by_itself(spark, scratch):
+    rng = random.Random(9)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(40)]
+    # Rows without an id, rows that repeat id and text, and other texts under one id.
+    rows = [(None if k < 8 else 7 if k < 16 else k, text, "en", "ab"[k % 2]) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows + rows[16:24] * 2 + rows[:2], DOCS)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, texts[0]), (2, texts[9])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    good = corpus_pipeline.keep_good(spark, docs, scratch)
+    assert sorted(map(str, good.collect())) == sorted(map(str, docs.collect()))
+    single = corpus_pipeline.keep_one_of_each(spark, good, scratch)
+    assert sorted(map(str, single.collect())) == sorted(map(str, spark.createDataFrame(rows, DOCS).collect()))
+    clean = corpus_pipeline.keep_unleaked(spark, single, scratch)
+    assert sorted(r.text for r in clean.collect()) == sorted(set(texts) - {texts[0], texts[9]})
+    copies = [r.text for r in corpus_pipeline.mix(spark, clean.unionAll(clean), scratch).collect()]
+    assert max(map(copies.count, texts)) <= 4 and abs(60 * len(copies) - 1.5 * 60 * 76) <= 4 * 60
