@@ -1,4 +1,4 @@
-"""Ready-made jobs over a folder of tables: documents, pages, labels and benchmark.
+"""Ready-made jobs over a folder of tables: documents, pages, labels, benchmark and embeddings.
 
 Each takes a session and the folder, and returns a table.
 """
@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.llm.decontamination import benchmark_leaks
+from cadence.llm.fingerprints import near_fingerprints
+from cadence.llm.hard_negatives import hard_negatives
 from cadence.llm.language_model import score_texts
 from cadence.llm.mixing import mix_sources
 from cadence.llm.page_text import extract_text
@@ -20,6 +22,7 @@ from cadence.llm.sharding import shard_corpus
 from cadence.llm.shingle_join import shingle_groups
 from cadence.llm.token_files import token_index, write_token_files
 from cadence.llm.web_archive import read_archive, write_archive
+from cadence.llm.whitening import whiten
 from cadence.session import work_dir
 
 #: Anyone with this key can link pseudonyms to known values; set your own.
@@ -81,3 +84,20 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def corpus_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The shard and slot of every document, in 24 shards of even size."""
     return shard_corpus(_table(spark, folder, "documents"), 24)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight strongest whitened components of every embedding."""
+    return whiten(_table(spark, folder, "embeddings"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; every seventh has been given a wrong label to learn from."""
+    rows = _table(spark, folder, "embeddings")
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", wrong), F.col("vec_id") % 100 == 0)
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and its group of near copies."""
+    return near_fingerprints(_table(spark, folder, "documents"))
