@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.matching import song_catalogue
-from cadence.plans import analytics, audience, audit, catalogue
+from cadence.plans import analytics, audience, audit, catalogue, recommend
 from cadence.plans.keyed import KeyedStar
+from cadence.session import work_dir
 from cadence.tables import InputTables
 
 
@@ -122,6 +123,11 @@ def songs_played_together(spark: SparkSession, folder: str) -> DataFrame:
     return audience.songs_played_together(keyed_star(spark, folder).facts)
 
 
+def recommend_songs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten songs for every listener that they have not heard, by a model of all plays before the latest week."""
+    return recommend.recommend_songs(keyed_star(spark, folder).facts, work_dir(spark, "recommendations"))
+
+
 def reconcile_star_load(spark: SparkSession, folder: str) -> DataFrame:
     """Per log file, how many lines the keyed star loaded or left out, and why."""
     s = keyed_star(spark, folder)
