@@ -3,7 +3,8 @@
 A line sent again in a later file is the same event, and a line that arrives
 late goes to the day it happened.  Loading files rewrites only the dates that
 they touch, and the store ends the same in whatever order and however often
-they are loaded.
+they are loaded.  The rewritten dates are published together: a load that stops
+midway changes nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,10 @@ from pyspark.sql import types as T
 from cadence.functions.time import epoch_ms_to_timestamp
 from cadence.operators.clean import PLAY_PAGE
 from cadence.schemas import LOG_COLUMNS, LOG_SCHEMA
+from cadence.sinks.published import PublishedTables
 from cadence.sinks.writers import write_partitioned
 
+TABLE = "events"
 # ``on_time``: some file that held the event is dated its day or earlier, or has no date.
 STORE_SCHEMA = T.StructType([
     *LOG_SCHEMA.fields, T.StructField("on_time", T.BooleanType()), T.StructField("event_date", T.DateType())])
@@ -26,9 +29,13 @@ def _dated(events: DataFrame) -> DataFrame:
     return events.select(*LOG_COLUMNS, F.coalesce(file_date <= day, F.lit(True)).alias("on_time"), day.alias("event_date"))
 
 
+def _day_folder(date) -> str:
+    return f"event_date={date or '__HIVE_DEFAULT_PARTITION__'}"
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Every event of the store."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path)
+    return PublishedTables(spark, path).read(TABLE, STORE_SCHEMA)
 
 
 def add_events(events: DataFrame, path: str) -> None:
@@ -37,14 +44,14 @@ def add_events(events: DataFrame, path: str) -> None:
     The dates of the lines, a few for a day's files, come to the driver so
     that only their partitions are read and replaced.
     """
-    spark = events.sparkSession
-    spark.createDataFrame([], STORE_SCHEMA).write.mode("ignore").partitionBy("event_date").parquet(path)
+    store = PublishedTables(events.sparkSession, path)
     new = _dated(events)
-    dates = [row.event_date for row in new.select("event_date").distinct().collect()]
-    touched = F.coalesce(F.col("event_date").isin([d for d in dates if d]), F.lit(None in dates))
-    merged = read_events(spark, path).where(touched).unionByName(new).groupBy(*LOG_COLUMNS, "event_date").agg(
+    days = [_day_folder(row.event_date) for row in new.select("event_date").distinct().collect()]
+    merged = store.read(TABLE, STORE_SCHEMA, days).unionByName(new).groupBy(*LOG_COLUMNS, "event_date").agg(
         F.max("on_time").alias("on_time"))
-    write_partitioned(merged, path, ["event_date"], ["ts"], replace_all=False)
+    folder = store.new_folder(TABLE)
+    write_partitioned(merged, folder, ["event_date"], ["ts"])
+    store.publish({TABLE: {day: f"{folder}/{day}" for day in days}})
 
 
 def events_by_day(stored: DataFrame) -> DataFrame:

@@ -100,9 +100,9 @@ def keyed_time(clean: DataFrame) -> DataFrame:
     return time_rows(clean, "mon0")
 
 
-def keyed_facts(clean: DataFrame, songs: DataFrame, artists: DataFrame) -> DataFrame:
+def keyed_facts(clean: DataFrame, songs: DataFrame, artists: DataFrame, keep=()) -> DataFrame:
     """Clean plays resolved to exactly one song, before ids are assigned
-    (with ``item_in_session``, which orders the ids)."""
+    (with ``item_in_session``, which orders the ids, and the columns in ``keep``)."""
     matched = match_song_exact(clean, song_catalogue(songs, artists))
     return matched.select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
@@ -112,6 +112,7 @@ def keyed_facts(clean: DataFrame, songs: DataFrame, artists: DataFrame) -> DataF
         F.col("itemInSession").alias("item_in_session"),
         "location",
         F.col("userAgent").alias("user_agent"),
+        *keep,
     )
 
 

@@ -30,6 +30,7 @@ from cadence.schemas import (
 )
 from cadence.session import stable
 from cadence.sinks import writers
+from cadence.sinks.published import PublishedTables
 from cadence.sinks.store import TableStore
 from cadence.sources import files, staging
 
@@ -287,27 +288,41 @@ def refresh_from_staging(songs: DataFrame, events: DataFrame) -> dict:
     return facts, dims
 
 
+PUBLISHED = ("songplays", "songs", "artists", "users", "time")
+
+
 def load_refresh_star(spark: SparkSession, song_root: str, log_root: str, store: TableStore,
                       checks: list[dict]) -> DataFrame:
     """Reset every table, empty and reload staging, append the fact,
     truncate-and-load the dimensions, then run the checks in order.
 
-    The check report is written to the store before the gate decides; the
-    job raises :class:`~cadence.plans.quality.QualityCheckError` when a check
-    failed or named an unknown rule.
+    All of this happens in tables of the load's own.  Readers, who use
+    :func:`read_refresh_star`, see the five tables once every check has passed,
+    all at the same moment, and the previous load until then.  The check report
+    is written to the store before the gate decides; the job raises
+    :class:`~cadence.plans.quality.QualityCheckError` when a check failed or
+    named an unknown rule.
     """
-    writers.reset_tables(store, REFRESH_TABLES)
-    store.replace("staging_songs", staging.stage_json_auto(spark, song_root, staging.STAGING_SONGS))
-    store.replace("staging_events", staging.stage_json_paths(
+    published = PublishedTables(spark, store.root)
+    own = TableStore(spark, published.new_folder("refresh_loads"))
+    writers.reset_tables(own, REFRESH_TABLES)
+    own.replace("staging_songs", staging.stage_json_auto(spark, song_root, staging.STAGING_SONGS))
+    own.replace("staging_events", staging.stage_json_paths(
         spark, log_root, target=staging.STAGING_EVENTS_REFRESH, timeformat=None))
-    facts, dims = refresh_from_staging(store.read("staging_songs"), store.read("staging_events"))
-    writers.load_fact_append(store, "songplays", facts)
+    facts, dims = refresh_from_staging(own.read("staging_songs"), own.read("staging_events"))
+    writers.load_fact_append(own, "songplays", facts)
     for name, df in dims.items():
-        writers.load_dimension(store, name, df, "truncate")
-    writers.load_dimension(store, "time", profiles.refresh_time(store.read("songplays")), "truncate")
-    targets = {n: store.read(n) for n in ("songplays", "songs", "artists", "users", "time")}
-    report = quality.run_checks(spark, targets, checks)
+        writers.load_dimension(own, name, df, "truncate")
+    writers.load_dimension(own, "time", profiles.refresh_time(own.read("songplays")), "truncate")
+    report = quality.run_checks(spark, {n: own.read(n) for n in PUBLISHED}, checks)
     store.replace("quality_report", report)
     stored = store.read("quality_report")
     quality.gate(stored)
+    published.publish({f"refresh_{n}": {"all": own.current(n)} for n in PUBLISHED})
     return stored.select("check_id", "target_table", "observed", "passed").orderBy("check_id")
+
+
+def read_refresh_star(spark: SparkSession, store: TableStore) -> dict[str, DataFrame]:
+    """The five tables of the last refresh load that passed its checks; empty before the first."""
+    published = PublishedTables(spark, store.root)
+    return {n: published.read(f"refresh_{n}", REFRESH_TABLES[n]) for n in PUBLISHED}

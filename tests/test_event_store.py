@@ -3,10 +3,13 @@
 import os
 from datetime import date
 
+import pytest
+
 from cadence.operators.clean import clean_plays
 from cadence.plans.backfill import backfill_songplays
 from cadence.plans.event_store import add_events, events_by_day, read_events
 from cadence.plans.keyed import keyed_artists, keyed_songplays, keyed_songs
+from cadence.sinks.published import PublishedTables
 from cadence.sinks.store import TableStore
 from tests.rows import events_df, play, song, songs_df
 
@@ -32,14 +35,39 @@ def test_files_in_any_order_give_the_same_store(spark, scratch):
         assert got == [(day5, 3, 2, late), (day6, 1, 1, 0)], name
 
 
+def files_by_day(spark, path):
+    found = {}
+    for name in read_events(spark, path).inputFiles():
+        found.setdefault(name.split("/")[-2], []).append(name)
+    return found
+
+
 def test_only_touched_dates_are_rewritten(spark, scratch):
     path = os.path.join(scratch, "store")
     add_events(events_df(spark, [play(NOON), play(NOON + DAY)]), path)
-    files = {d: sorted(os.listdir(os.path.join(path, f"event_date={d}"))) for d in ("2018-11-05", "2018-11-06")}
+    before = files_by_day(spark, path)
     add_events(events_df(spark, [play(NOON + 5)]), path)
     add_events(events_df(spark, []), path)
-    assert sorted(os.listdir(os.path.join(path, "event_date=2018-11-06"))) == files["2018-11-06"]
-    assert sorted(os.listdir(os.path.join(path, "event_date=2018-11-05"))) != files["2018-11-05"]
+    after = files_by_day(spark, path)
+    assert set(after) == {"event_date=2018-11-05", "event_date=2018-11-06"}
+    assert after["event_date=2018-11-06"] == before["event_date=2018-11-06"]
+    assert after["event_date=2018-11-05"] != before["event_date=2018-11-05"]
+    assert read_events(spark, path).count() == 3
+
+
+def test_a_load_that_stops_before_publishing_loses_nothing(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "stopped")
+    add_events(events_df(spark, [play(NOON), play(NOON + DAY)]), path)
+    before = sorted(map(tuple, read_events(spark, path).collect()))
+
+    def stop(self, changes):
+        raise RuntimeError("stopped")
+    with monkeypatch.context() as patched:
+        patched.setattr(PublishedTables, "publish", stop)
+        with pytest.raises(RuntimeError):
+            add_events(events_df(spark, [play(NOON + 1)]), path)
+    assert sorted(map(tuple, read_events(spark, path).collect())) == before
+    add_events(events_df(spark, [play(NOON + 1)]), path)
     assert read_events(spark, path).count() == 3
 
 
