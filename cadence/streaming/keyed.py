@@ -19,6 +19,10 @@ Every output of a batch is a slice of that batch's own size; the users
 table and the song counts are merged from the slices (and the stored users)
 when read, so no batch rewrites state that grows with the user base.
 
+Every few batches the earlier slices are compacted: users and song counts
+into one base, plays, time and songplays day by day, so that the files that a
+batch reads don't grow with the number of batches before it.
+
 Outputs of batch ``n`` are written under ``n`` and overwritten on replay;
 progress lives in the stream's checkpoint, so a restart resumes after the
 last committed batch and each file is processed exactly once.
@@ -34,6 +38,7 @@ from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp
 from cadence.operators.clean import clean_plays
 from cadence.plans.keyed import keyed_songplays, keyed_time
+from cadence.plans.loads import KEYED_SCHEMAS
 from cadence.schemas import LOG_COLUMNS, LOG_SCHEMA
 from cadence.session import stable
 from cadence.sources.files import relative_path
@@ -119,12 +124,25 @@ def log_stream(spark: SparkSession, root: str, files_per_batch: int | None = Non
     return lines.select(relative_path(spark, root).alias("log_file"), *LOG_COLUMNS)
 
 
+#: Tables that are kept by event date.
+_DATE = T.StructField("event_date", T.DateType())
+DATED = {
+    "plays": T.StructType([*(f for f in LOG_SCHEMA if f.name in LOG_COLUMNS), _DATE]),
+    "time": T.StructType([*KEYED_SCHEMAS["time"], _DATE]),
+    "songplays": T.StructType([*KEYED_SCHEMAS["songplays"], _DATE]),
+}
+
+
 class KeyedStarStream:
-    """State and outputs of the streaming keyed load under ``root``."""
+    """State and outputs of the streaming keyed load under ``root``.
+
+    After ``compact_every`` batches the next one starts with a compaction.
+    """
 
     def __init__(self, spark: SparkSession, root: str, songs: DataFrame, artists: DataFrame,
-                 stored_users: DataFrame | None = None):
+                 stored_users: DataFrame | None = None, compact_every: int = 16):
         self.spark = spark
+        self.compact_every = compact_every
         self.tables = BatchTables(spark, f"{root}/tables")
         self.checkpoint = f"{root}/checkpoint"
         # The catalogue is fixed for the stream: materialise it once rather
@@ -138,16 +156,14 @@ class KeyedStarStream:
         partitions of the batch's event dates are read: a repeat has the same
         ts, hence the same date.  The dates of one batch are a short list."""
         dated = clean.withColumn("event_date", F.to_date(epoch_ms_to_timestamp("ts")))
-        seen = self.tables.slices_before("plays", batch_id)
-        if seen is None:
-            return dated
         dates = [r[0] for r in dated.select("event_date").distinct().collect()]
-        keys = LOG_COLUMNS + ["event_date"]
-        history = seen.filter(F.col("event_date").isin(dates)).select(*keys)
-        return dated.join(history, keys, "left_anti")
+        history = self.tables.read_days("plays", DATED["plays"], batch_id - 1, dates)
+        return dated.join(history, LOG_COLUMNS + ["event_date"], "left_anti")
 
     def fold(self, batch: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of raw log lines into the star."""
+        if batch_id - 1 - self.tables.base_upto("users", batch_id - 1) >= self.compact_every:
+            self._compact(batch_id - 1)
         # Read twice below, for its dates and for its new plays: parse the files once.
         clean = stable(clean_plays(batch))
         new = self._new_plays(clean, batch_id)
@@ -156,11 +172,12 @@ class KeyedStarStream:
         # may have no new plays, and an empty slice has no file to infer from.
         new = self.tables.read_slice("plays", batch_id, new.schema).select(*LOG_COLUMNS)
 
-        self.tables.write_slice("time", batch_id, keyed_time(new))
+        day = F.to_date("start_time").alias("event_date")
+        self.tables.write_slice("time", batch_id, keyed_time(new).select("*", day), ["event_date"])
         progress = self.tables.snapshot_before("progress", batch_id)
         top = progress.first()["max_songplay_id"] if progress is not None else 0
-        facts = keyed_songplays(new, self.songs, self.artists, (top or 0) + 1)
-        self.tables.write_slice("songplays", batch_id, facts)
+        facts = keyed_songplays(new, self.songs, self.artists, (top or 0) + 1).select("*", day)
+        self.tables.write_slice("songplays", batch_id, facts, ["event_date"])
         written = self.tables.read_slice("songplays", batch_id, facts.schema)
         new_top = written.agg(F.max("songplay_id")).first()[0]
         self.tables.write_snapshot(
@@ -199,16 +216,18 @@ class KeyedStarStream:
         return rows.groupBy("user_id").agg(F.sum("count_songs").alias("count_songs"))
 
     def compact(self) -> None:
-        """Fold every committed batch's users and song-count slices into a
-        base, so reads merge the base and later slices only.  Run it between
-        stream runs."""
-        last = [self.tables.last_batch("users"), self.tables.last_batch("song_counts")]
-        if None in last:
-            return
-        upto = min(last)
-        state = merge_users_state(*self.tables.merged_parts("users", upto))
-        self.tables.write_base("users", upto, state)
+        """Compact all batches but the last, which may be replayed.  Run it between stream runs, if at all."""
+        last = self.tables.last_batch("song_counts")
+        if last:
+            self._compact(last - 1)
+
+    def _compact(self, upto: int) -> None:
+        for name, schema in DATED.items():
+            self.tables.compact_days(name, schema, upto)
         self.tables.write_base("song_counts", upto, self._song_counts(upto))
+        # The users' base is written last: the others are complete wherever it is.
+        users = self.tables.merged_parts("users", upto)
+        self.tables.write_base("users", upto, merge_users_state(*users or [self.spark.createDataFrame([], USERS_STATE)]))
 
     def users(self) -> DataFrame:
         """The users table: stored users merged with every batch's slice."""
@@ -223,4 +242,5 @@ class KeyedStarStream:
             F.desc("count_songs"), "user_id")
 
     def table(self, name: str) -> DataFrame:
-        return self.tables.slices_before(name).drop("batch_id")
+        """``plays``, ``time`` or ``songplays`` of all batches."""
+        return self.tables.read_days(name, DATED[name]).drop("event_date")
