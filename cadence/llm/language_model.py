@@ -9,9 +9,10 @@ and reads every text once.
 
 Probabilities are interpolated.  After the words h, a word w seen c(hw) times
 has probability (c(hw) + k p) / (c(h) + k), where p is its probability after h
-without the oldest word.  Without context, words never seen in training
-together get the share of words seen once, and known words share the rest by
-count.
+without the oldest word.  Without context, known words have a share by count,
+and the words of the texts that training lacks share what is left, which is the
+part of words seen once, evenly.  So the chances of all words of the texts add
+up to one.
 """
 
 from __future__ import annotations
@@ -82,12 +83,13 @@ def _unpacked(row: dict) -> np.ndarray:
 _REQUEST = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "block": pa.int64(), "keys": pa.binary(),
                       "counts": pa.binary(), "kind": pa.string()})
 _REQUEST_SQL = "bucket long, size int, block long, keys binary, counts binary, kind string"
-#: ``more`` has a bit for each key sent, set where other blocks add to its count.  The last three are set in one row
+#: ``more`` has a bit for each key sent, set where other blocks add to its count.  The last four are set in one row
 #: per task that adds up single words, and sum to those of the corpus.
 _ANSWER = pa.schema({"bucket": pa.int64(), "size": pa.int32(), "block": pa.int64(), "more": pa.binary(), "counts": pa.binary(),
-                     "kind": pa.string(), "n_train": pa.int64(), "n_words": pa.int64(), "n_once": pa.int64()})
+                     "kind": pa.string(), "n_train": pa.int64(), "n_words": pa.int64(), "n_once": pa.int64(), "n_new": pa.int64()})
 _ANSWER_SQL = ("bucket long, size int, block long, more binary, counts binary, kind string, "
-               "n_train long, n_words long, n_once long")
+               "n_train long, n_words long, n_once long, n_new long")
+_SUMS = ["n_train", "n_words", "n_once", "n_new"]
 
 
 def _count(order: int, buckets: int):
@@ -116,16 +118,20 @@ def _add_up(requests: pa.Table) -> pa.Table:
     if where["size"] == 1:
         totals = totals[distinct != grams(np.array([_START]), 1)[0]]
         rows.append({"n_train": int(totals.sum()), "n_words": int(np.count_nonzero(totals)),
-                     "n_once": int(np.count_nonzero(totals == 1))})
+                     "n_once": int(np.count_nonzero(totals == 1)), "n_new": int(np.count_nonzero(totals == 0))})
     return pa.Table.from_pylist(rows, _ANSWER)
 
 
-def _automaton(tokens: _Tokens, counts: list[np.ndarray], n_train: int, n_once: int, weight: float) -> tuple[BackoffAutomaton, np.ndarray]:
-    """The model over a block's words, and each distinct word's number by position."""
+def word_chances(counts: np.ndarray, n_train: int, n_once: int, n_new: int) -> np.ndarray:
+    """Chances of words without context, from their training counts."""
+    left = (n_once + 1) / (n_train + 2) if n_new and n_train else float(n_new > 0)
+    return np.where(counts > 0, (1 - left) * counts / max(1, n_train), left / max(1, n_new))
+
+
+def _automaton(tokens: _Tokens, counts: list[np.ndarray], chance: np.ndarray, weight: float) -> tuple[BackoffAutomaton, np.ndarray]:
+    """The model over a block's words, of which ``chance`` holds the chances without context, and the state after each."""
     model = BackoffAutomaton()
     order, word = len(counts), tokens.numbers[0]
-    unseen = (n_once + 1) / (n_train + 2)
-    chance = np.where(counts[0] > 0, (1 - unseen) * counts[0] / max(1, n_train), unseen)
     # States are numbered by n-gram length; an n-gram that training lacks has none.
     first, states = 1, []
     for size in range(order - 1):
@@ -156,7 +162,7 @@ def _automaton(tokens: _Tokens, counts: list[np.ndarray], n_train: int, n_once:
     return model, states[0] if order > 1 else np.zeros(len(tokens.keys[0]), np.int64)
 
 
-def score_texts(docs: DataFrame, trained: Column, order: int = 2, weight: float = 20.0, smoothing: float = 0.1,
+def score_texts(docs: DataFrame, trained: Column, order: int = 3, weight: float = 20.0, smoothing: float = 0.1,
                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probabilities of every row's text: id, held_out, n_tokens, n_known, train_tokens, base_score, score.
 
@@ -176,7 +182,7 @@ def score_texts(docs: DataFrame, trained: Column, order: int = 2, weight: float
     requests = dealt.groupBy("block").applyInArrow(_count(order, blocks), _REQUEST_SQL)
     slices = requests.groupBy("bucket", "size").applyInArrow(_add_up, _ANSWER_SQL)
     slices = stored(slices, "model")
-    n_train, n_words, n_once = (n or 0 for n in slices.agg(F.sum("n_train"), F.sum("n_words"), F.sum("n_once")).first())
+    n_train, n_words, n_once, n_new = (n or 0 for n in slices.agg(*map(F.sum, _SUMS)).first())
 
     def scored(block: pa.Table, answers: pa.Table) -> pa.Table:
         held_out = ~block.column("trained").to_numpy()
@@ -191,7 +197,7 @@ def score_texts(docs: DataFrame, trained: Column, order: int = 2, weight: float
         seen = counts[0][tokens.numbers[0][read]]
         base = log10((seen + smoothing) / (n_train + smoothing * (n_words + 1)))
         text, texts = tokens.text[read], len(held_out)
-        model, states = _automaton(tokens, counts, n_train, n_once, weight)
+        model, states = _automaton(tokens, counts, word_chances(counts[0], n_train, n_once, n_new), weight)
         words, scores = tokens.numbers[0], []
         for a, b in zip(tokens.bounds[:-1].tolist(), tokens.bounds[1:].tolist()):
             scores.append(model.score(words[a + 1:b].tolist(), int(states[words[a]])))
@@ -202,6 +208,6 @@ def score_texts(docs: DataFrame, trained: Column, order: int = 2, weight: float
             "score": pa.array(scores, pa.float64())})
 
     kind = dict(docs.select(F.col(id_col).alias("id")).dtypes)["id"]
-    return dealt.groupBy("block").cogroup(slices.where("block is not null").drop("n_train", "n_words", "n_once").groupBy("block")).applyInArrow(
+    return dealt.groupBy("block").cogroup(slices.where("block is not null").drop(*_SUMS).groupBy("block")).applyInArrow(
         scored, f"`{id_col}` {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 

@@ -3,7 +3,8 @@
 Documents are ordered by the hash of their text, so equal texts are
 neighbours and stay in one shard.  The shards are runs of this order.  The
 smallest shard capacity that still fits everything is found by binary search,
-each capacity being tried by filling shards greedily.  The search runs on
+each capacity being tried by filling shards greedily.  Copies of one text that
+exceed it have a shard to themselves, and the others stay even.  The search runs on
 sums over ranges of hashes, which are split further only where a cut may
 fall, so the driver sees a bounded number of sums at any corpus size.
 """
@@ -38,7 +39,7 @@ def _sums(sized: DataFrame, shift: int) -> list[HashRange]:
 
 
 def fill(sizes: list[int], capacity: int) -> list[int]:
-    """Where each shard starts when each takes as many of the ordered sizes as it can hold."""
+    """Where each shard starts when each takes as many of the ordered sizes as it can hold, or one that is larger."""
     starts, held = [0], 0
     for at, size in enumerate(sizes):
         if held + size > capacity and held:
@@ -48,9 +49,19 @@ def fill(sizes: list[int], capacity: int) -> list[int]:
     return starts
 
 
-def smallest_capacity(sizes: list[int], shards: int) -> int:
-    """The least capacity at which the ordered sizes fit into the shards."""
-    low, high = max(max(sizes), -(-sum(sizes) // shards)), sum(sizes)
+def _least(sizes: list[int], atoms: list[int], shards: int) -> int:
+    """A capacity below which the sizes can't fit: the average, without the atoms that exceed it and their shards."""
+    rest = sum(sizes)
+    for size in sorted(atoms, reverse=True):
+        if size * shards <= rest or shards == 1:
+            break
+        rest, shards = rest - size, shards - 1
+    return -(-rest // shards)
+
+
+def smallest_capacity(sizes: list[int], shards: int, least: int = 1) -> int:
+    """The least capacity, ``least`` or more, at which the ordered sizes fit into the shards, larger ones alone."""
+    low, high = least, max(least, sum(sizes))
     while low < high:
         middle = (low + high) // 2
         if len(fill(sizes, middle)) <= shards:
@@ -62,6 +73,8 @@ def smallest_capacity(sizes: list[int], shards: int) -> int:
 
 def _may_be_cut(ranges: list[HashRange], capacity: int, shards: int) -> list[HashRange]:
     """Ranges of several hashes in which a cut of the best partition may fall."""
+    # A single hash that exceeds the capacity fills a shard.
+    ranges = [r._replace(size=min(r.size, capacity)) if r.single else r for r in ranges]
     total, at, found = sum(r.size for r in ranges), 0, []
     for r in ranges:
         # Cut k lies where k shards can reach and the other shards can hold the rest.
@@ -78,8 +91,8 @@ def shard_starts(sized: DataFrame, shards: int) -> list[int]:
     while ranges:
         ranges.sort()
         sizes = [r.size for r in ranges]
-        capacity = smallest_capacity(sizes, shards)
-        least = max(-(-sum(sizes) // shards), max((r.size for r in ranges if r.single), default=0))
+        least = _least(sizes, [r.size for r in ranges if r.single], shards)
+        capacity = smallest_capacity(sizes, shards, max(least, max((r.size for r in ranges if not r.single), default=0)))
         split = [] if capacity == least else _may_be_cut(ranges, capacity, shards)
         if not split:
             return [ranges[at].low for at in fill(sizes, capacity)[1:]]
@@ -96,7 +109,8 @@ def shard_corpus(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text
 
     A row's size is the bytes of its text in UTF-8 plus 8; a null text counts
     as empty.  The largest shard is as small as it can be with equal texts
-    together and the texts in hash order.  ``slot`` numbers a shard's rows
+    together and the texts in hash order, and so is the largest of those that
+    hold several texts.  ``slot`` numbers a shard's rows
     from 0 by id.  ``law`` is ``bytes``: shards are even in size, so a further
     shard would move many rows, and ``grown_shard`` is null.  Fewer texts than
     shards leave the last shards empty.

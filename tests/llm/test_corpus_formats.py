@@ -4,6 +4,7 @@ import collections
 import io
 import math
 import os
+import random
 import re
 import zlib
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cadence.llm.language_model import _automaton, _Tokens, score_texts
+from cadence.llm.language_model import _automaton, _Tokens, score_texts, word_chances
 from cadence.llm.page_text import extract_text, page_text
 from cadence.llm.pseudonyms import pseudonymise
 from cadence.llm.token_files import read_sequence, token_index, write_token_files
@@ -82,13 +83,48 @@ def test_base_scores_and_gain_on_held_out_texts(spark, docs):
     assert sum(r.score for r in rows.values()) > sum(r.base_score for r in rows.values())
 
 
+def expected_score(tokens, trained, order, weight):
+    """Log10 probability of each text by the formula, counting n-grams in plain Python."""
+    counts = collections.Counter()
+    for i in trained:
+        own = ["<start>", *tokens[i]]
+        counts.update(tuple(own[a:a + size]) for size in range(1, order + 1) for a in range(len(own) - size + 1))
+    words = {w for own in tokens.values() for w in own}
+    known = {w: counts[w,] for w in words if counts[w,]}
+    n, once = sum(known.values()), sum(c == 1 for c in known.values())
+    new = len(words) - len(known)
+    left = (once + 1) / (n + 2) if new else 0
+
+    def chance(before, word):
+        if not before:
+            return (1 - left) * known[word] / n if word in known else left / new
+        shorter = chance(before[1:], word)
+        return (counts[*before, word] + weight * shorter) / (counts[before] + weight)
+    scores = {}
+    for i, own in tokens.items():
+        own = ["<start>", *own]
+        scores[i] = sum(math.log10(chance(tuple(own[max(0, at - order + 1):at]), own[at])) for at in range(1, len(own)))
+    return scores
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_scores_equal_the_formula(spark, order, monkeypatch):
+    monkeypatch.setattr("cadence.llm.language_model.BLOCK_BYTES", 500)
+    rng = random.Random(order)
+    texts = {i: rng.choices(["a", "b", "c", "d", *(f"new{i}x{k}" for k in range(2))], [9, 5, 2, 1, 0.3, 0.3], k=rng.randrange(30)) for i in range(60)}
+    table = spark.createDataFrame([(i, " ".join(own)) for i, own in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in score_texts(table, F.col("doc_id") % 3 != 0, order=order).collect()}
+    expected = expected_score({i: [*own, "<end>"] for i, own in texts.items()}, [i for i in texts if i % 3], order, 20.0)
+    assert found == pytest.approx(expected)
+
+
 def test_chances_of_all_next_words_sum_to_one():
-    texts = pa.chunked_array([["a b a c b a b b c a", "c c a", "unseen"]])
+    texts = pa.chunked_array([["a b a c b a b b c a", "c c a", "unseen other words"]])
     tokens = _Tokens(texts, np.array([True, True, False]), 2)
-    start, end, *words = (tokens.numbers[0][at] for at in (0, 11, 1, 2, 4, 18))
+    start, end, *words = (tokens.numbers[0][at] for at in (0, 11, 1, 2, 4, 18, 19, 20))
     n_train = int(tokens.counts[0].sum() - tokens.counts[0][start])
-    model, states = _automaton(tokens, tokens.counts, n_train, n_once=0, weight=3.0)
-    for before in (start, *words[:3]):
+    model, states = _automaton(tokens, tokens.counts, word_chances(tokens.counts[0], n_train, n_once=0, n_new=3), weight=3.0)
+    for before in (start, *words):
         total = sum(10 ** model.score([int(word)], int(states[before])) for word in (end, *words))
         assert total == pytest.approx(1)
 

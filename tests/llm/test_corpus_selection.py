@@ -112,13 +112,38 @@ def test_shards_are_as_even_as_the_order_allows(spark):
     assert shard_corpus(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def cut_anywhere(sizes, shards):
+    """The (largest shard, largest shard of several sizes) of every way to cut the ordered sizes."""
+    for cut in itertools.combinations_with_replacement(range(len(sizes) + 1), shards - 1):
+        parts = [sizes[a:b] for a, b in itertools.pairwise([0, *cut, len(sizes)])]
+        yield max(map(sum, parts)), max((sum(part) for part in parts if len(part) > 1), default=0)
+
+
 def test_smallest_capacity_is_the_least_that_fits():
     rng = random.Random(2)
-    for _ in range(50):
-        sizes, shards = [rng.randrange(8, 60) for _ in range(rng.randrange(1, 9))], rng.randrange(1, 5)
-        cuts = itertools.combinations_with_replacement(range(len(sizes) + 1), shards - 1)
-        best = min(max(sum(sizes[a:b]) for a, b in itertools.pairwise([0, *cut, len(sizes)])) for cut in cuts)
-        assert smallest_capacity(sizes, shards) == best and len(fill(sizes, best)) <= shards
+    for _ in range(80):
+        sizes, shards = [rng.choice([rng.randrange(8, 60), 200]) for _ in range(rng.randrange(1, 9))], rng.randrange(1, 5)
+        capacity = smallest_capacity(sizes, shards)
+        starts = fill(sizes, capacity)
+        parts = [sizes[a:b] for a, b in itertools.pairwise([*starts, len(sizes)])]
+        ways = list(cut_anywhere(sizes, shards))
+        assert len(starts) <= shards and max(map(sum, parts)) == min(largest for largest, _ in ways)
+        assert max((sum(part) for part in parts if len(part) > 1), default=0) <= min(several for _, several in ways)
+
+
+@pytest.mark.parametrize("copies", [1, 300])
+def test_shards_stay_even_beside_a_much_copied_text(spark, copies):
+    rng = random.Random(7)
+    texts = ["copied " * 20] * copies + [" ".join(f"w{rng.randrange(400)}" for _ in range(rng.randrange(20, 40))) for _ in range(600)]
+    rows = shard_corpus(spark.createDataFrame(enumerate(texts), "doc_id long, text string")).collect()
+    sizes, of_text = [0] * 24, {}
+    for r in rows:
+        sizes[r.shard] += r.size
+        of_text.setdefault((r.text_crc32, r.shard), []).append(r.size)
+    copied = max(sum(own) for own in of_text.values())
+    others = sorted(sizes)[:-1] if copies > 1 else sizes
+    assert min(sizes) > 0 and max(sizes) == max(copied, max(others))
+    assert max(others) < 1.15 * sum(others) / len(others)
 
 
 def edits(a, b):
