@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.schemas import CSV_SCHEMA, LOG_SCHEMA, SONG_SCHEMA
+from cadence.sources.split_csv import csv_records, scan_lines
 
 
 def qualified(spark: SparkSession, root: str) -> str:
@@ -82,23 +83,27 @@ def infer_json_schema(spark: SparkSession, root: str, sampling_ratio: float = 1.
     return spark.createDataFrame(rows, "column_name string, spark_type string")
 
 
+_CSV = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "mode": "PERMISSIVE"}
+
+
 def scan_event_csv(spark: SparkSession, root: str, multiline: bool = True) -> DataFrame:
     """Every ``*.csv`` file under ``root``: one row per data line with the 17
     fields as text (empty fields as null), plus ``csv_file`` and ``line_no``
     (the header is line 1).  Quotes are doubled inside quoted fields and
-    spaces are kept.  Quoted fields may hold line breaks, so each file is read
-    in one task and line numbers count records; for large files that hold
-    none, ``multiline=False`` splits files across tasks."""
-    reader = (
-        _reader(spark, CSV_SCHEMA, "*.csv")
-        .option("header", "true").option("escape", '"').option("encoding", "UTF-8")
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("multiLine", "true" if multiline else "false").option("mode", "PERMISSIVE")
-    )
-    raw = reader.csv(root)
-    return number_lines(raw.select(
-        "*", relative_path(spark, root).alias("csv_file"), F.col("_metadata.file_block_start").alias("_block"),
-    ))
+    spaces are kept.  Quoted fields may hold line breaks, and line numbers
+    count records (see :mod:`cadence.sources.split_csv`); for files without
+    such breaks ``multiline=False`` spares the pass that finds them.  Large
+    files are split across tasks either way."""
+    if not multiline:
+        reader = _reader(spark, CSV_SCHEMA, "*.csv").options(header="true", encoding="UTF-8", **_CSV)
+        return number_lines(reader.csv(root).select(
+            "*", relative_path(spark, root).alias("csv_file"), F.col("_metadata.file_block_start").alias("_block")))
+    lines = scan_lines(spark, root, "*.csv").select(
+        "value", relative_path(spark, root).alias("file"), F.col("_metadata.file_block_start").alias("part"))
+    fields = F.from_csv(F.rtrim("text", F.lit("\r")), ", ".join(f"{c} string" for c in CSV_SCHEMA.names), {"multiLine": "true", **_CSV})
+    return csv_records(lines).where("number > 1").select(
+        F.col("file").alias("csv_file"), F.col("number").cast("int").alias("line_no"), fields.alias("fields")).select(
+        "csv_file", "line_no", "fields.*")
 
 
 def number_lines(scanned: DataFrame, file_col: str = "csv_file", first_line: int = 2) -> DataFrame:

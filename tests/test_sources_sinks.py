@@ -4,6 +4,7 @@ here is made up for the tests."""
 import csv
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -304,3 +305,32 @@ def test_query_first_load_answers_lookups(spark, scratch):
     assert answer("plays_by_session", "artist", "song") == [("A", "one")]
     assert answer("plays_by_user_session", "item_in_session", "song") == [(0, "one"), (1, "two")]
     assert answer("listeners_by_song", "user_id") == [(7,)]
+
+
+@pytest.mark.parametrize("batch", [3, 10_000])
+def test_event_csv_with_line_breaks_is_read_by_several_tasks(spark, scratch, batch):
+    rng = random.Random(batch)
+    root = os.path.join(scratch, "csv_split_breaks")
+    expected = []
+    for name in ("a.csv", "sub/b.csv", "header only.csv"):
+        path = os.path.join(root, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as f:
+            w = csv.writer(f, lineterminator=rng.choice(["\r\n", "\n"]))
+            w.writerow(CSV_COLUMNS)
+            for i in range(0 if "only" in name else 400):
+                title = "".join(rng.choices(["\n", '"', "x, y", "é", "\n\n"], [2, 1, 9, 3, 1], k=rng.choice([1, 3, 9, 2500 if i % 150 == 7 else 2])))
+                w.writerow([title if c == "song" else f"v{i}" for c in CSV_COLUMNS])
+                expected.append((name, i + 2, title, f"v{i}"))
+            f.write("\n\n")
+    old = {key: spark.conf.get(key) for key in ("spark.sql.files.maxPartitionBytes", "spark.sql.execution.arrow.maxRecordsPerBatch")}
+    for key, value in zip(old, ("3000", str(batch))):
+        spark.conf.set(key, value)
+    try:
+        df = files.scan_event_csv(spark, root)
+        rows = [(r.csv_file, r.line_no, r.song, r.userId) for r in df.collect()]
+        assert df.rdd.getNumPartitions() > 20
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    assert sorted(rows) == sorted(expected)
