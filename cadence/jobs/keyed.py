@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.matching import song_catalogue
-from cadence.plans import analytics, audience, audit, catalogue, recommend
+from cadence.plans import analytics, audience, audit, catalogue, charts, recommend
 from cadence.plans.keyed import KeyedStar
 from cadence.session import work_dir
 from cadence.tables import InputTables
@@ -137,3 +137,25 @@ def reconcile_star_load(spark: SparkSession, folder: str) -> DataFrame:
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The first five rows of every table of the keyed star."""
     return audit.preview_tables(keyed_star(spark, folder).tables(), audit.STAR_KEYS)
+
+
+def weekly_song_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred most played songs of each week, with last week's position, peak and weeks on the chart."""
+    s = keyed_star(spark, folder)
+    return charts.weekly_song_chart(s.facts, s.songs, s.artists)
+
+
+def artist_payouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each artist's part of a month's subscriptions, by all seconds together and listener by listener."""
+    s = keyed_star(spark, folder)
+    return charts.artist_payouts(s.facts, s.songs)
+
+
+def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
+    """The most plays that ran at once in every hour, and when."""
+    return charts.peak_concurrent_plays(keyed_star(spark, folder).clean)
+
+
+def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, free listeners, those who opened the upgrade page, and those who then upgraded."""
+    return audience.upgrade_funnel(keyed_star(spark, folder).events)

@@ -146,3 +146,53 @@ SELECT artist_id, CAST(date_trunc('week', start_time) AS DATE) AS week_start, co
        count(DISTINCT user_id) AS listeners
 FROM k_songplays GROUP BY 1, 2
 """
+
+WEEKLY_SONG_CHART_SQL = KEYED_TABLES + """
+, counted AS (
+  SELECT CAST(date_trunc('week', start_time) AS DATE) AS week, song_id, count(*) AS plays FROM k_songplays GROUP BY 1, 2
+), chart AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY week ORDER BY plays DESC, song_id) AS INTEGER) AS position FROM counted
+  QUALIFY position <= 100)
+SELECT c.week, c.position, c.song_id, s.title, a.name AS artist_name, c.plays,
+       (SELECT b.position FROM chart b WHERE b.song_id = c.song_id AND b.week = c.week - 7) AS last_week,
+       (SELECT min(b.position) FROM chart b WHERE b.song_id = c.song_id AND b.week <= c.week) AS peak,
+       (SELECT CAST(count(*) AS INTEGER) FROM chart b WHERE b.song_id = c.song_id AND b.week <= c.week) AS weeks_on_chart
+FROM chart c JOIN k_songs s USING (song_id) JOIN k_artists a ON a.artist_id = s.artist_id
+"""
+
+ARTIST_PAYOUTS_SQL = KEYED_TABLES + """
+, heard AS (
+  SELECT CAST(date_trunc('month', start_time) AS DATE) AS month, user_id, f.artist_id, CAST(duration AS DOUBLE) AS seconds
+  FROM k_songplays f JOIN k_songs s USING (song_id) WHERE level = 'paid' AND user_id IS NOT NULL AND duration > 0
+), months AS (SELECT month, sum(seconds) AS seconds, count(DISTINCT user_id) AS users FROM heard GROUP BY 1
+), own AS (SELECT *, seconds / sum(seconds) OVER (PARTITION BY month, user_id) AS part FROM heard)
+SELECT month, artist_id, sum(own.seconds) / any_value(m.seconds) AS pooled_share, sum(part) / any_value(users) AS listener_share
+FROM own JOIN months m USING (month) GROUP BY 1, 2
+"""
+
+# At each candidate moment, the start of an hour or of a play, all plays that run are counted.
+PEAK_CONCURRENT_PLAYS_SQL = KEYED_TABLES + """
+, runs AS (
+  SELECT ts * 100 AS a, ts * 100 + CAST(CAST(length AS DECIMAL(18,5)) * 100000 AS BIGINT) AS b FROM clean
+  WHERE CAST(length AS DECIMAL(18,5)) > 0 AND CAST(length AS DECIMAL(18,5)) <= 86400
+), moments AS (
+  SELECT DISTINCT a AS t FROM runs
+  UNION SELECT DISTINCT h * 360000000 FROM (SELECT unnest(range(a // 360000000 + 1, (b - 1) // 360000000 + 1)) AS h FROM runs)
+), counted AS (
+  SELECT t, (SELECT count(*) FROM runs WHERE a <= t) - (SELECT count(*) FROM runs WHERE b <= t) AS running FROM moments)
+SELECT make_timestamp(t // 360000000 * 3600000000) AS hour, max(running) AS peak,
+       make_timestamp(CAST(arg_max(t, running * 1e15 - t // 100 % 3600000) AS BIGINT) * 10) AS peak_at
+FROM counted GROUP BY t // 360000000
+"""
+
+UPGRADE_FUNNEL_SQL = """
+WITH e AS (SELECT *, CAST(date_trunc('week', make_timestamp(ts * 1000)) AS DATE) AS week FROM event_log WHERE userId <> ''),
+opened AS (SELECT * FROM e WHERE page = 'Upgrade' AND level = 'free'),
+submitted AS (
+  SELECT DISTINCT o.week, o.userId FROM opened o JOIN e s ON s.userId = o.userId AND s.page = 'Submit Upgrade'
+  AND s.ts - o.ts BETWEEN 0 AND 604800000)
+SELECT week, count(DISTINCT userId) AS free_users,
+       (SELECT count(DISTINCT userId) FROM opened o WHERE o.week = e.week) AS opened,
+       (SELECT count(*) FROM submitted s WHERE s.week = e.week) AS submitted
+FROM e WHERE level = 'free' GROUP BY week
+"""

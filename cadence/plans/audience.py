@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp
+from cadence.plans.charts import week_of
 
 
 def weekly_retention(clean: DataFrame) -> DataFrame:
@@ -45,3 +46,24 @@ def songs_played_together(songplays: DataFrame, top: int = 10) -> DataFrame:
     best = Window.partitionBy("song_id").orderBy(F.desc("sessions"), "other_song_id")
     ranked = counts.select(both, "sessions").select("pair.*", "sessions").withColumn("rank", F.row_number().over(best))
     return ranked.where(F.col("rank") <= top).select("song_id", "rank", "other_song_id", "sessions")
+
+
+def upgrade_funnel(events: DataFrame) -> DataFrame:
+    """Free listeners per week, how many opened the upgrade page, and how many then upgraded: week, free_users, opened, submitted.
+
+    An upgrade counts up to seven days after the page was opened, also in the
+    next week.  Within a week it is enough to compare the first opening with
+    the last upgrade, and between two weeks the last opening with the first
+    upgrade, so every listener comes down to one row per week.
+    """
+    day = F.to_date(epoch_ms_to_timestamp("ts"))
+    opened = F.when((F.col("page") == "Upgrade") & (F.col("level") == "free"), F.col("ts"))
+    upgraded = F.when(F.col("page") == "Submit Upgrade", F.col("ts"))
+    weeks = events.where("userId <> ''").groupBy("userId", week_of(day).alias("week")).agg(
+        F.bool_or(F.col("level") == "free").alias("free"), F.min(opened).alias("first_open"), F.max(opened).alias("last_open"),
+        F.min(upgraded).alias("first_upgrade"), F.max(upgraded).alias("last_upgrade"))
+    after = weeks.where("first_upgrade is not null").select(
+        "userId", F.date_sub("week", 7).alias("week"), F.col("first_upgrade").alias("next_upgrade"))
+    submitted = (F.col("first_open") <= F.col("last_upgrade")) | (F.col("last_open") + 7 * 86_400_000 >= F.col("next_upgrade"))
+    return weeks.where("free").join(after, ["userId", "week"], "left").groupBy("week").agg(
+        F.count("*").alias("free_users"), F.count("first_open").alias("opened"), F.count_if(submitted).alias("submitted"))
