@@ -6,6 +6,7 @@ Each takes a session and the folder, and returns a table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from cadence.llm.web_archive import read_archive, write_archive
 from cadence.llm.whitening import whiten
 from cadence.session import work_dir
 
-#: Anyone with this key can link pseudonyms to known values; set your own.
+#: Whoever has the key can link pseudonyms to known values.  Without one, each run takes a random key.
 KEY_VARIABLE = "CADENCE_PSEUDONYM_KEY"
 
 
@@ -35,7 +36,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by pseudonyms of the same format."""
-    return pseudonymise(_table(spark, folder, "documents"), os.environ.get(KEY_VARIABLE, "no secret"))
+    return pseudonymise(_table(spark, folder, "documents"), os.environ.get(KEY_VARIABLE) or secrets.token_hex(32))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 The tree is built tag by tag with the end tags that HTML lets authors leave
 out.  An element is laid out as soon as it closes, from its children's
-layouts, so depth costs no recursion.
+layouts, so depth costs no recursion.  Elements nested deeper than on any
+common page only start new lines, and indents and columns have limits, so time
+and output stay in proportion to the page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -29,7 +32,14 @@ _ENDS = {"li": ({"li"}, LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"
          "optgroup": ({"option", "optgroup"}, {"select"}), "tr": ({"tr", "caption"}, {"table"}), "td": (CELLS, {"tr", "table"}),
          "th": (CELLS, {"tr", "table"})} | {tag: (ROWS | {"tr", "caption"}, {"table"}) for tag in ROWS}
 _ENDS_PARAGRAPH = (LINES | SPACED | {"hr"}) - {"option", "optgroup", "caption", "summary", "legend"}
-_UNSEEN = re.compile(r"(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))", re.I)
+_BLOCKS = LINES | SPACED | ROWS | {"tr"}
+_GONE, _VISIBILITY = re.compile(r"display\s*:\s*none", re.I), re.compile(r"visibility\s*:\s*(\w+)", re.I)
+#: Levels of elements that are laid out, and of lists that are indented.
+DEEPEST, INDENTED = 100, 8
+#: A column is as wide as its widest cell, but no wider than this, or than so many times its average cell.
+COLUMN, OUTLIER = 40, 4
+#: Cells over several rows that are kept track of at once.
+SPANS = 40
 _BLANKS = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -45,6 +55,7 @@ class _Block(NamedTuple):
 class _Cell(NamedTuple):
     text: str
     width: int
+    height: int
 
 
 class _Row(NamedTuple):
@@ -52,14 +63,25 @@ class _Row(NamedTuple):
 
 
 class _Element:
-    __slots__ = ("tag", "attributes", "content", "hidden", "raw", "number")
-
-    def __init__(self, tag: str, attributes: dict, parent: _Element | None):
-        self.tag, self.attributes, self.content, self.number = tag, attributes, [], 0
-        self.hidden = (parent is not None and parent.hidden) or tag in HIDDEN or "hidden" in attributes or bool(
-            _UNSEEN.search(attributes.get("style") or ""))
+    """``gone`` elements have no place on the page; ``hidden`` ones show no text of their own."""
+
+    __slots__ = ("tag", "attributes", "content", "gone", "hidden", "raw", "number", "flat")
+
+    def __init__(self, tag: str, attributes: dict, parent: _Element | None, flat: bool = False):
+        self.tag, self.attributes, self.number, self.flat = tag, attributes, 0, flat
+        self.content = parent.content if flat else []
+        style = attributes.get("style") or ""
+        self.gone = (parent is not None and parent.gone) or tag in HIDDEN or "hidden" in attributes or bool(_GONE.search(style)) or (
+            tag == "dialog" and "open" not in attributes)
+        shown = _VISIBILITY.findall(style)
+        invisible = shown[-1].lower() in ("hidden", "collapse") if shown else parent is not None and parent.hidden
+        self.hidden = self.gone or invisible
         self.raw = tag in ("pre", "textarea") or (parent is not None and parent.raw)
 
+    def end_line(self) -> None:
+        if self.content and not isinstance(self.content[-1], _Break):
+            self.content.append(_Break())
+
 
 def _flow(element: _Element) -> str:
     """The content from top to bottom: runs of text, and blocks with the larger of two neighbours' gaps between them."""
@@ -84,36 +106,70 @@ def _flow(element: _Element) -> str:
     return "".join(("\n" * max(part.gap, before.gap) if before else "") + part.text for before, part in zip([None, *parts], parts))
 
 
+def _placed(rows: list[list[_Cell]]) -> Iterator[list[tuple[int, _Cell]]]:
+    """Each row's cells with their first columns, which cells of earlier rows may push to the right."""
+    spans: list[tuple[int, int, int]] = []
+    for number, row in enumerate(rows):
+        spans = sorted(span for span in spans if span[2] > number)
+        at, placed, taken = 0, [], iter([*spans, (1 << 60, 0, 0)])
+        start, stop, _ = next(taken)
+        for cell in row:
+            while start < at + cell.width:
+                at = max(at, stop)
+                start, stop, _ = next(taken)
+            placed.append((at, cell))
+            if cell.height > 1 and len(spans) < SPANS:
+                spans.append((at, at + cell.width, number + cell.height))
+            at += cell.width
+        yield placed
+
+
 def _table(element: _Element) -> str:
     """Rows as lines whose columns start at the same place; other content, as captions, above them."""
-    rows = [piece.cells for piece in element.content if isinstance(piece, _Row)]
+    rows = list(_placed([piece.cells for piece in element.content if isinstance(piece, _Row)]))
     element.content = [piece for piece in element.content if not isinstance(piece, _Row)]
-    widths: dict[int, int] = {}
+    sizes: dict[int, list[int]] = {}
     for row in rows:
-        at = 0
-        for cell in row:
+        for at, cell in row:
             if cell.width == 1:
-                widths[at] = max(widths.get(at, 0), *map(len, cell.text.split("\n")))
-            at += cell.width
+                sizes.setdefault(at, []).append(max(map(len, cell.text.split("\n"))))
+    columns = sorted(sizes)
+    starts, start = {}, 0
+    for at in columns:
+        starts[at] = start
+        start += min(max(sizes[at]), max(COLUMN, OUTLIER * sum(sizes[at]) // len(sizes[at]))) + 2
     lines = []
     for row in rows:
-        texts = [cell.text.split("\n") for cell in row]
+        texts = [cell.text.split("\n") for _, cell in row]
         for k in range(max(map(len, texts), default=0)):
-            line, at, column = "", 0, 0
-            for cell, text in zip(row, texts):
-                line = line.ljust(column) + (text[k] if k < len(text) else "")
-                column += sum(widths.get(at + i, 0) + 2 for i in range(cell.width))
-                line, at = line + "  ", at + cell.width
+            line = ""
+            for (at, _), text in zip(row, texts):
+                if k < len(text) and text[k]:
+                    line = (line + "  " if line else "").ljust(starts.get(at, 0)) + text[k]
             lines.append(line.rstrip())
     return "\n".join(filter(None, [_flow(element), "\n".join(lines).strip("\n")]))
 
 
+def _span(element: _Element, name: str) -> int:
+    value = element.attributes.get(name) or "1"
+    return min(1000, int(value)) if value.isascii() and value.isdigit() and len(value) < 9 else 1
+
+
 class PageText(HTMLParser):
     """Feed it a page, then ask for its ``text``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.open = [_Element("html", {}, None)]
+        self.counts = Counter(["html"])
+
+    def _open(self, tag: str, attributes: dict) -> None:
+        parent = self.open[-1]
+        element = _Element(tag, attributes, parent, flat=len(self.open) > DEEPEST)
+        if element.flat and tag in _BLOCKS and not element.gone:
+            element.end_line()
+        self.open.append(element)
+        self.counts[tag] += 1
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "body":
@@ -129,7 +185,7 @@ class PageText(HTMLParser):
         if tag in CELLS | ROWS | {"tr"}:
             self._leave_wrappers()
         if tag in CELLS and self.open[-1].tag in ROWS | {"table"}:
-            self.open.append(_Element("tr", {}, self.open[-1]))
+            self._open("tr", {})
         parent = self.open[-1]
         if tag == "br" and not parent.hidden:
             parent.content.append(_Break())
@@ -140,7 +196,7 @@ class PageText(HTMLParser):
             if (kind.get("type") or "text").lower() in ("text", "submit", "button", "reset", "search", "email", "url"):
                 parent.content.append(f" {kind.get('value') or ''} ")
         if tag not in VOID:
-            self.open.append(_Element(tag, dict(attrs), parent))
+            self._open(tag, dict(attrs))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
         self.handle_starttag(tag, attrs)
@@ -157,6 +213,8 @@ class PageText(HTMLParser):
 
     def _end(self, tags: set, limits: set) -> None:
         """Close the innermost open element among the tags, unless a limit stands between."""
+        if not any(self.counts[tag] for tag in tags):
+            return None
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in tags:
                 return self._close_to(at)
@@ -166,6 +224,8 @@ class PageText(HTMLParser):
 
     def _leave_wrappers(self) -> None:
         """Close what stands between a table or row and its next part, such as a form around cells."""
+        if not any(self.counts[tag] for tag in ROWS | {"table", "tr"}):
+            return None
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag in ROWS | {"table", "tr"}:
                 return self._close_to(at + 1)
@@ -175,15 +235,22 @@ class PageText(HTMLParser):
 
     def _close_to(self, at: int) -> None:
         while len(self.open) > at:
-            self._lay_out(self.open.pop(), self.open[-1])
+            element = self.open.pop()
+            self.counts[element.tag] -= 1
+            self._lay_out(element, self.open[-1])
 
     def _lay_out(self, element: _Element, parent: _Element) -> None:
         tag = element.tag
-        if element.hidden:
+        if element.gone:
             return
-        if tag in CELLS:
-            width = element.attributes.get("colspan") or "1"
-            parent.content.append(_Cell(_flow(element), min(1000, int(width)) or 1 if width.isascii() and width.isdigit() else 1))
+        if element.flat:
+            if tag in _BLOCKS:
+                element.end_line()
+            elif tag in CELLS:
+                element.content.append(" ")
+        elif tag in CELLS:
+            # A height of 0 reaches to the end of the table.
+            parent.content.append(_Cell(_flow(element), _span(element, "colspan") or 1, _span(element, "rowspan") or 1 << 30))
         elif tag == "tr":
             # Like browsers, show what is in no cell before the table.
             parent.content.extend(piece for piece in element.content if not isinstance(piece, _Cell))
@@ -194,9 +261,10 @@ class PageText(HTMLParser):
             parent.number += 1
             mark = f"{parent.number}. " if parent.tag == "ol" else "- "
             text = _flow(element)
-            parent.content.append(_Block(mark + text.replace("\n", "\n" + " " * len(mark)) if text else "", 1))
+            indent = " " * len(mark) if sum(self.counts[outer] for outer in LISTS) <= INDENTED else ""
+            parent.content.append(_Block(mark + text.replace("\n", "\n" + indent) if text else "", 1))
         elif tag in SPACED or tag in LINES:
-            inner = tag in LISTS and any(outer.tag in LISTS for outer in self.open)
+            inner = tag in LISTS and any(self.counts[outer] for outer in LISTS)
             parent.content.append(_Block(_flow(element), 2 if tag in SPACED and not inner else 1))
         elif tag == "mtd":
             parent.content.extend([" ", *element.content, " "])
@@ -223,7 +291,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", html_col: str = "htm
     """(id, text) for every row of ``pages``.
 
     Text is visible unless an element that browsers don't show holds it, or
-    one with a ``hidden`` attribute or an inline style that hides it.  Style
+    one with a ``hidden`` attribute, a closed dialog, or an inline style that hides it.  Style
     sheets and scripts are not run.  Null pages have null text, empty ones
     empty text; broken markup is read as far as it goes.
     """

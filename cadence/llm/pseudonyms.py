@@ -1,7 +1,7 @@
 """Replaces personal data in texts by keyed pseudonyms of the same format.
 
-Card numbers, phone numbers, IPv4 addresses and dates that hold up to their
-format's rules are permuted within it by a keyed Feistel network: a card
+Card numbers, phone numbers, social security numbers, IPv4 addresses and dates
+that hold up to their format's rules are permuted within it by a keyed Feistel network: a card
 number becomes another valid card number, a date another date, and no two
 values share a pseudonym.  Mail addresses and credentials, which have no
 numbering to permute, get a keyed digest in the same characters.  Equal values
@@ -22,10 +22,13 @@ ROUNDS = 10
 #: Kinds by what their values look like; the first that fits counts.
 PATTERNS = {
     "credential": r"\bAKIA[0-9A-Z]{16}\b|(?i:\b(?:password|passwd|pwd|secret|token|api_?key)\b\s*[=:]\s*[\"']?)[^\s\"',;]{5,}[^\s\"',;.!?)]",
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])",
+    "short_date": r"(?<![\d/])[0-3]\d/[0-3]\d/(?:19|20)\d\d(?![\d/])",
+    "social": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<![\d+(])(?:\+1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    "foreign_phone": r"(?<![\d+])\+(?!1)\d{1,3}(?:[ .-]?\d){7,12}(?!\d)",
 }
 #: A run of digits in which cards may lie, up to the next value of another kind.
 PATTERNS["card"] = rf"(?<![\d-])\d(?:\d|[ -](?!{'|'.join(f'(?:{pattern})' for pattern in PATTERNS.values())})\d){{12,}}+"
@@ -148,6 +151,49 @@ def _date(key: str, value: Column) -> Column:
     return F.when(day < _DAYS[0] * _DAYS[1], moved.cast("string")).otherwise(value)
 
 
+def _short_date(key: str, value: Column) -> Column:
+    """Days and months in either order.
+
+    Dates that are valid in both orders stay so, days from the 13th to the 28th
+    stay among these, and later ones keep their day and month.
+    """
+    first, second, year = (F.substring(value, at, size).cast("int") for at, size in ((1, 2), (4, 2), (7, 4)))
+    day, month = F.greatest(first, second), F.least(first, second)
+    both, middle, leap = day < 13, day < 29, (day == 29) & (month == 2)
+    days = F.when(month.between(1, 12), F.when(month == 2, F.when(year % 4 == 0, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31))
+    place = F.when(both, (first - 1) * 12 + second - 1).when(middle, (day - 13) * 12 + month - 1).otherwise(0)
+    size = F.when(both, 144).when(middle, 192).otherwise(day * 12 + month)
+    span, since = F.when(leap, 49).otherwise(200), F.when(leap, F.floor((year - 1904) / 4)).otherwise(year - 1900)
+    pair = permuted(key, "short date", F.when(middle, place).otherwise(0), since, (F.when(middle, size).otherwise(1), span))
+
+    def written(pair: Column) -> Column:
+        new_day = F.when(both, F.floor(pair["left"] / 12) + 1).when(middle, F.floor(pair["left"] / 12) + 13).otherwise(day)
+        new_month = F.when(middle, pair["left"] % 12 + 1).otherwise(month)
+        new_year = F.when(leap, pair["right"] * 4 + 1904).otherwise(pair["right"] + 1900)
+        in_order = both | (first > second)
+        parts = F.when(in_order, new_day).otherwise(new_month), F.when(in_order, new_month).otherwise(new_day), new_year
+        return F.concat_ws("/", *[_padded(part, F.lit(width)) for part, width in zip(parts, (2, 2, 4))])
+    return F.when(day <= days, F.transform(F.array(pair), written)[0]).otherwise(value)
+
+
+def _social(key: str, value: Column) -> Column:
+    """Social security numbers: no area 000, 666 or 9xx, and no part of zeros."""
+    area, rest = F.substring(value, 1, 3).cast("int"), F.substring(value, 5, 2).cast("int") * 9999 + F.substring(value, 8, 4).cast("int") - 10_000
+    pair = permuted(key, "social", area - F.when(area > 666, 2).otherwise(1), rest, (F.lit(898), F.lit(99 * 9999)))
+    new = pair["left"] + F.when(pair["left"] > 664, 2).otherwise(1)
+    return F.concat_ws("-", _padded(new, F.lit(3)), _padded(F.floor(pair["right"] / 9999) + 1, F.lit(2)), _padded(pair["right"] % 9999 + 1, F.lit(4)))
+
+
+def _foreign_phone(key: str, value: Column) -> Column:
+    """The first three digits, which hold the country's code, stay."""
+    digits = _digits(value)
+    inner = F.length(digits) - 3
+    half = F.floor(inner / 2).cast("int")
+    sizes = tuple(F.pow(F.lit(10), width).cast("long") for width in (half, inner - half))
+    pair = permuted(key, "foreign phone", F.substring(digits, F.lit(4), half), F.substring(digits, half + 4, inner - half), sizes)
+    return _refilled(value, F.concat(F.substring(digits, 1, 3), _padded(pair["left"], half), _padded(pair["right"], inner - half)))
+
+
 def _respelled(key: str, kind: str, value: Column) -> Column:
     """A keyed digest of the value, letter for letter and digit for digit."""
     digest = F.concat(*[_digest(key, F.lit(f"{kind}{part}"), value) for part in range(4)])
@@ -173,7 +219,8 @@ def _credential(key: str, value: Column) -> Column:
     return F.concat(label, F.when(secret.rlike("^[0-9a-f]{6,64}$"), as_hex).otherwise(_respelled(key, "credential", secret)))
 
 
-_REPLACED = {"credential": _credential, "email": _email, "date": _date, "ip": _ip, "card": _cards, "phone": _phone}
+_REPLACED = {"credential": _credential, "email": _email, "date": _date, "ip": _ip, "card": _cards, "phone": _phone, "short_date": _short_date, "social": _social,
+             "foreign_phone": _foreign_phone}
 
 
 def pseudonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -43,6 +43,20 @@ def record(page_id: int | None, url: str | None, date: str, payload: bytes, refe
     return packer.compress(b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
+def _text(header: bytes) -> str:
+    """Header lines are UTF-8, but some servers send Latin-1."""
+    try:
+        return header.decode()
+    except UnicodeDecodeError:
+        return header.decode("latin-1")
+
+
+def _fits(name: str | None, data: bytes) -> bool:
+    """Whether a digest header, if there is one and it is a SHA-1, fits the data."""
+    kind, _, value = (name or "").partition(":")
+    return kind.lower() != "sha1" or value.lower() in (digest(data).lower(), hashlib.sha1(data).hexdigest())
+
+
 class _Member:
     """One gzip member of a stream, decompressed as it is read; ``rest`` is what follows it."""
 
@@ -63,7 +77,7 @@ class _Member:
         while (end := self.data.find(b"\r\n")) < 0:
             if not self._more():
                 raise ValueError("a header line has no end")
-        line = self.data[:end].decode()
+        line = _text(self.data[:end])
         del self.data[:end + 2]
         return line
 
@@ -90,8 +104,9 @@ def _fields(lines: Iterator[str]) -> dict[str, str]:
 def read_records(stream: BinaryIO) -> Iterator[Record]:
     """A file's records in order, one in memory at a time.
 
-    Content lengths frame the blocks.  A block or payload that doesn't fit its
-    digest is an error.
+    Content lengths frame the blocks.  A block or payload that doesn't fit the
+    SHA-1 digest given for it is an error.  Records that hold no HTTP message
+    have their whole block as payload.
     """
     rest = stream.read(READ_BYTES)
     while rest:
@@ -101,9 +116,10 @@ def read_records(stream: BinaryIO) -> Iterator[Record]:
         headers = _fields(iter(member.line, ""))
         block = member.block(int(headers["content-length"]))
         rest = member.close() or stream.read(READ_BYTES)
-        head, _, payload = block.partition(b"\r\n\r\n")
-        if headers["warc-block-digest"] != f"sha1:{digest(block)}":
+        is_http = headers.get("content-type", "").lower().startswith("application/http")
+        head, _, payload = block.partition(b"\r\n\r\n") if is_http else (b"", b"", block)
+        if not _fits(headers.get("warc-block-digest"), block):
             raise ValueError(f"the block of {headers['warc-record-id']} doesn't fit its digest")
-        if headers["warc-type"] == "response" and headers["warc-payload-digest"] != f"sha1:{digest(payload)}":
+        if headers["warc-type"] == "response" and not _fits(headers.get("warc-payload-digest"), payload):
             raise ValueError(f"the payload of {headers['warc-record-id']} doesn't fit its digest")
-        yield Record(headers, _fields(iter(head.decode().split("\r\n")[1:])), payload)
+        yield Record(headers, _fields(iter(_text(head).split("\r\n")[1:])), payload)

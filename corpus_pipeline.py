@@ -19,35 +19,40 @@ from cadence.llm.shingle_join import shingle_groups
 from cadence.llm.storage import stored
 
 
+def _whole(docs: DataFrame, *keys) -> DataFrame:
+    """Each document as ``row``, beside the columns that a stage needs, so that no names can clash."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *keys)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality rules reject."""
     trees = learn_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    whole = docs.select(F.struct(*docs.columns).alias("row"), "text")
-    return judge_quality(whole, trees, id_col="row").where("kept").select("row.*")
+    return judge_quality(_whole(docs, "text"), trees, id_col="row").where("kept").select("row.*")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of every group of near copies."""
-    keyed = stored(docs.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = shingle_groups(keyed, id_col="row").select("row", "component_id").join(keyed.select("row", "doc_id"), "row")
-    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row")).alias("first"))
-    return keyed.join(first.select("first.row"), "row", "left_semi").select(docs.columns)
+    keyed = stored(_whole(docs, F.monotonically_increasing_id().alias("at")), "keyed-documents")
+    texts = keyed.select("at", "row.doc_id", "row.text")
+    groups = shingle_groups(texts, id_col="at").select("at", "component_id").join(texts.select("at", "doc_id"), "at")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "at")).alias("first"))
+    return keyed.join(first.select("first.at"), "at", "left_semi").select("row.*")
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat a benchmark item."""
-    keyed = docs.withColumn("digest", F.sha2("text", 256))
+    keyed = _whole(docs, "text", F.sha2("text", 256).alias("digest"))
     leaks = benchmark_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col="digest")
-    return keyed.join(leaks.select("digest"), "digest", "left_anti").select(docs.columns)
+    return keyed.join(leaks.select("digest"), "digest", "left_anti").select("row.*")
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that the sources have their target weights."""
     # Rows with equal keys are taken equally often.
-    keyed = docs.withColumn("key", F.struct("doc_id", "source", F.sha2("text", 256).alias("digest")))
+    keyed = _whole(docs, "text", "source", F.struct("doc_id", "source", F.sha2("text", 256).alias("digest")).alias("key"))
     copies = mix_sources(keyed, id_col="key").where("copies > 0").select("key", "copies").distinct()
-    repeated = keyed.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-    return repeated.select(docs.columns)
+    repeated = keyed.join(copies, "key").select("row", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return repeated.select("row.*")
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

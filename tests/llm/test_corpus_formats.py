@@ -1,11 +1,14 @@
 """Archives, token files, page text, pseudonyms and language model scores on rows made up for the tests."""
 
+import calendar
 import collections
+import gzip
 import io
 import math
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -137,6 +140,46 @@ def test_page_layout():
     assert page_text("<div>" * 5000 + "deep") == "deep" and page_text("") == ""
 
 
+def test_cells_over_several_rows_and_columns_keep_their_place():
+    assert page_text("<table><tr><td rowspan=2>a<td>b<td>c<tr><td>dd<td>e<tr><td>f<td colspan=2>g<tr><td>h<td>i<td>j</table>") == (
+        "a  b   c\n   dd  e\nf  g\nh  i   j")
+    assert page_text("<table><tr><td rowspan=0>a<td>b<tr><td>c<tr><td>d</table>") == "a  b\n   c\n   d"
+
+
+def test_visibility_may_return_but_not_display():
+    assert page_text("<div style='visibility:hidden'>a<b style='visibility: visible'>b</b></div>c") == "b\nc"
+    assert page_text("<div style='display:none'>a<b style='visibility: visible'>b</b></div>c") == "c"
+    assert page_text("<dialog>a</dialog><dialog open>b</dialog>") == "b"
+
+
+def test_records_of_other_writers_are_read():
+    def member(kind, content_type, block, *headers):
+        lines = [b"WARC/1.0", b"WARC-Type: " + kind, b"WARC-Record-ID: <urn:uuid:1>", b"Content-Type: " + content_type,
+                 b"Content-Length: %d" % len(block), *headers]
+        return gzip.compress(b"\r\n".join(lines) + b"\r\n\r\n" + block + b"\r\n\r\n")
+    body = "é".encode() * 3
+    http = b"HTTP/1.1 200 OK\r\nX-City: Z\xfcrich\r\n\r\n" + body
+    archive = (member(b"warcinfo", b"application/warc-fields", b"software: made up for the test\r\n")
+               + member(b"request", b"application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n")
+               + member(b"response", b"application/http; msgtype=response", http, b"WARC-Payload-Digest: sha1:" + digest(body).encode()))
+    info, request, response = read_records(io.BytesIO(archive))
+    assert info.payload.startswith(b"software") and request.http == {"host": "a"}
+    assert response.http == {"x-city": "Zürich"} and response.payload == body
+    wrong = member(b"response", b"application/http", http, b"WARC-Payload-Digest: sha1:" + digest(b"").encode())
+    with pytest.raises(ValueError):
+        list(read_records(io.BytesIO(wrong)))
+
+
+@pytest.mark.parametrize("html", ["<ul><li>x" * 4000, "<div>x" * 10_000, "<table><tr><td>x" * 2500, "<p>x<span>" * 4000, "<b>x</i>" * 5000,
+                                  "<table><tr><td>" + "long " * 2400 + "<td>b" + "<tr><td>a<td>b" * 1000,
+                                  "<table>" + "<tr><td colspan=1000 rowspan=1000>a<td>b" * 600])
+def test_time_and_output_stay_in_proportion_to_the_page(html):
+    start = time.process_time()
+    text = page_text(html)
+    assert time.process_time() - start < 2 and len(text) < 5 * len(html)
+    assert text.count("x") == html.count("x") and text.count("b") == re.sub("<[^>]*>", "", html).count("b")
+
+
 def test_misplaced_table_content_is_shown():
     assert page_text("<table><tr><form><td>a</td><td>b</td></form></tr><tr><td>c<td>d</table>") == "a  b\nc  d"
     assert page_text("<table><tr>loose<td>a</td></tr><div>above</div><tr><td>b</table>") == "loose\nabove\na\nb"
@@ -172,6 +215,33 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [(out[i + 10].text, out[i + 10].n_replaced) for i in range(len(kept))] == [(v, 0) for v in kept]
 
 
+def test_pseudonyms_of_further_formats_are_one_to_one(spark):
+    # All values are made up.
+    dates = [f"{a:02}/{b:02}/{year}" for a in range(1, 32) for b in range(1, 32) for year in (1984, 2001) if min(a, b) < 13 and max(a, b) < 29]
+    dates += ["29/02/1984", "02/29/2000", "30/04/2001", "12/31/1999", "31/12/1999"]
+    numbers = [f"{area:03}-{group:02}-6789" for area in (1, 123, 665, 667, 899) for group in range(1, 100)]
+    phones = [f"+44 20 7946 0{k:03}" for k in range(300)]
+    values = [*dates, *numbers, *phones]
+    kept = ["30/02/1984", "13/13/1984", "666-45-6789", "123-00-6789", "000-12-1234", "1/2", "+44"]
+    table = spark.createDataFrame(list(enumerate([*values, *kept])), "doc_id long, text string")
+    out = {r.doc_id: r.text for r in pseudonymise(table, "key").collect()}
+    new = [out[i] for i in range(len(values))]
+    assert len(set(new)) == len(values) and sum(a == b for a, b in zip(new, values)) < 15
+    assert [re.sub(r"\d", "0", a) for a in new] == [re.sub(r"\d", "0", b) for b in values]
+    assert [out[len(values) + k] for k in range(len(kept))] == kept
+    for old, date in zip(dates, new):
+        a, b, year = map(int, date.split("/"))
+        days = [d for d, m in ((a, b), (b, a)) if m < 13 and d <= calendar.monthrange(year, m)[1]]
+        assert days, (old, date)
+
+
+def test_long_unbroken_text_takes_seconds(spark):
+    start = time.time()
+    texts = ["a" * 1_000_000, "a." * 300_000 + "@", "x" * 200_000 + " jo@mail.example"]
+    out = {r.doc_id: r.text for r in pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    assert out[0] == texts[0] and out[1] == texts[1] and out[2] != texts[2] and time.time() - start < 20
+
+
 def test_cards_beside_other_numbers(spark):
     # All numbers are made up.
     card, short = "4111 1111 1111 1111", "3782 822463 10005"

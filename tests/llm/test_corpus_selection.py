@@ -220,3 +220,20 @@ def test_pipeline_stages_take_each_row_by_itself(spark, scratch):
     assert sorted(r.text for r in clean.collect()) == sorted(set(texts) - {texts[0], texts[9]})
     copies = [r.text for r in corpus_pipeline.mix(spark, clean.unionAll(clean), scratch).collect()]
     assert max(map(copies.count, texts)) <= 4 and abs(60 * len(copies) - 1.5 * 60 * 76) <= 4 * 60
+
+
+def test_pipeline_keeps_columns_that_share_a_name_with_its_own(spark, scratch):
+    rng = random.Random(10)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(60)) for _ in range(60)]
+    names = ["row", "digest", "key", "copy", "copies", "at", "id", "component_id", "kept", "first", "size"]
+    rows = [(k, text, "en", "ab"[k % 2], *[f"{name}{k}" for name in names]) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, DOCS + "".join(f", {name} string" for name in names))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    spark.createDataFrame([(1, texts[0])], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert {tuple(r) for r in docs.collect()} <= set(rows), name
+    shards = corpus_pipeline.run(spark, scratch).collect()
+    assert {r.doc_id for r in shards} == {r.doc_id for r in docs.collect()} and len(shards) == docs.count()
+    assert {r.shard for r in shards} <= set(range(24)) and len({(r.shard, r.slot) for r in shards}) == len(shards)
