@@ -149,6 +149,8 @@ def _automaton(tokens: _Tokens, counts: list[np.ndarray], chance: np.ndarray, we
             shorter = chance[tokens.numbers[size - 1][last]]
             chance = (counts[size] + weight * shorter) / (counts[size - 1][before] + weight)
             kept = np.flatnonzero(counts[size] > 0)
+            # In the order of the texts, arcs that are read one after the other lie side by side in memory.
+            kept = kept[np.argsort(last[kept])]
             sources = states[size - 1][before[kept]]
         else:
             kept, sources = np.arange(len(last)), np.zeros(len(last), np.int64)
