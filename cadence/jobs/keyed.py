@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators.matching import song_catalogue
-from cadence.plans import analytics, audience, audit, catalogue, charts, recommend
+from cadence.plans import analytics, audience, audit, catalogue, charts, recommend, returning
 from cadence.plans.keyed import KeyedStar
 from cadence.session import work_dir
 from cadence.tables import InputTables
@@ -159,3 +159,8 @@ def peak_concurrent_plays(spark: SparkSession, folder: str) -> DataFrame:
 def upgrade_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per week, free listeners, those who opened the upgrade page, and those who then upgraded."""
     return audience.upgrade_funnel(keyed_star(spark, folder).events)
+
+
+def predict_returning_listeners(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each listener was to play anything in the latest week, judged by the weeks before."""
+    return returning.predict_returning(keyed_star(spark, folder).clean, work_dir(spark, "returning"))
