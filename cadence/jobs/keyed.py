@@ -55,7 +55,7 @@ def _plays_joined(spark: SparkSession, folder: str) -> DataFrame:
 def songs_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """Songplays per user with names, most active listeners first."""
     s = keyed_star(spark, folder)
-    return analytics.songs_per_user(s.facts, s.users)
+    return analytics.songs_per_listener(s.clean, song_catalogue(s.songs, s.artists))
 
 
 def plays_by_song_weekday(spark: SparkSession, folder: str) -> DataFrame:

@@ -34,9 +34,10 @@ def song_catalogue(songs: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def match_song_exact(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
+def match_song_exact(plays: DataFrame, catalogue: DataFrame, how: str = "inner") -> DataFrame:
     """Plays with their exact match: adds ``song_id`` and ``artist_id``;
-    unmatched plays are dropped.  ``catalogue`` is from :func:`song_catalogue`."""
+    unmatched plays are dropped, or kept with nulls if ``how`` is 'left'.
+    ``catalogue`` is from :func:`song_catalogue`."""
     c = catalogue.select(
         F.col("title").alias("_title"), F.col("name").alias("_name"),
         F.col("duration").alias("_duration"), "song_id", "artist_id",
@@ -46,7 +47,7 @@ def match_song_exact(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
         & (F.col("artist") == F.col("_name"))
         & (F.col("length").try_cast(DURATION) == F.col("_duration"))
     )
-    return plays.join(c, cond, "inner").drop("_title", "_name", "_duration")
+    return plays.join(c, cond, how).drop("_title", "_name", "_duration")
 
 
 def match_song_by_artist(plays: DataFrame, records: DataFrame, how: str = "inner") -> DataFrame:

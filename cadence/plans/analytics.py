@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp, weekday
+from cadence.operators.matching import match_song_exact
 from cadence.operators.relational import sort_rows
+from cadence.plans.keyed import PLAY_ORDER
 from cadence.session import by_range, stable
 
 
@@ -58,6 +60,21 @@ def songs_per_user(songplays: DataFrame, users: DataFrame) -> DataFrame:
     return sort_rows(out, [F.desc("count_songs")], ["user_id"])
 
 
+def songs_per_listener(clean: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """:func:`songs_per_user` of the star built from clean plays, in one pass over them.
+
+    Names come from all of a user's plays, also those without a song, so each
+    play is matched and then counted and looked at for names at once.
+    """
+    plays = match_song_exact(clean, catalogue, "left").withColumn("user_id", user_id_int("userId"))
+    first = F.min(F.struct(*PLAY_ORDER, "firstName", "lastName", "gender"))
+    users = plays.groupBy("user_id").agg(first.alias("first"), F.count("song_id").alias("count_songs")).where("count_songs > 0")
+    known = F.col("user_id").isNotNull()
+    out = users.select("user_id", F.when(known, F.col("first.firstName")).alias("first_name"),
+                       F.when(known, F.col("first.lastName")).alias("last_name"), "count_songs")
+    return sort_rows(out, [F.desc("count_songs")], ["user_id"])
+
+
 def plays_by_song_weekday(joined: DataFrame) -> DataFrame:
     """Plays per (title, artist name, weekday) of a star join, most played first."""
     out = joined.groupBy(

@@ -112,6 +112,11 @@ def test_plans_have_no_python_udf_or_cartesian_product(spark, small, job):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
+def test_songs_per_user_reads_the_event_log_once(spark, small):
+    plan = keyed.songs_per_user(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation" in line and "userAgent#" in line for line in plan.splitlines()) == 1
+
+
 def test_filters_and_columns_reach_the_scan(spark, small):
     plan = _plan(events.filter_plays(spark, small))
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
