@@ -9,7 +9,7 @@ running the job again changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from cadence.operators.clean import filter_plays
 from cadence.plans.keyed import PLAY_ORDER, keyed_facts
 from cadence.plans.loads import KEYED_SCHEMAS
 from cadence.plans.quality import REPORT_SCHEMA, run_checks_by_load
-from cadence.schemas import LOG_COLUMNS, SONGPLAYS_COLUMNS, TIME_COLUMNS, USERS_COLUMNS
+from cadence.schemas import LOG_COLUMNS, SONGPLAYS_COLUMNS, USERS_COLUMNS
 from cadence.session import stable
 from cadence.sinks.published import PublishedTables
 from cadence.sinks.writers import write_partitioned
