@@ -28,16 +28,26 @@ def weekly_retention(clean: DataFrame) -> DataFrame:
     return active.join(sizes, "cohort_week").select("cohort_week", "weeks_later", "listeners", "cohort_size")
 
 
-def songs_played_together(songplays: DataFrame, top: int = 10) -> DataFrame:
+def songs_played_together(songplays: DataFrame, top: int = 10, block: int = 1000) -> DataFrame:
     """For every song the ``top`` songs that share most sessions with it.
 
     A session is a user and a session id, and counts once for two songs.  Ties
     go to the smaller song id.  Pairs are counted in one direction with a
-    partial aggregate, then turned round.
+    partial aggregate, then turned round.  The songs of a long session are
+    dealt into blocks, and every two blocks meet as a group of their own, so
+    that many tasks share its pairs.
     """
     heard = songplays.where("song_id is not null").select(
         F.struct("user_id", "session_id").alias("session"), "song_id").distinct()
-    pairs = heard.alias("a").join(heard.alias("b"), F.expr("a.session = b.session and a.song_id < b.song_id"))
+    long = heard.groupBy("session").agg(F.ceil(F.count("*") / block).alias("blocks")).where("blocks > 1")
+    dealt = heard.join(long, "session", "left").select(
+        "session", "song_id", F.coalesce("blocks", F.lit(1)).alias("blocks")).withColumn(
+        "block", F.pmod(F.xxhash64("song_id"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = dealt.select("session", "song_id", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    # Two songs of the same block meet only where the block meets itself.
+    pairs = met.alias("a").join(met.alias("b"), F.expr(
+        "a.session = b.session and a.first = b.first and a.second = b.second and a.song_id < b.song_id"
+        " and (a.block <> b.block or a.first = a.second)"))
     counts = pairs.groupBy(F.col("a.song_id").alias("low"), F.col("b.song_id").alias("high")).agg(
         F.count("*").alias("sessions"))
     both = F.explode(F.array(

@@ -24,7 +24,7 @@ from cadence.functions.keys import dense_ids, songplay_md5
 from cadence.functions.time import calendar_columns, epoch_ms_to_second
 from cadence.operators import merge
 from cadence.operators.clean import PLAY_PAGE, clean_plays, filter_plays
-from cadence.plans import keyed, profiles, quality, serving
+from cadence.plans import keyed, profiles, quality, serving, song_store
 from cadence.schemas import (
     ARTISTS_COLUMNS, EXTRACT_COLUMNS, SONGPLAYS_COLUMNS, SONGS_COLUMNS, USERS_COLUMNS,
 )
@@ -83,7 +83,8 @@ def _stored(store: TableStore, name: str, schema: T.StructType) -> DataFrame:
     return store.read(name)
 
 
-def load_keyed_star(spark: SparkSession, song_root: str, log_root: str, store: TableStore) -> DataFrame:
+def load_keyed_star(spark: SparkSession, song_root: str, log_root: str, store: TableStore,
+                    song_store_path: str | None = None) -> DataFrame:
     """Load song files, then log files, into the keyed star held in ``store``.
 
     songs and artists: insert-or-ignore (stored rows never change, first file
@@ -91,8 +92,14 @@ def load_keyed_star(spark: SparkSession, song_root: str, log_root: str, store: T
     and songplays: appended (a reload appends again).  Songplays are matched
     against the merged songs and artists tables, so a stored song counts as it
     is stored, also if no file has it, and numbered after the stored maximum id.
+    With ``song_store_path``, song files are packed there, and later loads open
+    only new and changed ones (see :mod:`cadence.plans.song_store`).
     """
-    records = stable(files.scan_song_json(spark, song_root))
+    if song_store_path:
+        song_store.add_songs(spark, song_root, song_store_path)
+        records = stable(song_store.read_songs(spark, song_store_path))
+    else:
+        records = stable(files.scan_song_json(spark, song_root))
     clean = stable(clean_plays(files.scan_log_json(spark, log_root)))
 
     songs = _stored(store, "songs", KEYED_SCHEMAS["songs"])

@@ -34,6 +34,13 @@ def test_songs_played_together(spark):
         ("a", 1, "c", 2), ("b", 1, "a", 1), ("c", 1, "a", 2)]
 
 
+def test_long_sessions_are_dealt_in_blocks(spark):
+    plays = spark.range(3000).selectExpr(
+        "cast(null as int) as user_id", "cast(id % 7 as int) as session_id", "cast(id * id % 90 as string) as song_id")
+    whole = rows(audience.songs_played_together(plays), "song_id", "rank")
+    assert whole and rows(audience.songs_played_together(plays, block=4), "song_id", "rank") == whole
+
+
 def test_canonical_songs(spark):
     records = songs_df(spark, [
         song("1", "SO3", title="Café", duration=200.4), song("2", "SO2", title=" café ", duration=199.5),

@@ -235,3 +235,15 @@ def test_lake_datasets_are_stored_in_their_folders(spark, small):
     files = profiles.lake_time(spark, small).inputFiles()
     assert files and all("/year=2026/month=" in f for f in files)
     assert all("/artist_id=" in f for f in profiles.lake_songs(spark, small).inputFiles())
+
+
+def test_multiset_change_counts_repeats_and_nulls(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "a string, b string")
+
+    one, other = ("x", None), (None, "x")
+    assert quality.multiset_change(table(one, other, one), table(one, one, other)) == (3, 3, 0, 0)
+    assert quality.multiset_change(table(one, one), table(one, other)) == (2, 2, 1, 1)
+    assert quality.multiset_change(table(one), table(one, one, other)) == (1, 3, 0, 2)
+    assert quality.multiset_change(table(), table()) == (0, 0, 0, 0)
+    assert quality.multiset_change(table(one, one), table()) == (2, 0, 2, 0)
