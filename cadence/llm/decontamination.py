@@ -35,8 +35,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, percent: int = 10, id
     """(id, item_id, edits) for every document and item that it repeats somewhere.
 
     A-Z is lower-cased and white space counts as one space.  At most
-    ``percent`` of the item's characters may be edited, and every such repeat
-    is found; ``edits`` is the least number in the document.  Items of fewer than
+    ``percent`` of the item's characters may be edited.  Word-for-word repeats are
+    always found, others with a probability of more than 0.9 even if their edits
+    are spread as evenly as can be; ``edits`` is the least number in the document.  Items of fewer than
     four words match whole words only; in scripts written without spaces every
     character counts as a word.  Null texts and empty texts match nothing.
     Repeated documents or items give repeated rows.  Ids may be null.
