@@ -85,6 +85,24 @@ def test_warehouse_song_under_two_artist_names_is_not_repeated(spark):
     assert facts.count() == facts.distinct().count() == 1
 
 
+def test_warehouse_songplays_are_numbered_without_storing_every_pair(spark, monkeypatch):
+    from cadence.functions import keys
+    songs = [song(file_path=f"{i}.json", song_id=f"SO{i}") for i in range(40)]
+    songs += [song(file_path="x.json", song_id="SOX", artist_name=name) for name in ("Artist 1", "Artist 2")]
+    songs += [song(file_path="y.json", song_id="SOY", artist_name="Artist 2")]
+    events = [play(TS + i) for i in range(30)]
+    events += [play(TS + i, artist=name) for i in range(5) for name in ("Artist 1", "Artist 2")]
+    so, ev = songs_df(spark, songs), events_df(spark, events)
+    stored, keep = [], keys.stable
+    monkeypatch.setattr(keys, "stable", lambda df: stored.append(df.count()) or keep(df))
+    plays = profiles.warehouse_songplays(so, ev)
+    rows = plays.collect()
+    assert sorted(r.songplay_id for r in rows) == list(range(30 * 40 + 5 + 5))
+    assert sorted(map(str, plays.drop("songplay_id").collect())) == sorted(
+        map(str, profiles.warehouse_facts(so, ev).select(*plays.columns[1:]).collect()))
+    assert max(stored) <= len(events)
+
+
 def test_insert_ignore_is_idempotent_and_keeps_stored_rows(spark):
     stored = spark.createDataFrame([("SO1", "Stored", "AR1", 0, Decimal("1.00000"))],
                                    "song_id string, title string, artist_id string, year int, duration decimal(18,5)")
