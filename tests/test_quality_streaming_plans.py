@@ -51,6 +51,15 @@ def test_key_and_constraint_reports(spark):
     assert {r.rule: r.violations for r in rep.collect()} == {"not_null": 1, "max_length_100": 1}
 
 
+def test_key_report_adds_up_dense_ids_before_the_shuffle(spark):
+    ids = [None, None, -1, -1, -17, 2**40, 2**40, 2**40, *range(20)]
+    t = spark.createDataFrame([(i,) for i in ids], "k long")
+    r = quality.key_report({"t": t}, {"t": "k"}).first()
+    assert (r.rows, r.null_keys, r.repeated_keys, r.extra_rows) == (28, 2, 2, 3)
+    dense = quality._rows_by_key(spark.range(0, 16_000, 1, 4), "id")
+    assert dense.count() == 1_000 and dense.agg(F.sum("_keys")).first()[0] == 16_000
+
+
 def test_approx_listeners_close_to_exact(spark, medium):
     plays = clean.filter_plays(spark.read.parquet(os.path.join(medium, "event_log.parquet")))
     many = spark.range(0, 20000).select(
