@@ -334,3 +334,18 @@ def test_event_csv_with_line_breaks_is_read_by_several_tasks(spark, scratch, bat
         for key, value in old.items():
             spark.conf.set(key, value)
     assert sorted(rows) == sorted(expected)
+
+
+@pytest.mark.parametrize("months", [6, 12])
+def test_lake_songplays_are_written_by_the_tasks_that_pair_them(spark, scratch, months):
+    from cadence.plans.loads import write_lake_dataset
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(key, None)
+    rows = spark.range(0, 3_000, 1, 3).selectExpr("id AS songplay_id", "2026 AS year", f"cast(id % {months} + 1 AS int) AS month")
+    write_lake_dataset("songplays", rows, f"{scratch}/songplays")
+    back = spark.read.parquet(f"{scratch}/songplays")
+    assert sorted(back.select(rows.columns).collect()) == sorted(rows.collect())
+    for month in range(1, months + 1):
+        files_written = [f for f in os.listdir(f"{scratch}/songplays/year=2026/month={month}") if f.endswith(".parquet")]
+        assert len({f.split("-")[1] for f in files_written}) == 3
+    assert spark.conf.get(key, None) == before
