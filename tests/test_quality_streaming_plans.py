@@ -13,8 +13,10 @@ from cadence.plans import analytics, quality
 from cadence.plans.keyed import KeyedStar, keyed_artists, keyed_songs
 from cadence.schemas import LOG_COLUMNS
 from cadence.streaming.keyed import KeyedStarStream, log_stream
+from tests.plans import shuffled_rows
 from tests.rows import events_df, play, song, songs_df
 
+TS = 1541106106796
 SPECS = [
     {"check_id": 1, "target_table": "users", "target_column": None, "rule": "row_count_greater", "expected": 0},
     {"check_id": 2, "target_table": "songplays", "target_column": "song_id", "rule": "null_count_equal",
@@ -240,6 +242,21 @@ def test_reports_without_ids_number_no_fact(spark, small, job, monkeypatch):
     assert getattr(quality_jobs, job)(spark, small).columns
 
 
+def test_profile_comparison_counts_pairs_of_play_and_song_without_shuffling_them(spark, scratch):
+    from cadence.jobs import quality as quality_jobs
+    songs = [song(file_path=f"{i}.json", song_id=f"SO{i}", title=f"Song {i}") for i in range(400)]
+    songs += [song(file_path=f"{name}.json", song_id="SOX", artist_name=name) for name in ("Artist 1", "Artist 2")]
+    events = [play(TS + i, session=i) for i in range(50)] + [play(TS, session=0, level="paid"), play(TS, user="", session=60)]
+    events += [play(TS, session=7, artist=name) for name in ("Artist 1", "Artist 2")]
+    songs_df(spark, songs).write.parquet(f"{scratch}/song_records.parquet")
+    events_df(spark, events).write.parquet(f"{scratch}/event_log.parquet")
+    report = quality_jobs.profile_comparison(spark, scratch)
+    found = {(r.profile, r.table_name): (r.rows, r.distinct_keys) for r in report.collect()}
+    assert found["warehouse", "songplays"] == (51 * 400 + 1, 50 * 400 + 1)
+    assert found["lake", "songplays"] == (52 * 400 + 2, 51 * 400 + 1)
+    assert shuffled_rows(report) < 50 * 400
+
+
 def test_lake_datasets_are_stored_in_their_folders(spark, small):
     files = profiles.lake_time(spark, small).inputFiles()
     assert files and all("/year=2026/month=" in f for f in files)
