@@ -180,7 +180,7 @@ def warehouse_from_staging(songs: DataFrame, events: DataFrame) -> dict:
         F.col("artist_latitude").alias("latitude"), F.col("artist_longitude").alias("longitude"),
     ).distinct()
     heard = events.select(F.col("artist").alias("name"), "location").distinct()
-    w_artists = named.join(heard, "name").select(*ARTISTS_COLUMNS).distinct()
+    w_artists = named.join(heard, "name").select(*ARTISTS_COLUMNS)
     w_users = events.filter(F.col("user_id").isNotNull()).select(*USERS_COLUMNS).distinct()
     w_time = events.select(F.col("ts").alias("start_time")).filter(F.col("start_time").isNotNull()).distinct()
     w_time = w_time.select("start_time", *calendar_columns("start_time", "sun0"))

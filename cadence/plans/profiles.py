@@ -54,14 +54,14 @@ def warehouse_artists(song_records: DataFrame, events: DataFrame) -> DataFrame:
 
     The records are reduced to distinct (artist, coordinates) rows and the
     events to distinct (artist, location) pairs before the join, so the join
-    multiplies only distinct values, never raw plays.
+    multiplies only distinct values, never raw plays, and repeats no row.
     """
     artists = filter_required(song_records, ["artist_id", "artist_name"]).select(
         "artist_id", F.col("artist_name").alias("name"),
         round_whole("artist_latitude").alias("latitude"), round_whole("artist_longitude").alias("longitude"),
     ).distinct()
     heard = events.select(F.col("artist").alias("name"), "location").distinct()
-    return artists.join(heard, "name").select(*ARTISTS_COLUMNS).distinct()
+    return artists.join(heard, "name").select(*ARTISTS_COLUMNS)
 
 
 def warehouse_users(events: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cadence.functions.keys import dense_ids
 from cadence.operators import clean, matching, merge
 from cadence.plans import analytics, keyed, profiles
+from tests.plans import shuffled_rows
 from tests.rows import events_df, play, song, songs_df
 
 TS = 1541106106796
@@ -78,6 +79,15 @@ def test_rounded_match_and_artist_fan_out(spark):
     assert matching.match_song_by_artist(plays, so).count() == 2
 
 
+def test_warehouse_artists_are_distinct_without_comparing_what_the_join_makes(spark):
+    so = songs_df(spark, [song(file_path=f"{i}.json", song_id=f"SO{i}", artist_id=f"AR{i}", lat=None) for i in range(200)] * 2)
+    ev = events_df(spark, [play(TS, location=f"Town {i}") for i in range(50)] * 2 + [play(TS, location=None), play(TS, artist=None)])
+    artists = profiles.warehouse_artists(so, ev)
+    rows = [tuple(r) for r in artists.collect()]
+    assert len(rows) == len(set(rows)) == 200 * 51
+    assert shuffled_rows(artists) < 200 * 51
+
+
 def test_warehouse_song_under_two_artist_names_is_not_repeated(spark):
     so = songs_df(spark, [song(), song(file_path="b.json", artist_name="Artist 1")])
     ev = events_df(spark, [play(TS), play(TS, artist="Artist 1")])
