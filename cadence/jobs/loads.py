@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadence.operators import merge
-from cadence.operators.clean import clean_plays, event_extract
+from cadence.operators.clean import clean_plays, complete_plays, event_extract
 from cadence.plans import backfill, profiles, serving
 from cadence.plans.keyed import keyed_artists, keyed_songplays, keyed_time, song_rows, user_first_seen, user_last_seen
 from cadence.session import work_dir
@@ -48,7 +48,7 @@ def merge_songs(stored: DataFrame, song_records: DataFrame) -> DataFrame:
 def merge_users(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Users from clean plays merged into stored users: stored names kept,
     level from the latest clean play; new users complete from the batch."""
-    clean = clean_plays(events)
+    clean = complete_plays(events)
     first = user_first_seen(clean).withColumn("user_id", F.col("user_id").cast("long"))
     last = user_last_seen(clean).withColumn("user_id", F.col("user_id").cast("long"))
     return merge.upsert_columns(

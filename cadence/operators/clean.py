@@ -15,6 +15,7 @@ from cadence.functions.parse import (
     parse_epoch_text,
     parse_int_text,
 )
+from cadence.operators.relational import distinct_wide_rows
 from cadence.schemas import CSV_COLUMNS, EXTRACT_COLUMNS, LOG_COLUMNS, snake
 
 PLAY_PAGE = "NextSong"
@@ -27,14 +28,20 @@ def filter_plays(events: DataFrame) -> DataFrame:
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per distinct event row, comparing every column (nulls equal)."""
-    return events.distinct()
+    return distinct_wide_rows(events)
+
+
+def complete_plays(events: DataFrame) -> DataFrame:
+    """Play rows cut to the 18 raw fields, with no null in any of them ('' is not null); repeats kept.
+
+    Enough where repeats change nothing, such as for a user's first and last play.
+    """
+    return filter_plays(events).select(*LOG_COLUMNS).na.drop("any", subset=LOG_COLUMNS)
 
 
 def clean_plays(events: DataFrame) -> DataFrame:
-    """Clean plays of the keyed star: distinct play rows over the 18 raw fields
-    with no null in any of them ('' is not null)."""
-    plays = filter_plays(events).select(*LOG_COLUMNS)
-    return plays.na.drop("any", subset=LOG_COLUMNS).distinct()
+    """Clean plays of the keyed star: the distinct rows of :func:`complete_plays`."""
+    return distinct_wide_rows(complete_plays(events))
 
 
 def event_extract(csv_rows: DataFrame, keep=()) -> DataFrame:

@@ -47,3 +47,14 @@ def union_batches(frames) -> DataFrame:
 def distinct_rows(df: DataFrame, cols=None) -> DataFrame:
     """Rows equal on all of ``cols`` (default every column) collapse to one."""
     return (df.select(*cols) if cols else df).distinct()
+
+
+def distinct_wide_rows(df: DataFrame) -> DataFrame:
+    """Distinct rows of a table that is wide and seldom repeats a row.
+
+    ``distinct`` first collects the distinct rows of each input split, which here
+    are nearly all of its rows: memory that grows with the split, or spills, and
+    saves no shuffling.  Dealt out by their hash beforehand, rows are only
+    compared in the partitions of the shuffle.
+    """
+    return df.repartition(*df.columns).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cadence.functions.keys import dense_ids
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import calendar_columns, epoch_ms_to_timestamp
-from cadence.operators.clean import clean_plays
+from cadence.operators.clean import clean_plays, complete_plays
 from cadence.operators.matching import match_song_exact, song_catalogue
 from cadence.operators.merge import first_per_key, last_per_key
 from cadence.schemas import ARTISTS_COLUMNS, DURATION, SONGPLAYS_COLUMNS, SONGS_COLUMNS
@@ -150,7 +150,7 @@ class KeyedStar:
 
     @property
     def users(self) -> DataFrame:
-        return self._get("users", lambda: keyed_users(self.clean))
+        return self._get("users", lambda: keyed_users(complete_plays(self.events)))
 
     @property
     def time(self) -> DataFrame:

@@ -79,6 +79,14 @@ def test_rounded_match_and_artist_fan_out(spark):
     assert matching.match_song_by_artist(plays, so).count() == 2
 
 
+def test_wide_rows_are_shuffled_before_they_are_compared(spark):
+    events = events_df(spark, [play(TS), play(TS), play(TS, user=None), play(TS + 1), play(TS, page="Home")])
+    for rows, count in ((clean.distinct_events(events), 4), (clean.clean_plays(events), 2)):
+        assert rows.count() == count
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "Aggregate" not in plan[plan.index("Exchange hashpartitioning"):]
+
+
 def test_warehouse_artists_are_distinct_without_comparing_what_the_join_makes(spark):
     so = songs_df(spark, [song(file_path=f"{i}.json", song_id=f"SO{i}", artist_id=f"AR{i}", lat=None) for i in range(200)] * 2)
     ev = events_df(spark, [play(TS, location=f"Town {i}") for i in range(50)] * 2 + [play(TS, location=None), play(TS, artist=None)])
