@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cadence.operators.clean import complete_plays
 from cadence.operators.matching import song_catalogue
 from cadence.plans import analytics, audience, audit, catalogue, charts, recommend, returning
-from cadence.plans.keyed import KeyedStar
+from cadence.plans.keyed import KeyedStar, keyed_facts
 from cadence.session import work_dir
 from cadence.tables import InputTables
 
@@ -115,12 +116,13 @@ def canonical_songs(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Listeners who came back, by the week of their first play and weeks since."""
-    return audience.weekly_retention(keyed_star(spark, folder).clean)
+    return audience.weekly_retention(complete_plays(keyed_star(spark, folder).events))
 
 
 def songs_played_together(spark: SparkSession, folder: str) -> DataFrame:
     """For every song the ten that share most listening sessions with it."""
-    return audience.songs_played_together(keyed_star(spark, folder).facts)
+    s = keyed_star(spark, folder)
+    return audience.songs_played_together(keyed_facts(complete_plays(s.events), s.songs, s.artists))
 
 
 def recommend_songs(spark: SparkSession, folder: str) -> DataFrame:

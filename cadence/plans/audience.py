@@ -10,14 +10,14 @@ from cadence.functions.time import epoch_ms_to_timestamp
 from cadence.plans.charts import week_of
 
 
-def weekly_retention(clean: DataFrame) -> DataFrame:
+def weekly_retention(plays: DataFrame) -> DataFrame:
     """Listeners per cohort and week after their first play.
 
     Weeks begin on Monday, UTC.  A user's plays are reduced to their distinct
     weeks before anything is joined or counted, so busy users cost no more
     than others.  Plays without a numeric user id are left out.
     """
-    weeks = clean.select(
+    weeks = plays.select(
         user_id_int("userId").alias("user_id"),
         F.to_date(F.date_trunc("week", epoch_ms_to_timestamp("ts"))).alias("week"),
     ).where("user_id is not null").distinct()
