@@ -103,8 +103,12 @@ def keyed_time(clean: DataFrame) -> DataFrame:
 def keyed_facts(clean: DataFrame, songs: DataFrame, artists: DataFrame, keep=()) -> DataFrame:
     """Clean plays resolved to exactly one song, before ids are assigned
     (with ``item_in_session``, which orders the ids, and the columns in ``keep``)."""
-    matched = match_song_exact(clean, song_catalogue(songs, artists))
-    return matched.select(
+    return catalogue_facts(clean, song_catalogue(songs, artists), keep)
+
+
+def catalogue_facts(clean: DataFrame, catalogue: DataFrame, keep=()) -> DataFrame:
+    """:func:`keyed_facts` with a catalogue from :func:`~cadence.operators.matching.song_catalogue`."""
+    return match_song_exact(clean, catalogue).select(
         epoch_ms_to_timestamp("ts").alias("start_time"),
         user_id_int("userId").alias("user_id"),
         "level", "song_id", "artist_id",
@@ -118,7 +122,11 @@ def keyed_facts(clean: DataFrame, songs: DataFrame, artists: DataFrame, keep=())
 
 def keyed_songplays(clean: DataFrame, songs: DataFrame, artists: DataFrame, start: int = 1) -> DataFrame:
     """Clean plays resolved to exactly one song; ids ``start..`` in play order."""
-    facts = keyed_facts(clean, songs, artists)
+    return number_songplays(keyed_facts(clean, songs, artists), start)
+
+
+def number_songplays(facts: DataFrame, start: int = 1) -> DataFrame:
+    """The songplays of :func:`keyed_facts`, with ids ``start..`` in play order."""
     numbered = dense_ids(facts, "songplay_id", ["start_time", "session_id", "item_in_session"], start)
     return numbered.select(*SONGPLAYS_COLUMNS)
 

@@ -37,7 +37,8 @@ from pyspark.sql import types as T
 from cadence.functions.parse import user_id_int
 from cadence.functions.time import epoch_ms_to_timestamp
 from cadence.operators.clean import clean_plays
-from cadence.plans.keyed import keyed_songplays, keyed_time
+from cadence.operators.matching import song_catalogue
+from cadence.plans.keyed import catalogue_facts, keyed_time, number_songplays
 from cadence.plans.loads import KEYED_SCHEMAS
 from cadence.schemas import LOG_COLUMNS, LOG_SCHEMA
 from cadence.session import stable
@@ -147,8 +148,7 @@ class KeyedStarStream:
         self.checkpoint = f"{root}/checkpoint"
         # The catalogue is fixed for the stream: materialise it once rather
         # than re-deriving it in every micro-batch.
-        self.songs = stable(songs)
-        self.artists = stable(artists)
+        self.catalogue = stable(song_catalogue(songs, artists))
         self.stored_users = stored_users
 
     def _new_plays(self, clean: DataFrame, batch_id: int) -> DataFrame:
@@ -176,7 +176,7 @@ class KeyedStarStream:
         self.tables.write_slice("time", batch_id, keyed_time(new).select("*", day), ["event_date"])
         progress = self.tables.snapshot_before("progress", batch_id)
         top = progress.first()["max_songplay_id"] if progress is not None else 0
-        facts = keyed_songplays(new, self.songs, self.artists, (top or 0) + 1).select("*", day)
+        facts = number_songplays(catalogue_facts(new, self.catalogue), (top or 0) + 1).select("*", day)
         self.tables.write_slice("songplays", batch_id, facts, ["event_date"])
         written = self.tables.read_slice("songplays", batch_id, facts.schema)
         new_top = written.agg(F.max("songplay_id")).first()[0]

@@ -47,3 +47,11 @@ def test_files_read_stay_level_and_nothing_is_lost_or_doubled(spark, scratch):
     changed = {day for day, folder in job.tables._days("plays", None)[1].items() if days["plays"].get(day) != folder}
     assert len(changed) == 1
     check()
+
+
+def test_batches_find_the_catalogue_ready_made(spark, scratch):
+    records = songs_df(spark, [song(song_id="SO2"), song(song_id="SO1")])
+    job = KeyedStarStream(spark, os.path.join(scratch, "out"), keyed_songs(records), keyed_artists(records))
+    assert [(r.title, r.song_id) for r in job.catalogue.collect()] == [("Song One", "SO1")]
+    plan = job.catalogue._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" not in plan and "Join" not in plan
