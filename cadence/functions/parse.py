@@ -42,7 +42,9 @@ def parse_epoch_text(c) -> Column:
     decimal, so plain integers keep every digit.
     """
     c = _col(c)
-    return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("decimal(38,6)").try_cast("bigint"))
+    # A zero with a large exponent, such as 0E40, does not cast to a decimal.
+    zero = F.when(c.rlike(r"^[-+]?[0.]+[eE]"), F.lit(0))
+    return F.when(c.rlike(NUMBER_PATTERN), F.coalesce(c.try_cast("decimal(38,6)").try_cast("bigint"), zero))
 
 
 def round_whole(c) -> Column:
