@@ -349,3 +349,36 @@ def test_lake_songplays_are_written_by_the_tasks_that_pair_them(spark, scratch,
         files_written = [f for f in os.listdir(f"{scratch}/songplays/year=2026/month={month}") if f.endswith(".parquet")]
         assert len({f.split("-")[1] for f in files_written}) == 3
     assert spark.conf.get(key, None) == before
+
+
+def test_datasets_of_many_small_folders(spark, scratch):
+    from cadence.sinks.small_partitions import read_small_partitions, write_small_partitions
+
+    rows = [("S1", 2000, "A/1 [x]", 1.5), ("S2", 2000, "A/1 [x]", None), ("S3", 0, None, 2.5), ("S4", None, "Ä+%", 3.5)]
+    df = spark.createDataFrame(rows, "song_id string, year int, artist_id string, duration double")
+    path = f"{scratch}/songs"
+    write_small_partitions(df.limit(1), path, ["year", "artist_id"], ["song_id"])
+    write_small_partitions(df, path, ["year", "artist_id"], ["song_id"])
+    assert sorted(os.listdir(path)) == ["_SUCCESS", "year=0", "year=2000", "year=__HIVE_DEFAULT_PARTITION__"]
+    assert os.listdir(f"{path}/year=2000") == ["artist_id=A%2F1 %5Bx%5D"]
+    assert len(os.listdir(f"{path}/year=2000/artist_id=A%2F1 %5Bx%5D")) == 1
+    by_spark = spark.read.schema(df.schema).parquet(path).select(*df.columns)
+    for found in (read_small_partitions(spark, path, df.schema, ["year", "artist_id"]), by_spark):
+        assert found.schema == df.schema
+        assert sorted(map(tuple, found.collect())) == sorted(rows)
+
+    broken = df.withColumn("duration", F.when(F.col("song_id") == "S4", F.raise_error(F.lit("made-up fault"))).otherwise(1.0))
+    with pytest.raises(Exception, match="made-up fault"):
+        write_small_partitions(broken, path, ["year", "artist_id"])
+    assert spark.read.schema(df.schema).parquet(path).count() == 4
+
+
+def test_lake_songs_are_one_file_per_year_and_artist(spark, scratch):
+    from cadence.plans.loads import read_lake_dataset, write_lake_dataset
+
+    df = spark.range(0, 300, numPartitions=6).selectExpr(
+        "cast(id as string) song_id", "'T' title", "concat('AR', id % 50) artist_id", "cast(2000 + id % 2 as int) year", "1.0D duration")
+    write_lake_dataset("songs", df, f"{scratch}/songs")
+    files = [os.path.relpath(os.path.join(at, f), scratch) for at, _, names in os.walk(f"{scratch}/songs") for f in names if f.endswith(".parquet")]
+    assert len(files) == 50 and all("/year=" in f and "/artist_id=AR" in f for f in files)
+    assert sorted(read_lake_dataset(spark, "songs", df.schema, f"{scratch}/songs").collect()) == sorted(df.collect())
