@@ -382,3 +382,24 @@ def test_lake_songs_are_one_file_per_year_and_artist(spark, scratch):
     files = [os.path.relpath(os.path.join(at, f), scratch) for at, _, names in os.walk(f"{scratch}/songs") for f in names if f.endswith(".parquet")]
     assert len(files) == 50 and all("/year=" in f and "/artist_id=AR" in f for f in files)
     assert sorted(read_lake_dataset(spark, "songs", df.schema, f"{scratch}/songs").collect()) == sorted(df.collect())
+
+
+def test_warehouse_songplay_ids_take_little_space(spark, scratch):
+    import pyarrow.parquet as pq
+
+    from cadence.plans.loads import load_warehouse_star
+
+    for i in range(300):
+        _write(f"{scratch}/songs/{i}.json", json.dumps({k: v for k, v in song(song_id=f"SO{i}").items() if k != "file_path"}))
+    lines = [json.dumps({c: play(1_541_000_000_000 + i * 1_000, session=i)[c] for c in LOG_COLUMNS}) for i in range(300)]
+    _write(f"{scratch}/logs/a.json", "\n".join(lines))
+    store = TableStore(spark, f"{scratch}/store")
+    load_warehouse_star(spark, f"{scratch}/songs", f"{scratch}/logs", store)
+    ids = store.read("songplays").select("songplay_id")
+    assert sorted(r[0] for r in ids.collect()) == list(range(90_000))
+    folder, size = store.current("songplays"), 0
+    for name in os.listdir(folder):
+        if name.endswith(".parquet"):
+            meta = pq.ParquetFile(f"{folder}/{name}").metadata
+            size += sum(meta.row_group(g).column(0).total_compressed_size for g in range(meta.num_row_groups))
+    assert size < 90_000
