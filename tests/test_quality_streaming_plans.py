@@ -1,6 +1,7 @@
 """Quality gate failures, the approximate listener count against an exact
 one, a small restartable stream, and plan properties."""
 
+import glob
 import json
 import os
 
@@ -12,6 +13,7 @@ from cadence.operators import clean
 from cadence.plans import analytics, quality
 from cadence.plans.keyed import KeyedStar, keyed_artists, keyed_songs
 from cadence.schemas import LOG_COLUMNS
+from cadence.session import work_dir
 from cadence.streaming.keyed import KeyedStarStream, log_stream
 from tests.plans import shuffled_rows
 from tests.rows import events_df, play, song, songs_df
@@ -260,7 +262,9 @@ def test_profile_comparison_counts_pairs_of_play_and_song_without_shuffling_them
 def test_lake_datasets_are_stored_in_their_folders(spark, small):
     files = profiles.lake_time(spark, small).inputFiles()
     assert files and all("/year=2026/month=" in f for f in files)
-    assert all("/artist_id=" in f for f in profiles.lake_songs(spark, small).inputFiles())
+    count = profiles.lake_songs(spark, small).count()
+    written = glob.glob(f"{os.path.dirname(work_dir(spark, 'any'))}/lake_songs-*/**/*.parquet", recursive=True)
+    assert count and written and all("/year=" in f and "/artist_id=" in f for f in written)
 
 
 def test_multiset_change_counts_repeats_and_nulls(spark):
